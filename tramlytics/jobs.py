@@ -25,6 +25,7 @@ from tramlytics.operators import (
     reports,
     sales,
     staff,
+    stock,
 )
 from tramlytics.plans.cleaning import checks_with_reason, distinct_checks, sales_with_reason
 from tramlytics.sources.schemas import SCHEMAS, TABLE_NAMES
@@ -426,3 +427,23 @@ def assign_ids(spark, source, next_id=0):
 
 def apply_defaults(spark, source):
     return keys.apply_defaults(_t(spark, source))
+
+
+# Stock ----------------------------------------------------------------------
+
+def _sale_batches(spark, source, name, check):
+    outcome, final_stock, appended = stock.apply_sale_batches(_t(spark, source), check)
+    store = _store(spark, source)
+    store.write(f"{name}/ticket_sales", appended, sort_by=["batch_id", "sale_id"])
+    store.write(f"{name}/tickets", final_stock)
+    return store.write(f"{name}/outcome", outcome, sort_by=["batch_id", "ticket_id"])
+
+
+def ticket_sale_batches(spark, source):
+    """Apply sale batches to stock checking each batch's total demand per ticket."""
+    return _sale_batches(spark, source, "ticket_sale_batches", "total")
+
+
+def ticket_sale_batches_rowcheck(spark, source):
+    """Apply sale batches to stock testing each sale row alone against stock."""
+    return _sale_batches(spark, source, "ticket_sale_batches_rowcheck", "row")

@@ -42,3 +42,37 @@ def consecutive_index(df: DataFrame, order_cols, start=0, name="index", partitio
         name, (F.lit(start) + F.col("_offset") + F.row_number().over(w) - 1).cast("bigint")
     )
     return out.drop("_pid", "_offset")
+
+
+def running_sum(df: DataFrame, keys, order_col: str, value_col: str, name="running", partitions=None) -> DataFrame:
+    """Add ``name`` = inclusive running sum of ``value_col`` per ``keys`` in ``order_col`` order.
+
+    A window partitioned by the keys alone would put every row of a hot key
+    into one task. Here the rows are range-partitioned on (keys, order), so a
+    hot key is split over several tasks; each task sums its own slice, and a
+    small table of per-slice totals (partitions x keys rows) supplies the
+    offset of every slice. ``order_col`` must be unique within a key.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    spark = df.sparkSession
+    checkpoint_folder(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (
+        df.repartitionByRange(n, *keys, order_col)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    upto = Window.partitionBy("_pid", *keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.withColumn("_local", F.sum(value_col).over(upto))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_pid", *keys)
+        .agg(F.sum(value_col).alias("_slice"))
+        .withColumn("_offset", F.coalesce(F.sum("_slice").over(before), F.lit(0)))
+        .drop("_slice")
+    )
+    return (
+        local.join(offsets, ["_pid", *keys])
+        .withColumn(name, F.col("_offset") + F.col("_local"))
+        .drop("_pid", "_local", "_offset")
+    )
