@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tramlytics.functions.columns import hms_seconds
 from tramlytics.operators import (
     deletes,
+    dispatch,
     fines,
     fleet,
     integrity,
@@ -447,3 +448,21 @@ def ticket_sale_batches(spark, source):
 def ticket_sale_batches_rowcheck(spark, source):
     """Apply sale batches to stock testing each sale row alone against stock."""
     return _sale_batches(spark, source, "ticket_sale_batches_rowcheck", "row")
+
+
+# Failure reports --------------------------------------------------------------
+
+def failure_dispatch(spark, source):
+    """Append failure batches and give new open failures a free mechanic."""
+    outcome, appended = dispatch.dispatch_failures(_t(spark, source))
+    store = _store(spark, source)
+    store.write("failure_dispatch/vehicle_failures", appended, sort_by=["batch_id", "failure_id"])
+    return store.write("failure_dispatch/outcome", outcome, sort_by=["failure_id"])
+
+
+def failure_append(spark, source):
+    """Append failure batches unchanged, rejecting batches with broken references."""
+    outcome, appended = dispatch.append_failures(_t(spark, source))
+    store = _store(spark, source)
+    store.write("failure_append/vehicle_failures", appended, sort_by=["batch_id", "failure_id"])
+    return store.write("failure_append/outcome", outcome, sort_by=["failure_id"])
