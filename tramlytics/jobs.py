@@ -32,6 +32,8 @@ from tramlytics.plans.cleaning import checks_with_reason, distinct_checks, sales
 from tramlytics.sources.schemas import SCHEMAS, TABLE_NAMES
 from tramlytics.sources.store import TableStore
 from tramlytics.sources.tables import load_tables, read_table
+from tramlytics.streaming import batches as stream_batches
+from tramlytics.streaming import monitors
 
 
 def _t(spark, source):
@@ -466,3 +468,43 @@ def failure_append(spark, source):
     store = _store(spark, source)
     store.write("failure_append/vehicle_failures", appended, sort_by=["batch_id", "failure_id"])
     return store.write("failure_append/outcome", outcome, sort_by=["failure_id"])
+
+
+# Streams --------------------------------------------------------------------
+
+def ticket_sale_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
+    """Sales feed as a stream applied to stock; returns the per-batch verdicts.
+
+    The feed files are ``ticket_sales.parquet*`` in ``feed_folder`` (default:
+    the source folder itself).
+    """
+    outcome, final_stock = stream_batches.ticket_sale_stream(
+        spark, _t(spark, source), feed_folder or source, max_files_per_trigger
+    )
+    store = _store(spark, source)
+    store.write("ticket_sale_stream/tickets", final_stock)
+    return store.write("ticket_sale_stream/outcome", outcome, sort_by=["batch_id", "ticket_id"])
+
+
+def failure_dispatch_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
+    """Failure feed as a stream with mechanic dispatch; returns the per-failure outcome."""
+    outcome = stream_batches.failure_dispatch_stream(
+        spark, _t(spark, source), feed_folder or source, max_files_per_trigger
+    )
+    return _store(spark, source).write("failure_dispatch_stream/outcome", outcome, sort_by=["failure_id"])
+
+
+def line_revenue_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
+    return monitors.line_revenue_stream(spark, _t(spark, source), feed_folder or source, max_files_per_trigger)
+
+
+def fines_by_month_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
+    return monitors.fines_by_month_stream(spark, _t(spark, source), feed_folder or source, max_files_per_trigger)
+
+
+def open_failures_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
+    return monitors.open_failures_stream(spark, _t(spark, source), feed_folder or source, max_files_per_trigger)
+
+
+def sales_feed_monitor_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
+    return monitors.sales_feed_monitor_stream(spark, _t(spark, source), feed_folder or source, max_files_per_trigger)

@@ -133,10 +133,12 @@ def depot_components(staff: DataFrame) -> DataFrame:
             return labels
 
 
-def dispatch_failures(tables):
+def dispatch_failures(tables, busy: DataFrame | None = None):
     """Append failure batches and dispatch mechanics. Returns (outcome, appended).
 
-    outcome: failure_id, batch_id, mechanic_id (final), status.
+    outcome: failure_id, batch_id, mechanic_id (final), status. ``busy`` lists
+    mechanics (employee_id) already holding an open failure from earlier
+    batches, as a stream job carries them from one micro-batch to the next.
     """
     rows = failure_batches(tables).join(home_depots(tables), "vehicle_id", "left").checkpoint()
     accepted = F.col("accepted")
@@ -150,6 +152,9 @@ def dispatch_failures(tables):
         .groupBy(F.col("mechanic_id").alias("employee_id"))
         .agg(F.min("batch_id").alias("busy_from"))
     )
+    if busy is not None:
+        earlier = busy.select("employee_id", F.lit(-1).cast("bigint").alias("busy_from"))
+        first_busy = first_busy.unionByName(earlier).groupBy("employee_id").agg(F.min("busy_from").alias("busy_from"))
     staff = (
         mechanic_depots(tables)
         .join(first_busy, "employee_id", "left")
