@@ -16,6 +16,7 @@ from tramlytics.functions.columns import hms_seconds
 from tramlytics.operators import (
     deletes,
     dispatch,
+    estimates,
     fines,
     fleet,
     integrity,
@@ -508,3 +509,29 @@ def open_failures_stream(spark, source, feed_folder=None, max_files_per_trigger=
 
 def sales_feed_monitor_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
     return monitors.sales_feed_monitor_stream(spark, _t(spark, source), feed_folder or source, max_files_per_trigger)
+
+
+# Estimates, samples and forecasts -------------------------------------------
+
+def repair_time_quantiles_approx(spark, source):
+    return estimates.repair_time_quantiles_approx(_t(spark, source))
+
+
+def distinct_lines_per_ticket_approx(spark, source):
+    return estimates.distinct_lines_per_ticket_approx(_t(spark, source))
+
+
+def daily_quantity_quantiles_approx(spark, source):
+    return estimates.daily_quantity_quantiles_approx(_t(spark, source))
+
+
+def sales_sample_by_line(spark, source, fraction=0.01, sample_seed=17):
+    return estimates.sales_sample_by_line(_t(spark, source), fraction, sample_seed)
+
+
+def ticket_demand_forecast(spark, source, as_of=None):
+    return estimates.ticket_demand_forecast(_t(spark, source), as_of)
+
+
+def vehicle_failure_risk(spark, source, as_of=None):
+    return estimates.vehicle_failure_risk(_t(spark, source), as_of)
