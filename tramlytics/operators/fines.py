@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import month_start
 from tramlytics.operators.reports import DEFAULT_AS_OF
-from tramlytics.plans.cleaning import good_checks
+from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, good_checks
 from tramlytics.plans.roles import inspector_ids
 
 def _zero():
@@ -123,3 +123,12 @@ def inspector_line_coverage(tables, as_of=None) -> DataFrame:
     return out.select(
         "line_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("checks", "inspectors", "fines")]
     )
+
+
+# Reference SQL (DuckDB) stating what fines_by_line_month returns.
+FINES_BY_LINE_MONTH_SQL = "WITH" + GOOD_CHECKS_SQL + """
+SELECT line_id, CAST(year(check_date) AS INTEGER) AS year, CAST(month(check_date) AS INTEGER) AS month,
+       CAST(COUNT(*) AS BIGINT) AS checks, CAST(SUM(number_of_fines) AS BIGINT) AS fines
+FROM good_checks
+GROUP BY 1, 2, 3
+"""

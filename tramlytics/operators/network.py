@@ -177,3 +177,13 @@ def isolated_stops(tables) -> DataFrame:
     """Stops that no existing line serves."""
     served = tables.line_stops.join(tables.transit_lines.select("line_id"), "line_id", "left_semi")
     return tables.stops.join(served.select("stop_id"), "stop_id", "left_anti").select("stop_id", "stop_name")
+
+
+# Reference SQL (DuckDB) stating what isolated_stops returns.
+ISOLATED_STOPS_SQL = """
+SELECT stop_id, stop_name
+FROM stops
+WHERE stop_id NOT IN (
+    SELECT stop_id FROM line_stops WHERE line_id IN (SELECT line_id FROM transit_lines)
+)
+"""

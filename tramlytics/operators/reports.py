@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import next_inspection
-from tramlytics.plans.cleaning import good_checks, good_sales
+from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, good_checks, good_sales
 from tramlytics.plans.roles import ROLE_COLUMNS, inspector_ids
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -200,3 +200,57 @@ STANDING_REPORTS = {
     "vehicle_next_inspection": lambda t, as_of: vehicle_next_inspection(t),
     "employee_salary_with_bonus": lambda t, as_of: employee_salary_with_bonus(t, as_of),
 }
+
+
+# Reference SQL (DuckDB) stating what the reports above return.
+BROKEN_VEHICLES_SQL = """
+SELECT failure_id, vehicle_id, mechanic_id, report_date, repair_date, description
+FROM vehicle_failures
+WHERE repair_date IS NULL
+"""
+
+LINE_FINES_SUMMARY_SQL = "WITH" + GOOD_CHECKS_SQL + """
+SELECT l.line_id, l.line_name, CAST(COALESCE(SUM(g.number_of_fines), 0) AS BIGINT) AS number_of_fines
+FROM transit_lines AS l LEFT JOIN good_checks AS g ON g.line_id = l.line_id
+GROUP BY l.line_id, l.line_name
+"""
+
+FINES_SUMMARY_BY_MONTH_SQL = "WITH" + GOOD_CHECKS_SQL + """
+SELECT CAST(month(check_date) AS INTEGER) AS month, CAST(SUM(number_of_fines) AS BIGINT) AS number_of_fines
+FROM good_checks
+GROUP BY 1
+"""
+
+SALARY_STATS_BY_WORKER_TYPE_SQL = """
+WITH roles AS (
+    SELECT 'Mechanics' AS worker_type, salary FROM employees WHERE mechanic_specialization IS NOT NULL
+    UNION ALL SELECT 'Inspectors', salary FROM employees WHERE inspector_languages IS NOT NULL
+    UNION ALL SELECT 'Drivers', salary FROM employees WHERE driver_license IS NOT NULL
+), kinds AS (
+    SELECT * FROM (VALUES ('Mechanics'), ('Inspectors'), ('Drivers')) AS k(worker_type)
+), stats AS (
+    SELECT worker_type, COUNT(*) AS n, SUM(CAST(salary * 10000 AS HUGEINT)) AS units,
+           MIN(salary) AS min_salary, MAX(salary) AS max_salary, SUM(salary) AS total_salary
+    FROM roles GROUP BY worker_type
+)
+SELECT k.worker_type,
+       CAST(CAST((s.units * 2 + s.n * 100) // (s.n * 200) AS DECIMAL(21, 0)) * 0.01 AS DECIMAL(19, 2)) AS avg_salary,
+       CAST(s.min_salary AS DECIMAL(19, 4)) AS min_salary,
+       CAST(s.max_salary AS DECIMAL(19, 4)) AS max_salary,
+       CAST(s.total_salary AS DECIMAL(29, 4)) AS total_salary
+FROM kinds AS k LEFT JOIN stats AS s ON s.worker_type = k.worker_type
+"""
+
+TICKET_SALES_SUMMARY_SQL = "WITH" + GOOD_SALES_SQL + """,
+years AS (SELECT DISTINCT year(sale_date) AS y FROM good_sales),
+months AS (SELECT DISTINCT month(sale_date) AS m FROM good_sales),
+sold AS (
+    SELECT ticket_id, year(sale_date) AS y, month(sale_date) AS m, SUM(quantity) AS q
+    FROM good_sales GROUP BY 1, 2, 3
+)
+SELECT t.ticket_id, CAST(y.y AS INTEGER) AS year, CAST(m.m AS INTEGER) AS month,
+       CAST(COALESCE(s.q, 0) AS BIGINT) AS amount_sold,
+       CAST(COALESCE(s.q, 0) * t.price AS DECIMAL(29, 4)) AS total_earnings
+FROM tickets AS t CROSS JOIN years AS y CROSS JOIN months AS m
+LEFT JOIN sold AS s ON s.ticket_id = t.ticket_id AND s.y = y.y AND s.m = m.m
+"""

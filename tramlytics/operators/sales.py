@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import month_start, utc_date
-from tramlytics.plans.cleaning import distinct_sales, good_checks, good_sales, priced_sales
+from tramlytics.plans.cleaning import GOOD_SALES_SQL, distinct_sales, good_checks, good_sales, priced_sales
 
 def _zero():
     return F.lit(0).cast("decimal(29,4)")
@@ -182,3 +182,26 @@ def monthly_revenue_change(tables) -> DataFrame:
         F.col("previous_revenue").cast("decimal(29,4)"),
         (F.col("revenue") - F.col("previous_revenue")).cast("decimal(30,4)").alias("change"),
     )
+
+
+# Reference SQL (DuckDB) stating what the sales reports above return.
+DAILY_SALES_BY_LINE_SQL = "WITH" + GOOD_SALES_SQL + """
+SELECT s.line_id, s.sale_date, CAST(COUNT(*) AS BIGINT) AS sales, CAST(SUM(s.quantity) AS BIGINT) AS quantity,
+       CAST(SUM(s.quantity * t.price) AS DECIMAL(29, 4)) AS revenue
+FROM good_sales AS s JOIN tickets AS t ON t.ticket_id = s.ticket_id
+GROUP BY 1, 2
+"""
+
+LINE_REVENUE_BY_MONTH_SQL = "WITH" + GOOD_SALES_SQL + """
+SELECT s.line_id, CAST(year(s.sale_date) AS INTEGER) AS year, CAST(month(s.sale_date) AS INTEGER) AS month,
+       CAST(SUM(s.quantity) AS BIGINT) AS quantity, CAST(SUM(s.quantity * t.price) AS DECIMAL(29, 4)) AS revenue
+FROM good_sales AS s JOIN tickets AS t ON t.ticket_id = s.ticket_id
+GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_SALES_SQL = """
+SELECT sale_id, MIN(batch_id) AS batch_id, CAST(COUNT(*) AS BIGINT) AS copies
+FROM ticket_sales
+GROUP BY sale_id
+HAVING COUNT(*) >= 2
+"""

@@ -107,3 +107,27 @@ def good_checks(tables) -> DataFrame:
         F.col("inspector_id").isNull() | F.col("_insp")
     )
     return checks.select(*CHECK_COLUMNS)
+
+
+# Reference SQL (DuckDB, raw tables as views under their own names) for the
+# valid sales and checks above; report SQL builds on these common parts.
+GOOD_SALES_SQL = """
+good_sales AS (
+    SELECT sale_id, batch_id, ticket_id, quantity, line_id,
+           COALESCE(sale_date,
+                    DATE '1970-01-01' + CAST(floor(epoch_us(recorded_at) / 86400000000) AS INTEGER)) AS sale_date,
+           recorded_at
+    FROM (SELECT DISTINCT * FROM ticket_sales) AS s
+    WHERE quantity > 0
+      AND ticket_id IN (SELECT ticket_id FROM tickets)
+      AND line_id IN (SELECT line_id FROM transit_lines)
+)"""
+
+GOOD_CHECKS_SQL = """
+good_checks AS (
+    SELECT *
+    FROM (SELECT DISTINCT * FROM ticket_checks) AS c
+    WHERE line_id IN (SELECT line_id FROM transit_lines)
+      AND (inspector_id IS NULL
+           OR inspector_id IN (SELECT employee_id FROM employees WHERE inspector_languages IS NOT NULL))
+)"""

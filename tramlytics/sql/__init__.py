@@ -1,7 +1,8 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""Reference SQL for the queries whose result plain SQL can state.
 
-Each constant is a DuckDB query over the raw tables registered as views under
-their own names. Tests run it beside the Spark operator and compare results.
+Each statement is DuckDB SQL over the raw tables registered as views under
+their own names; it lives beside the query's code as a ``*_SQL`` constant.
+Tests run it next to the Spark job and compare the results.
 """
 
 from __future__ import annotations
@@ -9,6 +10,17 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
-    from tramlytics.sql import queries
+    from tramlytics.operators import fines, network, reports, sales
 
-    return dict(queries.REFERENCE)
+    return {
+        "broken_vehicles": reports.BROKEN_VEHICLES_SQL,
+        "line_fines_summary": reports.LINE_FINES_SUMMARY_SQL,
+        "fines_summary_by_month": reports.FINES_SUMMARY_BY_MONTH_SQL,
+        "salary_stats_by_worker_type": reports.SALARY_STATS_BY_WORKER_TYPE_SQL,
+        "ticket_sales_summary": reports.TICKET_SALES_SUMMARY_SQL,
+        "daily_sales_by_line": sales.DAILY_SALES_BY_LINE_SQL,
+        "line_revenue_by_month": sales.LINE_REVENUE_BY_MONTH_SQL,
+        "duplicate_sales": sales.DUPLICATE_SALES_SQL,
+        "fines_by_line_month": fines.FINES_BY_LINE_MONTH_SQL,
+        "isolated_stops": network.ISOLATED_STOPS_SQL,
+    }
