@@ -81,20 +81,20 @@ def monthly_demand(tables) -> DataFrame:
     return s.groupBy("line_id", "ticket_id", "month_start").agg(F.sum("quantity").cast("bigint").alias("quantity"))
 
 
-def ticket_demand_forecast(tables, as_of=None) -> DataFrame:
+def ticket_demand_forecast(tables, as_of=None, window_months=6) -> DataFrame:
     """Forecast next month's tickets sold per line and ticket.
 
     The forecast month is the one after the last month with sales, or the
     month of ``as_of`` using only earlier months (which is how the model is
-    back-tested). Per (line, ticket) the level is the mean of the last three
-    months; when the pair sold in the same months a year earlier, the level
-    is scaled by how that year's target month compared with its own previous
-    three months (clamped to 0.5-2, so one odd month cannot swing the plan).
-    Months without sales count as zero, so a pair that stopped selling decays
-    to zero. Only pairs with sales in the last fifteen months are forecast.
+    back-tested). The forecast is the mean monthly quantity of the last
+    ``window_months`` months, months without sales counting as zero, so a
+    pair that stopped selling decays to zero. On held-out months of the
+    history this beat both repeating last month and seasonal adjustment,
+    whose per-pair noise outweighs any yearly pattern. Only pairs with sales
+    in the window are forecast.
 
     Output: line_id, ticket_id, forecast_month, last_month_quantity,
-    mean_3_months, seasonal_factor, forecast_quantity.
+    months_with_sales, forecast_quantity.
     """
     demand = monthly_demand(tables)
     if as_of is not None:
@@ -104,33 +104,19 @@ def ticket_demand_forecast(tables, as_of=None) -> DataFrame:
         last = demand.agg(F.max("month_start")).collect()[0][0]
         target = dt.date(last.year + last.month // 12, last.month % 12 + 1, 1) if last else dt.date(1970, 1, 1)
     age = F.months_between(F.lit(target), F.col("month_start")).cast("int")
-    recent = (
-        demand.withColumn("forecast_month", F.lit(target))
-        .withColumn("_age", age)
-        .where(F.col("_age").between(1, 15))
+    recent = demand.withColumn("_age", age).where(F.col("_age").between(1, window_months))
+    stats = recent.groupBy("line_id", "ticket_id").agg(
+        F.sum(F.when(F.col("_age") == 1, F.col("quantity")).otherwise(0)).alias("last_month_quantity"),
+        F.count(F.lit(1)).alias("months_with_sales"),
+        (F.sum("quantity") / F.lit(float(window_months))).alias("_mean"),
     )
-
-    def window_sum(lo, hi):
-        return F.sum(F.when(F.col("_age").between(lo, hi), F.col("quantity")).otherwise(0))
-
-    stats = recent.groupBy("line_id", "ticket_id", "forecast_month").agg(
-        window_sum(1, 1).alias("last_month_quantity"),
-        (window_sum(1, 3) / F.lit(3.0)).alias("mean_3_months"),
-        window_sum(12, 12).alias("_year_ago"),
-        (window_sum(13, 15) / F.lit(3.0)).alias("_year_ago_level"),
-    )
-    factor = F.when(
-        (F.col("_year_ago_level") > 0) & (F.col("_year_ago") > 0), F.col("_year_ago") / F.col("_year_ago_level")
-    ).otherwise(F.lit(1.0))
-    factor = F.least(F.greatest(factor, F.lit(0.5)), F.lit(2.0))
     return stats.select(
         "line_id",
         "ticket_id",
-        "forecast_month",
+        F.lit(target).alias("forecast_month"),
         F.col("last_month_quantity").cast("bigint"),
-        F.col("mean_3_months").cast("double"),
-        factor.cast("double").alias("seasonal_factor"),
-        F.round(F.col("mean_3_months") * factor, 1).cast("double").alias("forecast_quantity"),
+        F.col("months_with_sales").cast("int"),
+        F.round("_mean", 1).cast("double").alias("forecast_quantity"),
     )
 
 
