@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import next_inspection
-from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, good_checks, good_sales
+from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, good_checks, good_sales, valid_sale_rows
 from tramlytics.plans.roles import ROLE_COLUMNS, inspector_ids
 
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
@@ -78,8 +78,11 @@ def ticket_sales_summary(tables) -> DataFrame:
         "ticket_id", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), "quantity"
     )
     per_month = sales.groupBy("ticket_id", "year", "month").agg(F.sum("quantity").alias("sold"))
-    years = per_month.select("year").distinct()
-    months = per_month.select("month").distinct()
+    # Which years and months occur does not depend on replays, so they come
+    # from the valid rows with a map-side distinct instead of a second dedupe.
+    seen = valid_sale_rows(tables).select(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+    years = seen.select("year").distinct()
+    months = seen.select("month").distinct()
     grid = (
         tables.tickets.select("ticket_id", "price")
         .crossJoin(F.broadcast(years))

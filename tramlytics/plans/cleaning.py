@@ -50,14 +50,28 @@ def sales_with_reason(tables) -> DataFrame:
     return sales.select(*SALE_COLUMNS, reason.alias("reason"))
 
 
-def good_sales(tables) -> DataFrame:
-    """Valid sales, one per sale_id, with the sale_date default applied."""
-    sales = with_sale_date_default(distinct_sales(tables)).where(F.col("quantity") > 0)
+def valid_sale_rows(tables) -> DataFrame:
+    """Feed rows of valid sales, replays still included, with the sale_date default.
+
+    Replays are identical copies, so any property of the set of valid sales
+    that ignores multiplicity (which years or lines occur) can be read from
+    these rows without the shuffle that removing replays takes.
+    """
+    sales = with_sale_date_default(tables.ticket_sales.where(F.col("quantity") > 0))
     sales = sales.join(tables.tickets.select("ticket_id"), "ticket_id", "left_semi")
     sales = sales.join(tables.transit_lines.select("line_id"), "line_id", "left_semi")
     return sales.select(*SALE_COLUMNS)
 
 
+def good_sales(tables) -> DataFrame:
+    """Valid sales, one per sale_id, with the sale_date default applied.
+
+    Invalid rows are dropped before replays are removed, so the shuffle on
+    sale_id carries only rows that count.
+    """
+    return valid_sale_rows(tables).dropDuplicates(["sale_id"])
+
+
 def priced_sales(sales: DataFrame, tables, keys) -> DataFrame:
     """Quantity and exact revenue per ``keys`` at each ticket's current price.
 

@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             f"{name}: stored schema {df.schema.simpleString()} "
             f"differs from declared {declared.simpleString()}"
         )
-    return spark.read.schema(declared).parquet(path)
+    return df
 
 
 @dataclass(frozen=True)
@@ -47,11 +47,16 @@ class Tables:
     def __getattr__(self, name):
         frames = object.__getattribute__(self, "frames")
         if name in frames:
-            return frames[name]
+            return self[name]
         raise AttributeError(name)
 
     def __getitem__(self, name) -> DataFrame:
-        return self.frames[name]
+        frame = self.frames[name]
+        if callable(frame):
+            # Tables are read on first use, so a job reads only what it touches.
+            frame = frame()
+            self.frames[name] = frame
+        return frame
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         frames = dict(self.frames)
@@ -71,5 +76,8 @@ class Tables:
 def load_tables(spark: SparkSession, folder: str, names=TABLE_NAMES) -> Tables:
     """Load the tables stored as ``<folder>/<name>.parquet``."""
     folder = folder.rstrip("/")
-    frames = {name: read_table(spark, f"{folder}/{name}.parquet", name) for name in names}
-    return Tables(spark, frames)
+
+    def reader(name):
+        return lambda: read_table(spark, f"{folder}/{name}.parquet", name)
+
+    return Tables(spark, {name: reader(name) for name in names})
