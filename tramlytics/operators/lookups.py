@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import fold_text, hms_seconds, seconds_hms
-from tramlytics.plans.cleaning import good_sales
+from tramlytics.plans.cleaning import GOOD_SALES_SQL, good_sales
 
 
 def line_route(tables, line_id=1) -> DataFrame:
@@ -74,9 +74,27 @@ def timetable_for_stop(tables, name=None) -> DataFrame:
     )
 
 
+def _micros(moment: dt.datetime) -> int:
+    return int((moment - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)).total_seconds()) * 1_000_000
+
+
 def ticket_sales_report(tables, line_id=1, start=dt.date(2025, 1, 1), end=dt.date(2025, 3, 31)) -> DataFrame:
-    """Every valid sale on one line between two inclusive dates, not aggregated."""
-    sales = good_sales(tables).where(
+    """Every valid sale on one line between two inclusive dates, not aggregated.
+
+    The line and date tests are applied to the raw feed first (a missing
+    sale_date becomes a receipt-time range in UTC), so they reach the Parquet
+    scan; removing replays cannot move them there by itself.
+    """
+    lo = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
+    hi = lo + dt.timedelta(days=(end - start).days + 1)
+    received = (F.col("recorded_at") >= F.timestamp_micros(F.lit(_micros(lo)))) & (
+        F.col("recorded_at") < F.timestamp_micros(F.lit(_micros(hi)))
+    )
+    raw = tables.ticket_sales.where(
+        (F.col("line_id") == F.lit(line_id).cast("bigint"))
+        & (F.col("sale_date").between(F.lit(start), F.lit(end)) | (F.col("sale_date").isNull() & received))
+    )
+    sales = good_sales(tables.with_table("ticket_sales", raw)).where(
         (F.col("line_id") == F.lit(line_id).cast("bigint"))
         & F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
@@ -92,3 +110,12 @@ def ticket_sales_report(tables, line_id=1, start=dt.date(2025, 1, 1), end=dt.dat
             (F.col("quantity") * F.col("price")).cast("decimal(29,4)").alias("total_revenue"),
         )
     )
+
+
+# Reference SQL (DuckDB) for ticket_sales_report with its default parameters.
+TICKET_SALES_REPORT_SQL = "WITH" + GOOD_SALES_SQL + """
+SELECT s.sale_id, s.sale_date, t.ticket_type, s.quantity, t.price,
+       CAST(s.quantity * t.price AS DECIMAL(29, 4)) AS total_revenue
+FROM good_sales AS s JOIN tickets AS t ON t.ticket_id = s.ticket_id
+WHERE s.line_id = 1 AND s.sale_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
+"""

@@ -160,9 +160,11 @@ def _bonus_window(as_of):
 def bonus_per_inspector(tables, as_of=None) -> DataFrame:
     """inspector_id and bonus = 10 x fines in the month before ``as_of``."""
     lo, hi = _bonus_window(as_of)
-    checks = good_checks(tables).where(
+    # The window is applied to the raw feed so the date range reaches the scan.
+    raw = tables.ticket_checks.where(
         (F.col("check_date") >= lo) & (F.col("check_date") < hi) & F.col("inspector_id").isNotNull()
     )
+    checks = good_checks(tables.with_table("ticket_checks", raw))
     return checks.groupBy("inspector_id").agg(
         (F.sum("number_of_fines") * 10).cast("decimal(19,4)").alias("bonus")
     )
@@ -257,3 +259,38 @@ SELECT t.ticket_id, CAST(y.y AS INTEGER) AS year, CAST(m.m AS INTEGER) AS month,
 FROM tickets AS t CROSS JOIN years AS y CROSS JOIN months AS m
 LEFT JOIN sold AS s ON s.ticket_id = t.ticket_id AND s.y = y.y AND s.m = m.m
 """
+
+INSPECTOR_FINES_BY_YEAR_SQL = "WITH" + GOOD_CHECKS_SQL + """,
+years AS (SELECT DISTINCT year(check_date) AS y FROM good_checks),
+fined AS (
+    SELECT inspector_id, year(check_date) AS y, SUM(number_of_fines) AS s
+    FROM good_checks WHERE inspector_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT e.employee_id AS inspector_id, CAST(y.y AS INTEGER) AS year, CAST(COALESCE(f.s, 0) AS BIGINT) AS total_fines
+FROM employees AS e CROSS JOIN years AS y
+LEFT JOIN fined AS f ON f.inspector_id = e.employee_id AND f.y = y.y
+WHERE e.inspector_languages IS NOT NULL
+"""
+
+# Bonus month for the default as_of date (2025-12-31): November 2025.
+_BONUS_MONTH_SQL = """,
+bonus AS (
+    SELECT inspector_id, 10 * SUM(number_of_fines) AS b
+    FROM good_checks
+    WHERE inspector_id IS NOT NULL AND check_date >= DATE '2025-11-01' AND check_date < DATE '2025-12-01'
+    GROUP BY 1
+)"""
+
+INSPECTOR_BONUS_SQL = "WITH" + GOOD_CHECKS_SQL + _BONUS_MONTH_SQL + """
+SELECT i.inspector_id, CAST(COALESCE(b.b, 0) AS DECIMAL(19, 4)) AS bonus
+FROM (SELECT DISTINCT inspector_id FROM ticket_checks WHERE inspector_id IS NOT NULL) AS i
+LEFT JOIN bonus AS b ON b.inspector_id = i.inspector_id
+"""
+
+EMPLOYEE_SALARY_WITH_BONUS_SQL = "WITH" + GOOD_CHECKS_SQL + _BONUS_MONTH_SQL + """
+SELECT e.employee_id, e.salary AS standard_salary,
+       CAST(COALESCE(b.b, 0) AS DECIMAL(19, 4)) AS bonus,
+       CAST(e.salary + COALESCE(b.b, 0) AS DECIMAL(20, 4)) AS gross_total_salary,
+       CAST((e.salary + COALESCE(b.b, 0)) * 0.8 AS DECIMAL(25, 5)) AS net_total_salary
+FROM employees AS e LEFT JOIN bonus AS b ON b.inspector_id = e.employee_id
+"""

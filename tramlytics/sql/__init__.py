@@ -10,7 +10,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
-    from tramlytics.operators import fines, integrity, network, reports, sales
+    from tramlytics.operators import fines, integrity, lookups, network, reports, sales
 
     return {
         "broken_vehicles": reports.BROKEN_VEHICLES_SQL,
@@ -23,6 +23,10 @@ def reference_sql() -> dict[str, str]:
         "duplicate_sales": sales.DUPLICATE_SALES_SQL,
         "fines_by_line_month": fines.FINES_BY_LINE_MONTH_SQL,
         "isolated_stops": network.ISOLATED_STOPS_SQL,
+        "inspector_fines_by_year": reports.INSPECTOR_FINES_BY_YEAR_SQL,
+        "inspector_bonus": reports.INSPECTOR_BONUS_SQL,
+        "employee_salary_with_bonus": reports.EMPLOYEE_SALARY_WITH_BONUS_SQL,
+        "ticket_sales_report": lookups.TICKET_SALES_REPORT_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
