@@ -28,13 +28,26 @@ def broken_vehicles(tables) -> DataFrame:
     )
 
 
+def _distinct_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a calendar column (years or month numbers).
+
+    Calendar values are few whatever the data volume (one per year of
+    history, at most twelve months), so they are fetched as a list and the
+    dense report grids are built by exploding them on each row, not by a join.
+    """
+    return sorted(r[0] for r in df.select(column).distinct().collect())
+
+
+def _each(name: str, values: list):
+    return F.explode(F.array(*[F.lit(v) for v in values]).cast("array<int>")).alias(name)
+
+
 def inspector_fines_by_year(tables) -> DataFrame:
     """Fines of every current inspector in every year seen in the checks, zero-filled."""
     checks = good_checks(tables).withColumn("year", F.year("check_date"))
     per_year = checks.groupBy("inspector_id", "year").agg(F.sum("number_of_fines").alias("fines"))
-    years = per_year.select("year").distinct()
-    grid = inspector_ids(tables).select(F.col("employee_id").alias("inspector_id")).crossJoin(
-        F.broadcast(years)
+    grid = inspector_ids(tables).select(
+        F.col("employee_id").alias("inspector_id"), _each("year", _distinct_values(checks, "year"))
     )
     return grid.join(per_year, ["inspector_id", "year"], "left").select(
         "inspector_id",
@@ -81,12 +94,9 @@ def ticket_sales_summary(tables) -> DataFrame:
     # Which years and months occur does not depend on replays, so they come
     # from the valid rows with a map-side distinct instead of a second dedupe.
     seen = valid_sale_rows(tables).select(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
-    years = seen.select("year").distinct()
-    months = seen.select("month").distinct()
-    grid = (
-        tables.tickets.select("ticket_id", "price")
-        .crossJoin(F.broadcast(years))
-        .crossJoin(F.broadcast(months))
+    years, months = _distinct_values(seen, "year"), _distinct_values(seen, "month")
+    grid = tables.tickets.select("ticket_id", "price", _each("year", years)).select(
+        "*", _each("month", months)
     )
     out = grid.join(per_month, ["ticket_id", "year", "month"], "left").withColumn(
         "amount_sold", F.coalesce(F.col("sold"), F.lit(0)).cast("bigint")
