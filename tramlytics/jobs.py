@@ -366,58 +366,67 @@ def _write_bundle(store, prefix, tables, names):
         store.write(f"{prefix}/{name}", tables[name])
 
 
-def onboard_employees(spark, source):
-    """Hire one request per stored employee into empty staff tables."""
+def onboard_employees(spark, source, requests, existing=None):
+    """Hire ``requests`` (see ``operators.onboarding``) into the stored employees.
+
+    ``existing`` replaces the source's employees table when given (for
+    example an empty one when staffing a new operator).
+    """
     tables = _t(spark, source)
-    requests = onboarding.requests_from_employees(tables.employees)
-    empty = spark.createDataFrame([], SCHEMAS["employees"])
-    employees, outcome = onboarding.onboard_employees(requests, empty)
+    current = existing if existing is not None else tables.employees
+    employees, outcome = onboarding.onboard_employees(requests, current)
     store = _store(spark, source)
     store.write("onboard_employees/employees", employees)
     return store.write("onboard_employees/outcome", outcome)
 
 
-def _staff_change(spark, source, name, op):
+def _staff_change(spark, source, name, op, ids):
     tables = _t(spark, source)
-    new, outcome = op(tables)
+    new, outcome = op(tables, ids)
     store = _store(spark, source)
     outcome = store.write(f"{name}/outcome", outcome)
     _write_bundle(store, name, new, ["employees", "ticket_checks", "vehicle_failures"])
     return outcome
 
 
-def remove_drivers(spark, source):
-    return _staff_change(spark, source, "remove_drivers", deletes.remove_drivers)
+def remove_drivers(spark, source, ids):
+    """Remove the drivers among ``ids`` (employee_id) with all their roles."""
+    return _staff_change(spark, source, "remove_drivers", deletes.remove_drivers, ids)
 
 
-def remove_mechanics(spark, source):
-    return _staff_change(spark, source, "remove_mechanics", deletes.remove_mechanics)
+def remove_mechanics(spark, source, ids):
+    """Remove the mechanics among ``ids`` (employee_id) with all their roles."""
+    return _staff_change(spark, source, "remove_mechanics", deletes.remove_mechanics, ids)
 
 
-def remove_inspectors(spark, source):
-    return _staff_change(spark, source, "remove_inspectors", deletes.remove_inspectors)
+def remove_inspectors(spark, source, ids):
+    """Remove the inspectors among ``ids`` (employee_id) with all their roles."""
+    return _staff_change(spark, source, "remove_inspectors", deletes.remove_inspectors, ids)
 
 
-def cascade_delete(spark, source):
+def cascade_delete(spark, source, ids):
+    """Delete employees ``ids`` and everything that depends on them."""
     tables = _t(spark, source)
-    new, outcome = deletes.cascade_delete(tables)
+    new, outcome = deletes.cascade_delete(tables, ids)
     store = _store(spark, source)
     outcome = store.write("cascade_delete/outcome", outcome)
     store.write("cascade_delete/employees", new.employees)
     return outcome
 
 
-def set_null_on_delete(spark, source):
+def set_null_on_delete(spark, source, ids):
+    """Blank employees ``ids`` in inspection and failure history."""
     tables = _t(spark, source)
-    new, outcome = deletes.set_null_on_delete(tables)
+    new, outcome = deletes.set_null_on_delete(tables, ids)
     store = _store(spark, source)
     outcome = store.write("set_null_on_delete/outcome", outcome)
     _write_bundle(store, "set_null_on_delete", new, ["ticket_checks", "vehicle_failures"])
     return outcome
 
 
-def restrict_delete(spark, source):
-    return deletes.restrict_delete(_t(spark, source))
+def restrict_delete(spark, source, ids, parent="vehicles"):
+    """Rows blocking the deletion of ``ids`` of ``parent``."""
+    return deletes.restrict_delete(_t(spark, source), ids, parent)
 
 
 def assign_ids(spark, source, next_id=0):

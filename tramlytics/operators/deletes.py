@@ -9,16 +9,11 @@ row refers to it. Each operator returns the new table bundle and an outcome.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlytics.plans.roles import ROLE_COLUMNS, role_count
 
-RETIREMENT_BORN_BEFORE = dt.date(1962, 1, 1)
-OLD_VEHICLES_BEFORE = dt.date(1985, 1, 1)
-
 # Child rows that block deleting a parent: parent -> [(child, column, is array)].
 RESTRICTING = {
     "transit_lines": [("line_stops", "line_id", False), ("ticket_sales", "line_id", False),
@@ -32,18 +27,13 @@ RESTRICTING = {
 }
 
 
-def retiring_employees(tables) -> DataFrame:
-    """Stand-in deletion: employees born before 1962."""
-    return tables.employees.where(F.col("date_of_birth") < F.lit(RETIREMENT_BORN_BEFORE)).select("employee_id")
-
-
 def _ids(ids: DataFrame) -> DataFrame:
     return ids.select("employee_id").where(F.col("employee_id").isNotNull()).distinct()
 
 
-def cascade_delete(tables, ids: DataFrame | None = None):
-    """Delete employees and all their role data and assignments."""
-    ids = _ids(ids if ids is not None else retiring_employees(tables))
+def cascade_delete(tables, ids: DataFrame):
+    """Delete employees (``ids``: employee_id) and all their role data and assignments."""
+    ids = _ids(ids)
     emp = tables.employees
     deleted = emp.join(ids, "employee_id", "left_semi")
     outcome = deleted.select(
@@ -65,9 +55,9 @@ def _blank(df: DataFrame, col: str, ids: DataFrame) -> DataFrame:
     return joined.select(*[F.when(F.col("_gone"), None).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c) if c == col else F.col(c) for c in cols])
 
 
-def set_null_on_delete(tables, ids: DataFrame | None = None):
-    """Blank deleted employees in inspection and failure history; keep the rows."""
-    ids = _ids(ids if ids is not None else retiring_employees(tables))
+def set_null_on_delete(tables, ids: DataFrame):
+    """Blank deleted employees (``ids``: employee_id) in inspection and failure history; keep the rows."""
+    ids = _ids(ids)
     pairs = ids.select(F.col("employee_id").alias("_old"))
     checks = tables.ticket_checks.join(pairs, F.col("inspector_id") == F.col("_old")).select(
         F.lit("ticket_checks").alias("table_name"), F.col("check_id").alias("row_key"), F.col("_old").alias("old_id")
@@ -81,17 +71,14 @@ def set_null_on_delete(tables, ids: DataFrame | None = None):
     return new, checks.unionByName(failures)
 
 
-def restrict_delete(tables, parent="vehicles", ids: DataFrame | None = None) -> DataFrame:
+def restrict_delete(tables, ids: DataFrame, parent="vehicles") -> DataFrame:
     """Rows that block deleting the given parents; an empty result allows the delete.
 
-    By default lists the failures blocking the retirement of vehicles produced
-    before 1985, as (vehicle_id, failure_id).
+    ``ids`` holds the parent's key column. For vehicles the blockers are
+    returned as (vehicle_id, failure_id); for other parents as
+    (child_table, parent_id, child_key).
     """
     key = tables[parent].columns[0]
-    if ids is None:
-        if parent != "vehicles":
-            raise ValueError("ids are required for parents other than vehicles")
-        ids = tables.vehicles.where(F.col("production_date") < F.lit(OLD_VEHICLES_BEFORE)).select("vehicle_id")
     ids = ids.select(F.col(key).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
     frames = []
     for child, col, is_array in RESTRICTING[parent]:
@@ -109,9 +96,9 @@ def restrict_delete(tables, parent="vehicles", ids: DataFrame | None = None) ->
     return out.select("child_table", F.col("_parent").alias("parent_id"), F.col("_child").alias("child_key"))
 
 
-def _remove_role(tables, role: str, ids: DataFrame | None):
+def _remove_role(tables, role: str, ids: DataFrame):
     """Remove the employees among ``ids`` holding ``role``, with all their roles."""
-    ids = _ids(ids if ids is not None else retiring_employees(tables))
+    ids = _ids(ids)
     holders = tables.employees.where(F.col(ROLE_COLUMNS[role]).isNotNull())
     removed = holders.join(ids, "employee_id", "left_semi")
     removed_ids = removed.select("employee_id")
@@ -138,16 +125,16 @@ def _remove_role(tables, role: str, ids: DataFrame | None):
     return new, outcome
 
 
-def remove_drivers(tables, ids: DataFrame | None = None):
+def remove_drivers(tables, ids: DataFrame):
     """Remove drivers with their employee rows, assignments and other roles."""
     return _remove_role(tables, "Drivers", ids)
 
 
-def remove_mechanics(tables, ids: DataFrame | None = None):
+def remove_mechanics(tables, ids: DataFrame):
     """Remove mechanics; their failures remain, unassigned."""
     return _remove_role(tables, "Mechanics", ids)
 
 
-def remove_inspectors(tables, ids: DataFrame | None = None):
+def remove_inspectors(tables, ids: DataFrame):
     """Remove inspectors; their inspections remain with the inspector blanked."""
     return _remove_role(tables, "Inspectors", ids)

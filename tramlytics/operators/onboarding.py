@@ -24,20 +24,6 @@ REQUEST_COLUMNS = [
 ]
 
 
-def requests_from_employees(employees: DataFrame) -> DataFrame:
-    """Stand-in hiring requests: one per stored employee, with its first role."""
-    role = (
-        F.when(F.col("driver_license").isNotNull(), "Kierowca")
-        .when(F.col("mechanic_specialization").isNotNull(), "Mechanik")
-        .when(F.col("inspector_languages").isNotNull(), "Kontroler")
-    )
-    details = F.coalesce("driver_license", "mechanic_specialization", "inspector_languages")
-    return employees.select(
-        F.col("employee_id").alias("seq"), "first_name", "last_name", "pesel", "date_of_birth",
-        "date_of_employment", "salary", role.alias("role"), details.alias("details"),
-    )
-
-
 def onboard_employees(requests: DataFrame, existing: DataFrame, next_id=0):
     """Apply hiring requests to ``existing`` employees.
 
