@@ -121,16 +121,21 @@ def failures_by_type_year(tables) -> DataFrame:
 
 
 def repeat_failure_vehicles(tables, window_days=90, threshold=3) -> DataFrame:
-    """Vehicles with ``threshold`` or more failures within some ``window_days`` period."""
-    f = tables.vehicle_failures.select("vehicle_id", "report_date").withColumn(
-        "_day", F.datediff("report_date", F.lit(dt.date(1970, 1, 1)))
-    )
+    """Vehicles with ``threshold`` or more failures within some ``window_days`` period.
+
+    Failures are counted per vehicle and day before the sliding window runs,
+    so a vehicle's window partition holds at most one row per day of history
+    however often it fails.
+    """
+    f = tables.vehicle_failures.groupBy(
+        "vehicle_id", F.datediff("report_date", F.lit(dt.date(1970, 1, 1))).alias("_day")
+    ).agg(F.count(F.lit(1)).alias("_on_day"))
     w = Window.partitionBy("vehicle_id").orderBy("_day").rangeBetween(0, window_days - 1)
-    counted = f.withColumn("_n", F.count(F.lit(1)).over(w))
+    counted = f.withColumn("_n", F.sum("_on_day").over(w))
     per = counted.groupBy("vehicle_id").agg(
         F.max("_n").alias("max_in_90_days"),
         F.max(F.struct(F.col("_n"), (-F.col("_day")).alias("_neg"))).alias("_best"),
-        F.count(F.lit(1)).alias("total_failures"),
+        F.sum("_on_day").alias("total_failures"),
     )
     per = per.where(F.col("max_in_90_days") >= threshold)
     return per.select(
@@ -192,3 +197,21 @@ def failure_keyword_counts(tables, top=100) -> DataFrame:
         F.sum("_n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("failures")
     )
     return words.orderBy(F.desc("occurrences"), "word").limit(top)
+
+
+# Reference SQL (DuckDB) stating what repeat_failure_vehicles returns.
+REPEAT_FAILURE_VEHICLES_SQL = """
+WITH starts AS (SELECT DISTINCT vehicle_id, report_date AS d FROM vehicle_failures),
+windows AS (
+    SELECT s.vehicle_id, s.d, COUNT(*) AS n
+    FROM starts AS s JOIN vehicle_failures AS f
+      ON f.vehicle_id = s.vehicle_id AND f.report_date BETWEEN s.d AND s.d + 89
+    GROUP BY 1, 2
+),
+best AS (SELECT vehicle_id, MAX(n) AS m FROM windows GROUP BY 1)
+SELECT b.vehicle_id, CAST(b.m AS BIGINT) AS max_in_90_days,
+       (SELECT MIN(w.d) FROM windows AS w WHERE w.vehicle_id = b.vehicle_id AND w.n = b.m) AS first_window_start,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM vehicle_failures AS f WHERE f.vehicle_id = b.vehicle_id) AS total_failures
+FROM best AS b
+WHERE b.m >= 3
+"""

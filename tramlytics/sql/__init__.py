@@ -10,7 +10,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
-    from tramlytics.operators import fines, integrity, lookups, network, reports, sales
+    from tramlytics.operators import fines, fleet, integrity, lookups, network, reports, sales
 
     return {
         "broken_vehicles": reports.BROKEN_VEHICLES_SQL,
@@ -27,6 +27,7 @@ def reference_sql() -> dict[str, str]:
         "inspector_bonus": reports.INSPECTOR_BONUS_SQL,
         "employee_salary_with_bonus": reports.EMPLOYEE_SALARY_WITH_BONUS_SQL,
         "ticket_sales_report": lookups.TICKET_SALES_REPORT_SQL,
+        "repeat_failure_vehicles": fleet.REPEAT_FAILURE_VEHICLES_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
