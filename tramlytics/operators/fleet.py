@@ -215,3 +215,28 @@ SELECT b.vehicle_id, CAST(b.m AS BIGINT) AS max_in_90_days,
 FROM best AS b
 WHERE b.m >= 3
 """
+
+FAILURES_BY_TYPE_YEAR_SQL = """
+WITH f AS (
+    SELECT v.type_id, year(f.report_date) AS y, f.vehicle_id
+    FROM vehicle_failures AS f JOIN vehicles AS v ON v.vehicle_id = f.vehicle_id
+),
+fleet AS (SELECT type_id, COUNT(*) AS n FROM vehicles GROUP BY 1)
+SELECT f.type_id, CAST(f.y AS INTEGER) AS year, CAST(COUNT(*) AS BIGINT) AS failures,
+       CAST(COUNT(DISTINCT f.vehicle_id) AS BIGINT) AS vehicles_affected, CAST(fleet.n AS BIGINT) AS fleet,
+       CAST(COUNT(*) AS DOUBLE) / fleet.n AS failures_per_vehicle
+FROM f JOIN fleet ON fleet.type_id = f.type_id
+GROUP BY f.type_id, f.y, fleet.n
+"""
+
+MECHANIC_WORKLOAD_SQL = """
+SELECT e.employee_id,
+       CAST(COUNT(f.failure_id) AS BIGINT) AS assigned,
+       CAST(COUNT(f.failure_id) FILTER (WHERE f.repair_date IS NULL) AS BIGINT) AS open,
+       CAST(COUNT(f.failure_id) FILTER (WHERE f.repair_date >= f.report_date) AS BIGINT) AS repaired,
+       CAST(AVG(f.repair_date - f.report_date) FILTER (WHERE f.repair_date >= f.report_date) AS DOUBLE) AS avg_repair_days,
+       CAST(MAX(f.repair_date - f.report_date) FILTER (WHERE f.repair_date >= f.report_date) AS INTEGER) AS max_repair_days
+FROM employees AS e LEFT JOIN vehicle_failures AS f ON f.mechanic_id = e.employee_id
+WHERE e.mechanic_specialization IS NOT NULL
+GROUP BY e.employee_id
+"""

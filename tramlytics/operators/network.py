@@ -187,3 +187,13 @@ WHERE stop_id NOT IN (
     SELECT stop_id FROM line_stops WHERE line_id IN (SELECT line_id FROM transit_lines)
 )
 """
+
+LINE_ROUTE_STATS_SQL = """
+SELECT l.line_id, l.line_name,
+       CAST(COUNT(s.line_stop_id) AS BIGINT) AS stop_visits,
+       CAST(COUNT(DISTINCT s.stop_id) AS BIGINT) AS distinct_stops,
+       CAST(COUNT(s.line_stop_id) - COUNT(DISTINCT s.stop_id) AS BIGINT) AS revisits,
+       CAST(MAX(s.stop_order) AS INTEGER) AS max_stop_order
+FROM transit_lines AS l LEFT JOIN line_stops AS s ON s.line_id = l.line_id
+GROUP BY l.line_id, l.line_name
+"""

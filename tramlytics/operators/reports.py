@@ -304,3 +304,16 @@ SELECT e.employee_id, e.salary AS standard_salary,
        CAST((e.salary + COALESCE(b.b, 0)) * 0.8 AS DECIMAL(25, 5)) AS net_total_salary
 FROM employees AS e LEFT JOIN bonus AS b ON b.inspector_id = e.employee_id
 """
+
+VEHICLE_NEXT_INSPECTION_SQL = """
+WITH m AS (
+    SELECT v.vehicle_id, v.last_inspection_date,
+           2 * CAST(trunc((year(v.last_inspection_date) - year(v.production_date)) / 5.0) AS INTEGER)
+           + (SELECT COUNT(*) FROM vehicle_failures AS f WHERE f.vehicle_id = v.vehicle_id) AS months
+    FROM vehicles AS v
+)
+SELECT vehicle_id, last_inspection_date,
+       CAST(CAST(last_inspection_date + INTERVAL 60 MONTH AS DATE) - to_months(CAST(months AS INTEGER)) AS DATE)
+           AS next_inspection_date
+FROM m
+"""

@@ -205,3 +205,22 @@ FROM ticket_sales
 GROUP BY sale_id
 HAVING COUNT(*) >= 2
 """
+
+LATE_SALES_REPORT_SQL = """
+WITH s AS (
+    SELECT DISTINCT sale_id, line_id, sale_date,
+           DATE '1970-01-01' + CAST(floor(epoch_us(recorded_at) / 86400000000) AS INTEGER) AS received_date
+    FROM ticket_sales
+)
+SELECT sale_id, line_id, sale_date, received_date, CAST(received_date - sale_date AS INTEGER) AS days_late
+FROM s
+WHERE sale_date < received_date
+"""
+
+TICKET_STOCK_POSITION_SQL = "WITH" + GOOD_SALES_SQL + """,
+sold AS (SELECT ticket_id, SUM(quantity) AS q FROM good_sales GROUP BY 1)
+SELECT t.ticket_id, CAST(t.total_number AS BIGINT) AS stock, CAST(COALESCE(s.q, 0) AS BIGINT) AS sold,
+       CAST(t.total_number - COALESCE(s.q, 0) AS BIGINT) AS remaining,
+       t.total_number - COALESCE(s.q, 0) < 0 AS oversold
+FROM tickets AS t LEFT JOIN sold AS s ON s.ticket_id = t.ticket_id
+"""

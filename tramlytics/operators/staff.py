@@ -55,3 +55,18 @@ def depot_staffing(tables) -> DataFrame:
         v.alias("vehicles"),
         F.when(m > 0, v / m).cast("double").alias("vehicles_per_mechanic"),
     )
+
+
+# Reference SQL (DuckDB) stating what staff_role_anomalies returns.
+STAFF_ROLE_ANOMALIES_SQL = """
+WITH r AS (
+    SELECT employee_id, driver_license IS NOT NULL AS is_driver, mechanic_specialization IS NOT NULL AS is_mechanic,
+           inspector_languages IS NOT NULL AS is_inspector
+    FROM employees
+)
+SELECT employee_id,
+       CAST(CAST(is_driver AS INTEGER) + CAST(is_mechanic AS INTEGER) + CAST(is_inspector AS INTEGER) AS INTEGER) AS roles,
+       is_driver, is_mechanic, is_inspector
+FROM r
+WHERE CAST(is_driver AS INTEGER) + CAST(is_mechanic AS INTEGER) + CAST(is_inspector AS INTEGER) <> 1
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
-    from tramlytics.operators import fines, fleet, integrity, lookups, network, reports, sales
+    from tramlytics.operators import fines, fleet, integrity, lookups, network, reports, sales, staff
 
     return {
         "broken_vehicles": reports.BROKEN_VEHICLES_SQL,
@@ -28,6 +28,13 @@ def reference_sql() -> dict[str, str]:
         "employee_salary_with_bonus": reports.EMPLOYEE_SALARY_WITH_BONUS_SQL,
         "ticket_sales_report": lookups.TICKET_SALES_REPORT_SQL,
         "repeat_failure_vehicles": fleet.REPEAT_FAILURE_VEHICLES_SQL,
+        "failures_by_type_year": fleet.FAILURES_BY_TYPE_YEAR_SQL,
+        "mechanic_workload": fleet.MECHANIC_WORKLOAD_SQL,
+        "vehicle_next_inspection": reports.VEHICLE_NEXT_INSPECTION_SQL,
+        "line_route_stats": network.LINE_ROUTE_STATS_SQL,
+        "late_sales_report": sales.LATE_SALES_REPORT_SQL,
+        "ticket_stock_position": sales.TICKET_STOCK_POSITION_SQL,
+        "staff_role_anomalies": staff.STAFF_ROLE_ANOMALIES_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
