@@ -240,3 +240,30 @@ FROM employees AS e LEFT JOIN vehicle_failures AS f ON f.mechanic_id = e.employe
 WHERE e.mechanic_specialization IS NOT NULL
 GROUP BY e.employee_id
 """
+
+DEPOT_REPAIR_BACKLOG_SQL = """
+WITH homes AS (SELECT vehicle_id, list_min(depot_ids) AS home FROM vehicles),
+opened AS (
+    SELECT h.home AS depot_id, COUNT(*) AS o, COUNT(*) FILTER (WHERE f.mechanic_id IS NULL) AS u
+    FROM vehicle_failures AS f JOIN homes AS h ON h.vehicle_id = f.vehicle_id
+    WHERE f.repair_date IS NULL AND h.home IS NOT NULL
+    GROUP BY 1
+),
+works AS (
+    SELECT DISTINCT employee_id, depot_id
+    FROM (SELECT employee_id, unnest(mechanic_depot_ids) AS depot_id FROM employees
+          WHERE mechanic_specialization IS NOT NULL) AS x
+    WHERE depot_id IS NOT NULL
+),
+busy AS (SELECT DISTINCT mechanic_id FROM vehicle_failures WHERE repair_date IS NULL AND mechanic_id IS NOT NULL),
+staffed AS (
+    SELECT depot_id, COUNT(*) AS m,
+           COUNT(*) FILTER (WHERE employee_id NOT IN (SELECT mechanic_id FROM busy)) AS free
+    FROM works GROUP BY 1
+)
+SELECT d.depot_id, CAST(COALESCE(o.o, 0) AS BIGINT) AS open_failures, CAST(COALESCE(o.u, 0) AS BIGINT) AS unassigned,
+       CAST(COALESCE(s.m, 0) AS BIGINT) AS mechanics, CAST(COALESCE(s.free, 0) AS BIGINT) AS free_mechanics
+FROM depots AS d
+LEFT JOIN opened AS o ON o.depot_id = d.depot_id
+LEFT JOIN staffed AS s ON s.depot_id = d.depot_id
+"""

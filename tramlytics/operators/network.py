@@ -197,3 +197,31 @@ SELECT l.line_id, l.line_name,
 FROM transit_lines AS l LEFT JOIN line_stops AS s ON s.line_id = l.line_id
 GROUP BY l.line_id, l.line_name
 """
+
+_ROUTE_SQL = """
+route AS (
+    SELECT DISTINCT line_id, stop_id FROM line_stops
+    WHERE line_id IN (SELECT line_id FROM transit_lines) AND stop_id IN (SELECT stop_id FROM stops)
+)"""
+
+ALL_DIRECT_CONNECTIONS_SQL = "WITH" + _ROUTE_SQL + """
+SELECT a.stop_id AS stop_a, b.stop_id AS stop_b, CAST(COUNT(*) AS BIGINT) AS line_count
+FROM route AS a JOIN route AS b ON a.line_id = b.line_id AND a.stop_id < b.stop_id
+GROUP BY 1, 2
+"""
+
+LINE_INTERCHANGES_SQL = "WITH" + _ROUTE_SQL + """
+SELECT a.line_id AS line_a, b.line_id AS line_b, CAST(COUNT(*) AS BIGINT) AS shared_stops
+FROM route AS a JOIN route AS b ON a.stop_id = b.stop_id AND a.line_id < b.line_id
+GROUP BY 1, 2
+"""
+
+STOP_HUB_RANKING_SQL = "WITH" + _ROUTE_SQL + """,
+per_stop AS (SELECT stop_id, COUNT(*) AS line_count FROM route GROUP BY 1),
+ranked AS (
+    SELECT stop_id, line_count, ROW_NUMBER() OVER (ORDER BY line_count DESC, stop_id) AS rank FROM per_stop
+)
+SELECT CAST(r.rank AS INTEGER) AS rank, r.stop_id, s.stop_name, CAST(r.line_count AS BIGINT) AS line_count
+FROM ranked AS r JOIN stops AS s ON s.stop_id = r.stop_id
+WHERE r.rank <= 20
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import month_start, utc_date
-from tramlytics.plans.cleaning import GOOD_SALES_SQL, distinct_sales, good_checks, good_sales, priced_sales
+from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, distinct_sales, good_checks, good_sales, priced_sales
 
 def _zero():
     return F.lit(0).cast("decimal(29,4)")
@@ -224,3 +224,54 @@ SELECT t.ticket_id, CAST(t.total_number AS BIGINT) AS stock, CAST(COALESCE(s.q,
        t.total_number - COALESCE(s.q, 0) < 0 AS oversold
 FROM tickets AS t LEFT JOIN sold AS s ON s.ticket_id = t.ticket_id
 """
+
+TOP_LINES_BY_REVENUE_SQL = "WITH" + GOOD_SALES_SQL + """,
+monthly AS (
+    SELECT year(s.sale_date) AS y, month(s.sale_date) AS m, s.line_id, SUM(s.quantity * t.price) AS revenue
+    FROM good_sales AS s JOIN tickets AS t ON t.ticket_id = s.ticket_id
+    GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY y, m ORDER BY revenue DESC, line_id) AS rank FROM monthly
+)
+SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, CAST(rank AS INTEGER) AS rank, line_id,
+       CAST(revenue AS DECIMAL(29, 4)) AS revenue
+FROM ranked
+WHERE rank <= 10
+"""
+
+BATCH_QUALITY_REPORT_SQL = """
+WITH delivered AS (
+    SELECT batch_id, COUNT(*) AS rows, MIN(recorded_at) AS first_received, MAX(recorded_at) AS last_received
+    FROM ticket_sales GROUP BY 1
+),
+flags AS (
+    SELECT batch_id, COUNT(*) AS sales,
+           SUM(CASE WHEN quantity <= 0 THEN 1 ELSE 0 END) AS bad_quantity,
+           SUM(CASE WHEN ticket_id NOT IN (SELECT ticket_id FROM tickets) THEN 1 ELSE 0 END) AS unknown_ticket,
+           SUM(CASE WHEN line_id NOT IN (SELECT line_id FROM transit_lines) THEN 1 ELSE 0 END) AS unknown_line,
+           SUM(CASE WHEN sale_date IS NULL THEN 1 ELSE 0 END) AS missing_date
+    FROM (SELECT DISTINCT * FROM ticket_sales) AS s GROUP BY 1
+)
+SELECT d.batch_id, CAST(d.rows AS BIGINT) AS rows, CAST(f.sales AS BIGINT) AS sales,
+       CAST(d.rows - f.sales AS BIGINT) AS replays, CAST(f.bad_quantity AS BIGINT) AS bad_quantity,
+       CAST(f.unknown_ticket AS BIGINT) AS unknown_ticket, CAST(f.unknown_line AS BIGINT) AS unknown_line,
+       CAST(f.missing_date AS BIGINT) AS missing_date, d.first_received, d.last_received
+FROM delivered AS d JOIN flags AS f ON f.batch_id = d.batch_id
+"""
+
+LINE_PERFORMANCE_SQL = "WITH" + GOOD_SALES_SQL + "," + GOOD_CHECKS_SQL + """,
+sold AS (
+    SELECT s.line_id, SUM(s.quantity) AS q, SUM(s.quantity * t.price) AS r
+    FROM good_sales AS s JOIN tickets AS t ON t.ticket_id = s.ticket_id GROUP BY 1
+),
+checked AS (SELECT line_id, COUNT(*) AS c, SUM(number_of_fines) AS f FROM good_checks GROUP BY 1)
+SELECT l.line_id, l.line_name, CAST(COALESCE(s.q, 0) AS BIGINT) AS quantity,
+       CAST(COALESCE(s.r, 0) AS DECIMAL(29, 4)) AS revenue, CAST(COALESCE(c.c, 0) AS BIGINT) AS checks,
+       CAST(COALESCE(c.f, 0) AS BIGINT) AS fines,
+       CASE WHEN COALESCE(c.c, 0) > 0 THEN CAST(c.f AS DOUBLE) / c.c END AS fines_per_check,
+       CASE WHEN COALESCE(s.q, 0) > 0 THEN 1000.0 * COALESCE(c.f, 0) / s.q END AS fines_per_1000_tickets
+FROM transit_lines AS l
+LEFT JOIN sold AS s ON s.line_id = l.line_id
+LEFT JOIN checked AS c ON c.line_id = l.line_id
+"""

@@ -70,3 +70,22 @@ SELECT employee_id,
 FROM r
 WHERE CAST(is_driver AS INTEGER) + CAST(is_mechanic AS INTEGER) + CAST(is_inspector AS INTEGER) <> 1
 """
+
+SALARY_BY_HIRE_YEAR_SQL = """
+WITH roles AS (
+    SELECT 'Drivers' AS worker_type, * FROM employees WHERE driver_license IS NOT NULL
+    UNION ALL SELECT 'Mechanics', * FROM employees WHERE mechanic_specialization IS NOT NULL
+    UNION ALL SELECT 'Inspectors', * FROM employees WHERE inspector_languages IS NOT NULL
+    UNION ALL SELECT 'none', * FROM employees
+        WHERE driver_license IS NULL AND mechanic_specialization IS NULL AND inspector_languages IS NULL
+),
+stats AS (
+    SELECT worker_type, year(date_of_employment) AS hire_year, COUNT(*) AS n,
+           SUM(CAST(salary * 10000 AS HUGEINT)) AS units, MIN(salary) AS lo, MAX(salary) AS hi
+    FROM roles GROUP BY 1, 2
+)
+SELECT worker_type, CAST(hire_year AS INTEGER) AS hire_year, CAST(n AS BIGINT) AS headcount,
+       CAST(CAST((units * 2 + n * 100) // (n * 200) AS DECIMAL(21, 0)) * 0.01 AS DECIMAL(19, 2)) AS avg_salary,
+       CAST(lo AS DECIMAL(19, 4)) AS min_salary, CAST(hi AS DECIMAL(19, 4)) AS max_salary
+FROM stats
+"""

@@ -35,6 +35,14 @@ def reference_sql() -> dict[str, str]:
         "late_sales_report": sales.LATE_SALES_REPORT_SQL,
         "ticket_stock_position": sales.TICKET_STOCK_POSITION_SQL,
         "staff_role_anomalies": staff.STAFF_ROLE_ANOMALIES_SQL,
+        "salary_by_hire_year": staff.SALARY_BY_HIRE_YEAR_SQL,
+        "all_direct_connections": network.ALL_DIRECT_CONNECTIONS_SQL,
+        "line_interchanges": network.LINE_INTERCHANGES_SQL,
+        "stop_hub_ranking": network.STOP_HUB_RANKING_SQL,
+        "top_lines_by_revenue": sales.TOP_LINES_BY_REVENUE_SQL,
+        "batch_quality_report": sales.BATCH_QUALITY_REPORT_SQL,
+        "line_performance": sales.LINE_PERFORMANCE_SQL,
+        "depot_repair_backlog": fleet.DEPOT_REPAIR_BACKLOG_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
