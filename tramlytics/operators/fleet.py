@@ -267,3 +267,38 @@ FROM depots AS d
 LEFT JOIN opened AS o ON o.depot_id = d.depot_id
 LEFT JOIN staffed AS s ON s.depot_id = d.depot_id
 """
+
+REPAIR_TIME_BY_TYPE_SQL = """
+WITH r AS (
+    SELECT v.type_id, f.repair_date - f.report_date AS d
+    FROM vehicle_failures AS f JOIN vehicles AS v ON v.vehicle_id = f.vehicle_id
+    WHERE f.repair_date >= f.report_date
+),
+ranked AS (
+    SELECT type_id, d, ROW_NUMBER() OVER (PARTITION BY type_id ORDER BY d) AS rn,
+           COUNT(*) OVER (PARTITION BY type_id) AS n
+    FROM r
+)
+SELECT type_id, CAST(MAX(n) AS BIGINT) AS repaired, CAST(AVG(d) AS DOUBLE) AS avg_days,
+       CAST(MIN(d) AS INTEGER) AS min_days, CAST(MAX(d) AS INTEGER) AS max_days,
+       CAST(MIN(d) FILTER (WHERE rn >= n / 2.0) AS INTEGER) AS median_days
+FROM ranked GROUP BY type_id
+"""
+
+FLEET_BY_DEPOT_SQL = """
+WITH hosted AS (
+    SELECT DISTINCT vehicle_id, depot_id
+    FROM (SELECT vehicle_id, unnest(depot_ids) AS depot_id FROM vehicles) AS x WHERE depot_id IS NOT NULL
+),
+typed AS (
+    SELECT v.vehicle_id, upper(trim(t.category)) AS category
+    FROM vehicles AS v LEFT JOIN vehicle_types AS t ON t.type_id = v.type_id
+),
+depot_cat AS (SELECT depot_id, upper(trim(category)) AS c FROM depots)
+SELECT h.depot_id, y.category, CAST(COUNT(*) AS BIGINT) AS vehicles,
+       CAST(SUM(CASE WHEN y.category IS NULL OR d.c IS NULL OR y.category <> d.c THEN 1 ELSE 0 END) AS BIGINT)
+           AS mismatched
+FROM hosted AS h JOIN typed AS y ON y.vehicle_id = h.vehicle_id
+LEFT JOIN depot_cat AS d ON d.depot_id = h.depot_id
+GROUP BY 1, 2
+"""

@@ -119,3 +119,39 @@ SELECT s.sale_id, s.sale_date, t.ticket_type, s.quantity, t.price,
 FROM good_sales AS s JOIN tickets AS t ON t.ticket_id = s.ticket_id
 WHERE s.line_id = 1 AND s.sale_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'
 """
+
+LINE_ROUTE_SQL = """
+SELECT s.stop_id, st.stop_name, s.stop_order, s.line_stop_id
+FROM line_stops AS s JOIN stops AS st ON st.stop_id = s.stop_id
+WHERE s.line_id = 1
+"""
+
+# Default stop names: the stops of route rows 0 (and 5), matched on lower(rtrim(name)).
+_DEFAULT_NAME_SQL = """(
+    SELECT lower(rtrim(st.stop_name)) FROM line_stops AS ls JOIN stops AS st ON st.stop_id = ls.stop_id
+    WHERE ls.line_stop_id = {row}
+)"""
+
+DIRECT_LINES_BETWEEN_STOPS_SQL = """
+WITH at1 AS (
+    SELECT ls.line_id FROM line_stops AS ls JOIN stops AS st ON st.stop_id = ls.stop_id
+    WHERE lower(rtrim(st.stop_name)) = """ + _DEFAULT_NAME_SQL.format(row=0) + """
+),
+at2 AS (
+    SELECT ls.line_id FROM line_stops AS ls JOIN stops AS st ON st.stop_id = ls.stop_id
+    WHERE lower(rtrim(st.stop_name)) = """ + _DEFAULT_NAME_SQL.format(row=5) + """
+)
+SELECT line_id, line_name FROM transit_lines
+WHERE line_id IN (SELECT line_id FROM at1) AND line_id IN (SELECT line_id FROM at2)
+"""
+
+TIMETABLE_FOR_STOP_SQL = """
+SELECT t.timetable_id, l.line_name, lpad(t.departure_time, 8, '0') AS departure_time, t.direction
+FROM timetables AS t
+JOIN line_stops AS ls ON ls.line_stop_id = t.line_stop_id
+JOIN transit_lines AS l ON l.line_id = ls.line_id
+JOIN stops AS st ON st.stop_id = ls.stop_id
+WHERE lower(rtrim(st.stop_name)) = """ + _DEFAULT_NAME_SQL.format(row=0) + """
+  AND regexp_full_match(t.departure_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]')
+  AND CAST(split_part(t.departure_time, ':', 1) AS INTEGER) <= 23
+"""

@@ -225,3 +225,34 @@ SELECT CAST(r.rank AS INTEGER) AS rank, r.stop_id, s.stop_name, CAST(r.line_coun
 FROM ranked AS r JOIN stops AS s ON s.stop_id = r.stop_id
 WHERE r.rank <= 20
 """
+
+SERVICE_SPAN_BY_LINE_SQL = """
+WITH t AS (
+    SELECT ls.line_id, upper(trim(tt.direction)) AS direction, lpad(tt.departure_time, 8, '0') AS hms
+    FROM timetables AS tt JOIN line_stops AS ls ON ls.line_stop_id = tt.line_stop_id
+    WHERE regexp_full_match(tt.departure_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]')
+      AND CAST(split_part(tt.departure_time, ':', 1) AS INTEGER) <= 23
+)
+SELECT line_id, direction, MIN(hms) AS first_departure, MAX(hms) AS last_departure,
+       CAST(COUNT(*) AS BIGINT) AS departures
+FROM t WHERE direction IN ('A', 'B')
+GROUP BY 1, 2
+"""
+
+LINE_COVERAGE_SQL = """
+WITH route AS (SELECT line_id, COUNT(*) AS n FROM line_stops GROUP BY 1),
+deps AS (
+    SELECT ls.line_id, COUNT(*) AS n
+    FROM timetables AS t JOIN line_stops AS ls ON ls.line_stop_id = t.line_stop_id GROUP BY 1
+),
+assigned AS (
+    SELECT employee_id, unnest(driver_line_ids) AS line_id FROM employees WHERE driver_license IS NOT NULL
+),
+drivers AS (SELECT line_id, COUNT(DISTINCT employee_id) AS n FROM assigned GROUP BY 1)
+SELECT l.line_id, l.line_name, CAST(COALESCE(r.n, 0) AS BIGINT) AS route_rows,
+       CAST(COALESCE(d.n, 0) AS BIGINT) AS departures, CAST(COALESCE(v.n, 0) AS BIGINT) AS drivers
+FROM transit_lines AS l
+LEFT JOIN route AS r ON r.line_id = l.line_id
+LEFT JOIN deps AS d ON d.line_id = l.line_id
+LEFT JOIN drivers AS v ON v.line_id = l.line_id
+"""

@@ -89,3 +89,22 @@ SELECT worker_type, CAST(hire_year AS INTEGER) AS hire_year, CAST(n AS BIGINT) A
        CAST(lo AS DECIMAL(19, 4)) AS min_salary, CAST(hi AS DECIMAL(19, 4)) AS max_salary
 FROM stats
 """
+
+DEPOT_STAFFING_SQL = """
+WITH works AS (
+    SELECT DISTINCT employee_id, depot_id
+    FROM (SELECT employee_id, unnest(mechanic_depot_ids) AS depot_id FROM employees
+          WHERE mechanic_specialization IS NOT NULL) AS x
+    WHERE depot_id IS NOT NULL
+),
+hosted AS (
+    SELECT DISTINCT vehicle_id, depot_id
+    FROM (SELECT vehicle_id, unnest(depot_ids) AS depot_id FROM vehicles) AS x WHERE depot_id IS NOT NULL
+),
+m AS (SELECT depot_id, COUNT(*) AS n FROM works GROUP BY 1),
+v AS (SELECT depot_id, COUNT(*) AS n FROM hosted GROUP BY 1)
+SELECT d.depot_id, d.depot_name, CAST(COALESCE(m.n, 0) AS BIGINT) AS mechanics,
+       CAST(COALESCE(v.n, 0) AS BIGINT) AS vehicles,
+       CASE WHEN COALESCE(m.n, 0) > 0 THEN CAST(COALESCE(v.n, 0) AS DOUBLE) / m.n END AS vehicles_per_mechanic
+FROM depots AS d LEFT JOIN m ON m.depot_id = d.depot_id LEFT JOIN v ON v.depot_id = d.depot_id
+"""

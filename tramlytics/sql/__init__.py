@@ -43,6 +43,14 @@ def reference_sql() -> dict[str, str]:
         "batch_quality_report": sales.BATCH_QUALITY_REPORT_SQL,
         "line_performance": sales.LINE_PERFORMANCE_SQL,
         "depot_repair_backlog": fleet.DEPOT_REPAIR_BACKLOG_SQL,
+        "line_route": lookups.LINE_ROUTE_SQL,
+        "direct_lines_between_stops": lookups.DIRECT_LINES_BETWEEN_STOPS_SQL,
+        "timetable_for_stop": lookups.TIMETABLE_FOR_STOP_SQL,
+        "service_span_by_line": network.SERVICE_SPAN_BY_LINE_SQL,
+        "line_coverage": network.LINE_COVERAGE_SQL,
+        "repair_time_by_type": fleet.REPAIR_TIME_BY_TYPE_SQL,
+        "fleet_by_depot": fleet.FLEET_BY_DEPOT_SQL,
+        "depot_staffing": staff.DEPOT_STAFFING_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
