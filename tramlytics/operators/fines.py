@@ -132,3 +132,12 @@ SELECT line_id, CAST(year(check_date) AS INTEGER) AS year, CAST(month(check_date
 FROM good_checks
 GROUP BY 1, 2, 3
 """
+
+INSPECTOR_ACTIVITY_BY_MONTH_SQL = "WITH" + GOOD_CHECKS_SQL + """
+SELECT inspector_id, CAST(year(check_date) AS INTEGER) AS year, CAST(month(check_date) AS INTEGER) AS month,
+       CAST(COUNT(*) AS BIGINT) AS checks, CAST(SUM(number_of_fines) AS BIGINT) AS fines,
+       CAST(SUM(number_of_fines) AS DOUBLE) / COUNT(*) AS avg_fines
+FROM good_checks
+WHERE inspector_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""

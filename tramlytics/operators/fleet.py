@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import full_years
-from tramlytics.operators.reports import DEFAULT_AS_OF, vehicle_next_inspection
+from tramlytics.operators.reports import DEFAULT_AS_OF, VEHICLE_NEXT_INSPECTION_SQL, vehicle_next_inspection
 from tramlytics.plans.roles import home_depots, mechanic_depots, mechanic_ids, vehicle_depots
 
 
@@ -302,3 +302,29 @@ FROM hosted AS h JOIN typed AS y ON y.vehicle_id = h.vehicle_id
 LEFT JOIN depot_cat AS d ON d.depot_id = h.depot_id
 GROUP BY 1, 2
 """
+
+UNASSIGNED_OPEN_FAILURES_SQL = """
+WITH homes AS (SELECT vehicle_id, list_min(depot_ids) AS home FROM vehicles),
+works AS (
+    SELECT DISTINCT employee_id, depot_id
+    FROM (SELECT employee_id, unnest(mechanic_depot_ids) AS depot_id FROM employees
+          WHERE mechanic_specialization IS NOT NULL) AS x
+    WHERE depot_id IS NOT NULL
+),
+busy AS (SELECT DISTINCT mechanic_id FROM vehicle_failures WHERE repair_date IS NULL AND mechanic_id IS NOT NULL),
+free AS (
+    SELECT depot_id, COUNT(*) FILTER (WHERE employee_id NOT IN (SELECT mechanic_id FROM busy)) AS n
+    FROM works GROUP BY 1
+)
+SELECT f.failure_id, f.vehicle_id, h.home AS home_depot, CAST(COALESCE(fr.n, 0) AS BIGINT) AS free_mechanics
+FROM vehicle_failures AS f
+LEFT JOIN homes AS h ON h.vehicle_id = f.vehicle_id
+LEFT JOIN free AS fr ON fr.depot_id = h.home
+WHERE f.repair_date IS NULL AND f.mechanic_id IS NULL
+"""
+
+FLEET_INSPECTION_DUE_SQL = "WITH due AS (" + VEHICLE_NEXT_INSPECTION_SQL + """)
+SELECT d.vehicle_id, v.type_id, d.next_inspection_date, d.next_inspection_date < DATE '2025-12-31' AS overdue
+FROM due AS d JOIN vehicles AS v ON v.vehicle_id = d.vehicle_id
+WHERE d.next_inspection_date <= DATE '2025-12-31' + 90
+"""

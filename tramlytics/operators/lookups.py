@@ -153,5 +153,5 @@ JOIN transit_lines AS l ON l.line_id = ls.line_id
 JOIN stops AS st ON st.stop_id = ls.stop_id
 WHERE lower(rtrim(st.stop_name)) = """ + _DEFAULT_NAME_SQL.format(row=0) + """
   AND regexp_full_match(t.departure_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]')
-  AND CAST(split_part(t.departure_time, ':', 1) AS INTEGER) <= 23
+  AND TRY_CAST(split_part(t.departure_time, ':', 1) AS INTEGER) <= 23
 """

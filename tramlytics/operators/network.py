@@ -231,7 +231,7 @@ WITH t AS (
     SELECT ls.line_id, upper(trim(tt.direction)) AS direction, lpad(tt.departure_time, 8, '0') AS hms
     FROM timetables AS tt JOIN line_stops AS ls ON ls.line_stop_id = tt.line_stop_id
     WHERE regexp_full_match(tt.departure_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]')
-      AND CAST(split_part(tt.departure_time, ':', 1) AS INTEGER) <= 23
+      AND TRY_CAST(split_part(tt.departure_time, ':', 1) AS INTEGER) <= 23
 )
 SELECT line_id, direction, MIN(hms) AS first_departure, MAX(hms) AS last_departure,
        CAST(COUNT(*) AS BIGINT) AS departures
@@ -256,3 +256,50 @@ LEFT JOIN route AS r ON r.line_id = l.line_id
 LEFT JOIN deps AS d ON d.line_id = l.line_id
 LEFT JOIN drivers AS v ON v.line_id = l.line_id
 """
+
+# Valid departures: clock text H:MM:SS or HH:MM:SS (hour 0-23), direction A or B after folding.
+_DEPARTURES_SQL = """
+tt AS (
+    SELECT timetable_id, line_stop_id, upper(trim(direction)) AS direction,
+           TRY_CAST(split_part(departure_time, ':', 1) AS INTEGER) * 3600
+           + TRY_CAST(split_part(departure_time, ':', 2) AS INTEGER) * 60
+           + TRY_CAST(split_part(departure_time, ':', 3) AS INTEGER) AS secs
+    FROM timetables
+    WHERE regexp_full_match(departure_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]')
+      AND TRY_CAST(split_part(departure_time, ':', 1) AS INTEGER) <= 23
+      AND upper(trim(direction)) IN ('A', 'B')
+)"""
+
+STOP_HOURLY_DEPARTURES_SQL = "WITH" + _DEPARTURES_SQL + """
+SELECT ls.stop_id, CAST(tt.secs // 3600 AS INTEGER) AS hour, tt.direction, CAST(COUNT(*) AS BIGINT) AS departures
+FROM tt JOIN line_stops AS ls ON ls.line_stop_id = tt.line_stop_id JOIN stops AS s ON s.stop_id = ls.stop_id
+GROUP BY 1, 2, 3
+"""
+
+LINE_HEADWAYS_SQL = "WITH" + _DEPARTURES_SQL + """,
+times AS (SELECT DISTINCT line_stop_id, direction, secs FROM tt),
+gaps AS (
+    SELECT line_stop_id, direction,
+           secs - LAG(secs) OVER (PARTITION BY line_stop_id, direction ORDER BY secs) AS gap
+    FROM times
+)
+SELECT line_stop_id, direction, CAST(COUNT(*) AS BIGINT) AS departures, CAST(MIN(gap) AS INTEGER) AS min_gap,
+       CAST(MAX(gap) AS INTEGER) AS max_gap, CAST(AVG(gap) AS DOUBLE) AS avg_gap
+FROM gaps GROUP BY 1, 2
+"""
+
+LINE_TRIP_COUNTS_SQL = "WITH" + _DEPARTURES_SQL + """,
+ordered AS (
+    SELECT line_id, line_stop_id,
+           ROW_NUMBER() OVER (PARTITION BY line_id ORDER BY stop_order, line_stop_id) AS first_rank,
+           ROW_NUMBER() OVER (PARTITION BY line_id ORDER BY stop_order DESC, line_stop_id) AS last_rank
+    FROM line_stops
+),
+starts AS (
+    SELECT line_id, line_stop_id, 'A' AS direction FROM ordered WHERE first_rank = 1
+    UNION ALL SELECT line_id, line_stop_id, 'B' FROM ordered WHERE last_rank = 1
+)
+SELECT s.line_id, s.direction, CAST(COUNT(tt.timetable_id) AS BIGINT) AS trips
+FROM starts AS s LEFT JOIN tt ON tt.line_stop_id = s.line_stop_id AND tt.direction = s.direction
+GROUP BY 1, 2
+"""

@@ -275,3 +275,37 @@ FROM transit_lines AS l
 LEFT JOIN sold AS s ON s.line_id = l.line_id
 LEFT JOIN checked AS c ON c.line_id = l.line_id
 """
+
+TICKET_TYPE_MIX_BY_MONTH_SQL = "WITH" + GOOD_SALES_SQL + """,
+mix AS (
+    SELECT year(s.sale_date) AS y, month(s.sale_date) AS m, lower(trim(t.ticket_type)) AS ticket_type,
+           SUM(s.quantity) AS q, SUM(s.quantity * t.price) AS r
+    FROM good_sales AS s JOIN tickets AS t ON t.ticket_id = s.ticket_id
+    GROUP BY 1, 2, 3
+)
+SELECT CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, ticket_type, CAST(q AS BIGINT) AS quantity,
+       CAST(r AS DECIMAL(29, 4)) AS revenue, CAST(q AS DOUBLE) / SUM(q) OVER (PARTITION BY y, m) AS quantity_share
+FROM mix
+"""
+
+MONTHLY_REVENUE_CHANGE_SQL = "WITH" + GOOD_SALES_SQL + """,
+monthly AS (
+    SELECT s.line_id, CAST(date_trunc('month', s.sale_date) AS DATE) AS ms, SUM(s.quantity * t.price) AS r
+    FROM good_sales AS s JOIN tickets AS t ON t.ticket_id = s.ticket_id
+    GROUP BY 1, 2
+),
+span AS (
+    SELECT CAST(MIN(date_trunc('month', sale_date)) AS DATE) AS lo, CAST(MAX(date_trunc('month', sale_date)) AS DATE) AS hi
+    FROM good_sales
+),
+months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS ms FROM span),
+filled AS (
+    SELECT l.line_id, m.ms, COALESCE(x.r, 0) AS r
+    FROM transit_lines AS l CROSS JOIN months AS m
+    LEFT JOIN monthly AS x ON x.line_id = l.line_id AND x.ms = m.ms
+)
+SELECT line_id, ms AS month_start, CAST(r AS DECIMAL(29, 4)) AS revenue,
+       CAST(LAG(r) OVER (PARTITION BY line_id ORDER BY ms) AS DECIMAL(29, 4)) AS previous_revenue,
+       CAST(r - LAG(r) OVER (PARTITION BY line_id ORDER BY ms) AS DECIMAL(30, 4)) AS change
+FROM filled
+"""

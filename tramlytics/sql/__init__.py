@@ -51,6 +51,14 @@ def reference_sql() -> dict[str, str]:
         "repair_time_by_type": fleet.REPAIR_TIME_BY_TYPE_SQL,
         "fleet_by_depot": fleet.FLEET_BY_DEPOT_SQL,
         "depot_staffing": staff.DEPOT_STAFFING_SQL,
+        "stop_hourly_departures": network.STOP_HOURLY_DEPARTURES_SQL,
+        "line_headways": network.LINE_HEADWAYS_SQL,
+        "line_trip_counts": network.LINE_TRIP_COUNTS_SQL,
+        "ticket_type_mix_by_month": sales.TICKET_TYPE_MIX_BY_MONTH_SQL,
+        "monthly_revenue_change": sales.MONTHLY_REVENUE_CHANGE_SQL,
+        "inspector_activity_by_month": fines.INSPECTOR_ACTIVITY_BY_MONTH_SQL,
+        "unassigned_open_failures": fleet.UNASSIGNED_OPEN_FAILURES_SQL,
+        "fleet_inspection_due": fleet.FLEET_INSPECTION_DUE_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
