@@ -191,3 +191,16 @@ def dispatch_failures(tables, busy: DataFrame | None = None):
     outcome = out.select("failure_id", "batch_id", final_mechanic.alias("mechanic_id"), status.alias("status"))
     appended = out.where(accepted).withColumn("mechanic_id", final_mechanic).select(*FAILURE_COLUMNS)
     return outcome, appended
+
+
+# Reference SQL (DuckDB) stating what append_failures reports per failure.
+FAILURE_APPEND_SQL = """
+WITH bad AS (
+    SELECT DISTINCT batch_id FROM vehicle_failures
+    WHERE vehicle_id NOT IN (SELECT vehicle_id FROM vehicles)
+       OR (mechanic_id IS NOT NULL
+           AND mechanic_id NOT IN (SELECT employee_id FROM employees WHERE mechanic_specialization IS NOT NULL))
+)
+SELECT failure_id, batch_id, CASE WHEN batch_id IN (SELECT batch_id FROM bad) THEN 'rejected' ELSE 'accepted' END AS status
+FROM vehicle_failures
+"""

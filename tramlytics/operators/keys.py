@@ -31,3 +31,17 @@ def apply_defaults(tables) -> DataFrame:
         F.coalesce(F.col("sale_date"), utc_date("recorded_at")).alias("sale_date"),
         F.col("sale_date").isNull().alias("defaulted"),
     )
+
+
+# Reference SQL (DuckDB) for the two jobs above with their default parameters.
+ASSIGN_IDS_SQL = """
+SELECT sale_id, CAST(ROW_NUMBER() OVER (ORDER BY batch_id, sale_id) - 1 AS BIGINT) AS store_id
+FROM (SELECT DISTINCT sale_id, batch_id FROM ticket_sales) AS s
+"""
+
+APPLY_DEFAULTS_SQL = """
+SELECT sale_id, COALESCE(sale_date, DATE '1970-01-01' + CAST(floor(epoch_us(recorded_at) / 86400000000) AS INTEGER))
+           AS sale_date,
+       sale_date IS NULL AS defaulted
+FROM (SELECT DISTINCT * FROM ticket_sales) AS s
+"""

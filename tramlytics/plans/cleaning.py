@@ -150,3 +150,26 @@ good_checks AS (
       AND (inspector_id IS NULL
            OR inspector_id IN (SELECT employee_id FROM employees WHERE inspector_languages IS NOT NULL))
 )"""
+
+# Receipt date of a sale: the UTC calendar date of recorded_at.
+RECEIVED_DATE_SQL = "DATE '1970-01-01' + CAST(floor(epoch_us(recorded_at) / 86400000000) AS INTEGER)"
+
+CLEAN_TICKET_SALES_SQL = """
+SELECT sale_id, batch_id, ticket_id, quantity, line_id, COALESCE(sale_date, """ + RECEIVED_DATE_SQL + """) AS sale_date,
+       recorded_at,
+       CASE WHEN quantity <= 0 THEN 'bad_quantity'
+            WHEN ticket_id NOT IN (SELECT ticket_id FROM tickets) THEN 'unknown_ticket'
+            WHEN line_id NOT IN (SELECT line_id FROM transit_lines) THEN 'unknown_line'
+       END AS reason
+FROM (SELECT DISTINCT * FROM ticket_sales) AS s
+"""
+
+CLEAN_TICKET_CHECKS_SQL = """
+SELECT check_id, inspector_id, line_id, check_date, number_of_fines,
+       CASE WHEN line_id NOT IN (SELECT line_id FROM transit_lines) THEN 'unknown_line'
+            WHEN inspector_id IS NOT NULL AND inspector_id NOT IN (
+                SELECT employee_id FROM employees WHERE inspector_languages IS NOT NULL) THEN 'unknown_inspector'
+            WHEN number_of_fines < 0 THEN 'bad_fines'
+       END AS reason
+FROM (SELECT DISTINCT * FROM ticket_checks) AS c
+"""

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
-    from tramlytics.operators import fines, fleet, integrity, lookups, network, reports, sales, staff
+    from tramlytics.operators import dispatch, fines, fleet, integrity, keys, lookups, network, reports, sales, staff
+    from tramlytics.plans import cleaning
+    from tramlytics.streaming import monitors
 
     return {
         "broken_vehicles": reports.BROKEN_VEHICLES_SQL,
@@ -59,6 +61,15 @@ def reference_sql() -> dict[str, str]:
         "inspector_activity_by_month": fines.INSPECTOR_ACTIVITY_BY_MONTH_SQL,
         "unassigned_open_failures": fleet.UNASSIGNED_OPEN_FAILURES_SQL,
         "fleet_inspection_due": fleet.FLEET_INSPECTION_DUE_SQL,
+        "clean_ticket_sales": cleaning.CLEAN_TICKET_SALES_SQL,
+        "clean_ticket_checks": cleaning.CLEAN_TICKET_CHECKS_SQL,
+        "assign_ids": keys.ASSIGN_IDS_SQL,
+        "apply_defaults": keys.APPLY_DEFAULTS_SQL,
+        "failure_append": dispatch.FAILURE_APPEND_SQL,
+        "line_revenue_stream": monitors.LINE_REVENUE_STREAM_SQL,
+        "fines_by_month_stream": monitors.FINES_BY_MONTH_STREAM_SQL,
+        "sales_feed_monitor_stream": monitors.SALES_FEED_MONITOR_STREAM_SQL,
+        "open_failures_stream": monitors.OPEN_FAILURES_STREAM_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
