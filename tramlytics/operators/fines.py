@@ -141,3 +141,55 @@ FROM good_checks
 WHERE inspector_id IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+# Payroll months run from the month after the first check to the month after
+# the last; each month's bonus counts the fines of the month before it.
+_PAY_MONTHS_SQL = """,
+span AS (
+    SELECT CAST(date_trunc('month', MIN(check_date)) AS DATE) AS lo, CAST(date_trunc('month', MAX(check_date)) AS DATE) AS hi
+    FROM good_checks
+),
+months AS (
+    SELECT CAST(unnest(generate_series(lo + INTERVAL 1 MONTH, hi + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS pay_month
+    FROM span
+),
+fined AS (
+    SELECT inspector_id, CAST(date_trunc('month', check_date) AS DATE) AS check_month, SUM(number_of_fines) AS f
+    FROM good_checks WHERE inspector_id IS NOT NULL GROUP BY 1, 2
+)"""
+
+INSPECTOR_BONUS_HISTORY_SQL = "WITH" + GOOD_CHECKS_SQL + _PAY_MONTHS_SQL + """
+SELECT e.employee_id AS inspector_id, m.pay_month, CAST(10 * COALESCE(x.f, 0) AS DECIMAL(19, 4)) AS bonus
+FROM employees AS e CROSS JOIN months AS m
+LEFT JOIN fined AS x ON x.inspector_id = e.employee_id AND x.check_month = CAST(m.pay_month - INTERVAL 1 MONTH AS DATE)
+WHERE e.inspector_languages IS NOT NULL
+"""
+
+PAYROLL_BY_MONTH_SQL = "WITH" + GOOD_CHECKS_SQL + _PAY_MONTHS_SQL + """
+SELECT e.employee_id, m.pay_month, e.salary, CAST(10 * COALESCE(x.f, 0) AS DECIMAL(19, 4)) AS bonus,
+       CAST(e.salary + 10 * COALESCE(x.f, 0) AS DECIMAL(20, 4)) AS gross,
+       CAST((e.salary + 10 * COALESCE(x.f, 0)) * 0.8 AS DECIMAL(25, 5)) AS net
+FROM employees AS e CROSS JOIN months AS m
+LEFT JOIN fined AS x ON x.inspector_id = e.employee_id AND x.check_month = CAST(m.pay_month - INTERVAL 1 MONTH AS DATE)
+"""
+
+# Window for the default as_of (2025-12-31): twelve months before it.
+INSPECTOR_LINE_COVERAGE_SQL = "WITH" + GOOD_CHECKS_SQL + """,
+recent AS (
+    SELECT line_id, COUNT(*) AS c, COUNT(DISTINCT inspector_id) AS i, SUM(number_of_fines) AS f
+    FROM good_checks WHERE check_date >= DATE '2024-12-31' AND check_date < DATE '2025-12-31'
+    GROUP BY 1
+)
+SELECT l.line_id, CAST(COALESCE(r.c, 0) AS BIGINT) AS checks, CAST(COALESCE(r.i, 0) AS BIGINT) AS inspectors,
+       CAST(COALESCE(r.f, 0) AS BIGINT) AS fines
+FROM transit_lines AS l LEFT JOIN recent AS r ON r.line_id = l.line_id
+"""
+
+FINE_ANOMALY_DAYS_SQL = "WITH" + GOOD_CHECKS_SQL + """,
+daily AS (SELECT line_id, check_date, SUM(number_of_fines) AS fines FROM good_checks GROUP BY 1, 2),
+level AS (SELECT line_id, AVG(fines) AS m, stddev_pop(fines) AS s FROM daily GROUP BY 1)
+SELECT d.line_id, d.check_date, CAST(d.fines AS BIGINT) AS fines, CAST(v.m AS DOUBLE) AS line_mean,
+       CAST(v.s AS DOUBLE) AS line_stddev
+FROM daily AS d JOIN level AS v ON v.line_id = d.line_id
+WHERE d.fines > v.m + 3 * v.s
+"""

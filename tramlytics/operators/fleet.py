@@ -328,3 +328,15 @@ SELECT d.vehicle_id, v.type_id, d.next_inspection_date, d.next_inspection_date <
 FROM due AS d JOIN vehicles AS v ON v.vehicle_id = d.vehicle_id
 WHERE d.next_inspection_date <= DATE '2025-12-31' + 90
 """
+
+VEHICLE_AGE_PROFILE_SQL = """
+WITH aged AS (
+    SELECT type_id, production_date,
+           year(DATE '2025-12-31') - year(production_date) - CASE WHEN month(production_date) > 12
+               OR (month(production_date) = 12 AND day(production_date) > 31) THEN 1 ELSE 0 END AS age
+    FROM vehicles
+)
+SELECT type_id, CAST(COUNT(*) AS BIGINT) AS vehicles, CAST(AVG(age) AS DOUBLE) AS avg_age,
+       MIN(production_date) AS oldest_production_date, CAST(SUM(CASE WHEN age >= 25 THEN 1 ELSE 0 END) AS BIGINT) AS over_25_years
+FROM aged GROUP BY 1
+"""

@@ -317,3 +317,8 @@ SELECT vehicle_id, last_inspection_date,
            AS next_inspection_date
 FROM m
 """
+
+NEXT_INSPECTION_DATE_SQL = "WITH due AS (" + VEHICLE_NEXT_INSPECTION_SQL + """)
+SELECT i.vehicle_id, d.next_inspection_date
+FROM (SELECT DISTINCT vehicle_id FROM vehicle_failures) AS i LEFT JOIN due AS d ON d.vehicle_id = i.vehicle_id
+"""

@@ -108,3 +108,22 @@ SELECT d.depot_id, d.depot_name, CAST(COALESCE(m.n, 0) AS BIGINT) AS mechanics,
        CASE WHEN COALESCE(m.n, 0) > 0 THEN CAST(COALESCE(v.n, 0) AS DOUBLE) / m.n END AS vehicles_per_mechanic
 FROM depots AS d LEFT JOIN m ON m.depot_id = d.depot_id LEFT JOIN v ON v.depot_id = d.depot_id
 """
+
+# Full years from date_of_birth to the default as_of date (2025-12-31).
+_AGE_SQL = (
+    "year(DATE '2025-12-31') - year(date_of_birth) - CASE WHEN month(date_of_birth) > 12 "
+    "OR (month(date_of_birth) = 12 AND day(date_of_birth) > 31) THEN 1 ELSE 0 END"
+)
+
+EMPLOYEE_AGE_PROFILE_SQL = """
+WITH roles AS (
+    SELECT 'Drivers' AS worker_type, date_of_birth FROM employees WHERE driver_license IS NOT NULL
+    UNION ALL SELECT 'Mechanics', date_of_birth FROM employees WHERE mechanic_specialization IS NOT NULL
+    UNION ALL SELECT 'Inspectors', date_of_birth FROM employees WHERE inspector_languages IS NOT NULL
+    UNION ALL SELECT 'none', date_of_birth FROM employees
+        WHERE driver_license IS NULL AND mechanic_specialization IS NULL AND inspector_languages IS NULL
+)
+SELECT worker_type, CAST(10 * floor((""" + _AGE_SQL + """) / 10.0) AS INTEGER) AS age_band,
+       CAST(COUNT(*) AS BIGINT) AS headcount
+FROM roles GROUP BY 1, 2
+"""

@@ -70,6 +70,13 @@ def reference_sql() -> dict[str, str]:
         "fines_by_month_stream": monitors.FINES_BY_MONTH_STREAM_SQL,
         "sales_feed_monitor_stream": monitors.SALES_FEED_MONITOR_STREAM_SQL,
         "open_failures_stream": monitors.OPEN_FAILURES_STREAM_SQL,
+        "inspector_bonus_history": fines.INSPECTOR_BONUS_HISTORY_SQL,
+        "payroll_by_month": fines.PAYROLL_BY_MONTH_SQL,
+        "inspector_line_coverage": fines.INSPECTOR_LINE_COVERAGE_SQL,
+        "fine_anomaly_days": fines.FINE_ANOMALY_DAYS_SQL,
+        "employee_age_profile": staff.EMPLOYEE_AGE_PROFILE_SQL,
+        "vehicle_age_profile": fleet.VEHICLE_AGE_PROFILE_SQL,
+        "next_inspection_date": reports.NEXT_INSPECTION_DATE_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
