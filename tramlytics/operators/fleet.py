@@ -340,3 +340,14 @@ SELECT type_id, CAST(COUNT(*) AS BIGINT) AS vehicles, CAST(AVG(age) AS DOUBLE) A
        MIN(production_date) AS oldest_production_date, CAST(SUM(CASE WHEN age >= 25 THEN 1 ELSE 0 END) AS BIGINT) AS over_25_years
 FROM aged GROUP BY 1
 """
+
+FAILURE_KEYWORD_COUNTS_SQL = """
+WITH words AS (
+    SELECT failure_id, unnest(regexp_extract_all(lower(description), '\\p{L}+')) AS word
+    FROM vehicle_failures WHERE description IS NOT NULL
+)
+SELECT word, CAST(COUNT(*) AS BIGINT) AS occurrences, CAST(COUNT(DISTINCT failure_id) AS BIGINT) AS failures
+FROM words GROUP BY word
+ORDER BY occurrences DESC, word
+LIMIT 100
+"""

@@ -77,6 +77,7 @@ def reference_sql() -> dict[str, str]:
         "employee_age_profile": staff.EMPLOYEE_AGE_PROFILE_SQL,
         "vehicle_age_profile": fleet.VEHICLE_AGE_PROFILE_SQL,
         "next_inspection_date": reports.NEXT_INSPECTION_DATE_SQL,
+        "failure_keyword_counts": fleet.FAILURE_KEYWORD_COUNTS_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
