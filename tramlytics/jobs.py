@@ -544,3 +544,31 @@ def ticket_demand_forecast(spark, source, as_of=None):
 
 def vehicle_failure_risk(spark, source, as_of=None):
     return estimates.vehicle_failure_risk(_t(spark, source), as_of)
+
+
+# Reference SQL (DuckDB) for the loading and publishing jobs.
+_VALID_TIME_SQL = (
+    "COALESCE(regexp_full_match(departure_time, '[0-9]{1,2}:[0-5][0-9]:[0-5][0-9]') "
+    "AND TRY_CAST(split_part(departure_time, ':', 1) AS INTEGER) <= 23, FALSE)"
+)
+
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS rows_read, CAST(COUNT(*) AS BIGINT) AS rows_written, "
+    + (f"CAST(SUM(CASE WHEN {_VALID_TIME_SQL} THEN 0 ELSE 1 END) AS BIGINT)" if name == "timetables" else "CAST(0 AS BIGINT)")
+    + f" AS bad_times FROM {name}"
+    for name in TABLE_NAMES
+)
+
+REFRESH_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql}) AS report"
+    for name, sql in (
+        ("broken_vehicles", reports.BROKEN_VEHICLES_SQL),
+        ("inspector_fines_by_year", reports.INSPECTOR_FINES_BY_YEAR_SQL),
+        ("salary_stats_by_worker_type", reports.SALARY_STATS_BY_WORKER_TYPE_SQL),
+        ("ticket_sales_summary", reports.TICKET_SALES_SUMMARY_SQL),
+        ("line_fines_summary", reports.LINE_FINES_SUMMARY_SQL),
+        ("fines_summary_by_month", reports.FINES_SUMMARY_BY_MONTH_SQL),
+        ("vehicle_next_inspection", reports.VEHICLE_NEXT_INSPECTION_SQL),
+        ("employee_salary_with_bonus", reports.EMPLOYEE_SALARY_WITH_BONUS_SQL),
+    )
+)

@@ -11,6 +11,7 @@ from __future__ import annotations
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     from tramlytics.operators import dispatch, fines, fleet, integrity, keys, lookups, network, reports, sales, staff
+    from tramlytics import jobs
     from tramlytics.plans import cleaning
     from tramlytics.streaming import monitors
 
@@ -78,6 +79,8 @@ def reference_sql() -> dict[str, str]:
         "vehicle_age_profile": fleet.VEHICLE_AGE_PROFILE_SQL,
         "next_inspection_date": reports.NEXT_INSPECTION_DATE_SQL,
         "failure_keyword_counts": fleet.FAILURE_KEYWORD_COUNTS_SQL,
+        "load_raw_tables": jobs.LOAD_RAW_TABLES_SQL,
+        "refresh_reports": jobs.REFRESH_REPORTS_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
         "check_primary_keys": integrity.CHECK_PRIMARY_KEYS_SQL,
         "check_unique": integrity.CHECK_UNIQUE_SQL,
