@@ -87,4 +87,5 @@ def reference_sql() -> dict[str, str]:
         "check_foreign_keys": integrity.CHECK_FOREIGN_KEYS_SQL,
         "check_domains": integrity.CHECK_DOMAINS_SQL,
         "check_lengths": integrity.CHECK_LENGTHS_SQL,
+        "integrity_audit": integrity.INTEGRITY_AUDIT_SQL,
     }
