@@ -73,9 +73,9 @@ def accepted_batches(demand: DataFrame, stock: DataFrame, check="total") -> Data
     before the first batch.
     """
     need = _need(check)
+    # ``demand`` is already materialised; each round filters it by batch range.
     candidates = demand.where(F.col("valid")).select("batch_id", "ticket_id", "requested", need.alias("need"))
-    candidates = candidates.checkpoint()
-    stock = stock.select("ticket_id", F.col("stock").cast("bigint")).checkpoint()
+    stock = stock.select("ticket_id", F.col("stock").cast("bigint"))
     settled = []
     frontier = None
     while True:
