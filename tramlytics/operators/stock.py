@@ -38,13 +38,14 @@ from tramlytics.plans.ordering import running_sum
 CHECKS = ("total", "row")
 
 
-def batch_demand(tables) -> DataFrame:
+def batch_demand(tables, sales: DataFrame | None = None) -> DataFrame:
     """One row per (batch_id, ticket_id) of the distinct feed.
 
     requested: summed quantity; largest_row: largest single quantity;
     known: the ticket exists; valid: the whole batch breaks no constraint.
+    ``sales`` may pass the feed already classified by ``sales_with_reason``.
     """
-    sales = sales_with_reason(tables)
+    sales = sales if sales is not None else sales_with_reason(tables)
     per_ticket = sales.groupBy("batch_id", "ticket_id").agg(
         F.sum("quantity").cast("bigint").alias("requested"),
         F.max("quantity").cast("bigint").alias("largest_row"),
@@ -111,7 +112,10 @@ def apply_sale_batches(tables, check="total"):
     with the sale_date default applied.
     """
     need = _need(check)
-    demand = batch_demand(tables).checkpoint()
+    # The feed is deduplicated and classified once; demand and the appended
+    # sales are both read from this materialised copy.
+    classified = sales_with_reason(tables).checkpoint()
+    demand = batch_demand(tables, classified).checkpoint()
     opening = tables.tickets.select("ticket_id", F.col("total_number").cast("bigint").alias("stock"))
     accepted = accepted_batches(demand, opening, check).withColumn("accepted", F.lit(True)).checkpoint()
 
@@ -148,8 +152,7 @@ def apply_sale_batches(tables, check="total"):
         (F.col("total_number") - F.coalesce(F.col("_used"), F.lit(0))).cast("int").alias("total_number"),
     )
     appended = (
-        sales_with_reason(tables)
-        .join(accepted.select("batch_id"), "batch_id", "left_semi")
+        classified.join(accepted.select("batch_id"), "batch_id", "left_semi")
         .select(*SALE_COLUMNS)
     )
     return outcome, final_stock, appended
