@@ -330,6 +330,8 @@ def load_raw_tables(spark, source):
 
 
 def _clean(spark, source, rows: DataFrame, key, clean_name, quarantine_name):
+    # Classified once, then split into the clean and quarantine upserts.
+    rows = rows.checkpoint()
     store = _store(spark, source)
     good = store.upsert(clean_name, rows.where(F.col("reason").isNull()), key)
     bad = store.upsert(quarantine_name, rows.where(F.col("reason").isNotNull()), key)
