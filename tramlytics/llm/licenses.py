@@ -64,22 +64,20 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
         .groupBy("doc_id", "template", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("diagonal"))
         .agg(F.count_distinct("place").alias("votes"))
     )
-    whole = votes.where("exact and votes = pairs").select("doc_id", "label", "exact", "diagonal", F.lit(1.0).alias("share"))
     order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    start = F.when(F.col("diagonal") - F.lag("diagonal").over(order) <= DRIFT, 0).otherwise(1)
-    notice = (
-        votes.where("not exact")
-        .withColumn("_start", start)
+    near = ~F.col("exact") & (F.col("diagonal") - F.lag("diagonal").over(order) <= DRIFT)
+    spans = (
+        votes.withColumn("_start", F.when(near, 0).otherwise(1))
         .withColumn("_span", F.sum("_start").over(order))
         .groupBy("doc_id", "template", "label", "exact", "pairs", "_span")
         .agg(F.min("diagonal").alias("diagonal"), F.sum("votes").alias("votes"))
-        .select("doc_id", "label", "exact", "diagonal", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")).alias("share"))
+        .where("not exact or votes = pairs")
+        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))
     )
     sure = F.col("exact") | (F.col("share") >= NOTICE_SHARE)
     joined = lambda labels: F.array_join(F.sort_array(F.collect_set(labels)), ",")
     found = (
-        whole.union(notice)
-        .groupBy("doc_id")
+        spans.groupBy("doc_id")
         .agg(
             F.count_if("exact").alias("n_base"),
             F.min(F.when(F.col("exact"), F.col("diagonal"))).cast("bigint").alias("first_word"),
