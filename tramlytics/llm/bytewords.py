@@ -87,10 +87,10 @@ def words(block: Block) -> Words:
     if len(cuts):  # a word that runs up to the end of a text doesn't go on in the next
         starts, ends = np.sort(np.concatenate([starts, cuts])), np.sort(np.concatenate([ends, cuts]))
     lengths = ends - starts
-    return Words(starts, lengths, _hash(data, starts, lengths), np.searchsorted(starts, block.borders))
+    return Words(starts, lengths, hash_spans(data, starts, lengths), np.searchsorted(starts, block.borders))
 
 
-def _hash(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """64-bit hash of each data[start:start+length], eight bytes a step."""
     eights = np.ndarray((max(0, len(data) - 7),), dtype="<u8", buffer=data, strides=(1,))
     out = lengths.astype(np.uint64)
