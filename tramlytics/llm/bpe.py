@@ -128,6 +128,16 @@ class ByteBPE:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+_LAST: list[ByteBPE] = []
+
+
+def shared_codec(ranks: dict[bytes, int]) -> ByteBPE:
+    """A codec for ``ranks``, kept with its cached pieces for later tasks of this process."""
+    if not _LAST or _LAST[0].ranks is not ranks and _LAST[0].ranks != ranks:
+        _LAST[:] = [ByteBPE(ranks)]
+    return _LAST[0]
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
@@ -141,7 +151,7 @@ def _in_tasks(docs: DataFrame, rank_file: str | None, schema: str, describe) ->
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_file or default_rank_file()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBPE(ranks.value)
+        codec = shared_codec(ranks.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
