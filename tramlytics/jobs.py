@@ -333,9 +333,10 @@ def _clean(spark, source, rows: DataFrame, key, clean_name, quarantine_name):
     # Classified once, then split into the clean and quarantine upserts.
     rows = rows.checkpoint()
     store = _store(spark, source)
-    good = store.upsert(clean_name, rows.where(F.col("reason").isNull()), key)
-    bad = store.upsert(quarantine_name, rows.where(F.col("reason").isNotNull()), key)
-    return good.unionByName(bad).join(rows.select(key), key, "left_semi")
+    # A row may change sides when a missing parent arrives: its key leaves both tables first.
+    store.upsert(clean_name, rows.where(F.col("reason").isNull()), key, replaced=rows)
+    store.upsert(quarantine_name, rows.where(F.col("reason").isNotNull()), key, replaced=rows)
+    return rows
 
 
 def clean_ticket_sales(spark, source):
@@ -372,11 +373,14 @@ def onboard_employees(spark, source, requests, existing=None):
     """Hire ``requests`` (see ``operators.onboarding``) into the stored employees.
 
     ``existing`` replaces the source's employees table when given (for
-    example an empty one when staffing a new operator).
+    example an empty one when staffing a new operator). New ids go on above
+    the largest one there.
     """
     tables = _t(spark, source)
     current = existing if existing is not None else tables.employees
-    employees, outcome = onboarding.onboard_employees(requests, current)
+    highest = current.agg(F.max("employee_id")).first()[0]
+    next_id = 0 if highest is None else highest + 1
+    employees, outcome = onboarding.onboard_employees(requests, current, next_id)
     store = _store(spark, source)
     store.write("onboard_employees/employees", employees)
     return store.write("onboard_employees/outcome", outcome)
@@ -431,8 +435,14 @@ def restrict_delete(spark, source, ids, parent="vehicles"):
     return deletes.restrict_delete(_t(spark, source), ids, parent)
 
 
-def assign_ids(spark, source, next_id=0):
-    """Key the feed's distinct sales and carry the next free key in the store."""
+def assign_ids(spark, source, next_id=0, resume=False):
+    """Key the feed's distinct sales and carry the next free key in the store.
+
+    With ``resume`` keys go on from the key that the last load left there.
+    """
+    carried = _store(spark, source)
+    if resume and carried.exists("assign_ids/next_id"):
+        next_id = carried.read("assign_ids/next_id").first()["next_id"]
     keyed, next_free = keys.assign_ids(_t(spark, source), next_id)
     store = _store(spark, source)
     out = store.write("assign_ids/keys", keyed)
@@ -490,20 +500,23 @@ def ticket_sale_stream(spark, source, feed_folder=None, max_files_per_trigger=No
     The feed files are ``ticket_sales.parquet*`` in ``feed_folder`` (default:
     the source folder itself).
     """
-    outcome, final_stock = stream_batches.ticket_sale_stream(
+    outcome, final_stock, sales = stream_batches.ticket_sale_stream(
         spark, _t(spark, source), feed_folder or source, max_files_per_trigger
     )
     store = _store(spark, source)
     store.write("ticket_sale_stream/tickets", final_stock)
+    store.write("ticket_sale_stream/ticket_sales", sales)
     return store.write("ticket_sale_stream/outcome", outcome, sort_by=["batch_id", "ticket_id"])
 
 
 def failure_dispatch_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
     """Failure feed as a stream with mechanic dispatch; returns the per-failure outcome."""
-    outcome = stream_batches.failure_dispatch_stream(
+    outcome, failures = stream_batches.failure_dispatch_stream(
         spark, _t(spark, source), feed_folder or source, max_files_per_trigger
     )
-    return _store(spark, source).write("failure_dispatch_stream/outcome", outcome, sort_by=["failure_id"])
+    store = _store(spark, source)
+    store.write("failure_dispatch_stream/vehicle_failures", failures)
+    return store.write("failure_dispatch_stream/outcome", outcome, sort_by=["failure_id"])
 
 
 def line_revenue_stream(spark, source, feed_folder=None, max_files_per_trigger=None):

@@ -90,8 +90,8 @@ def ticket_demand_forecast(tables, as_of=None, window_months=6) -> DataFrame:
     ``window_months`` months, months without sales counting as zero, so a
     pair that stopped selling decays to zero. On held-out months of the
     history this beat both repeating last month and seasonal adjustment,
-    whose per-pair noise outweighs any yearly pattern. Only pairs with sales
-    in the window are forecast.
+    whose per-pair noise outweighs any yearly pattern. Every pair that ever
+    sold is forecast.
 
     Output: line_id, ticket_id, forecast_month, last_month_quantity,
     months_with_sales, forecast_quantity.
@@ -104,11 +104,11 @@ def ticket_demand_forecast(tables, as_of=None, window_months=6) -> DataFrame:
         last = demand.agg(F.max("month_start")).collect()[0][0]
         target = dt.date(last.year + last.month // 12, last.month % 12 + 1, 1) if last else dt.date(1970, 1, 1)
     age = F.months_between(F.lit(target), F.col("month_start")).cast("int")
-    recent = demand.withColumn("_age", age).where(F.col("_age").between(1, window_months))
-    stats = recent.groupBy("line_id", "ticket_id").agg(
+    recent = F.col("_age").between(1, window_months)
+    stats = demand.withColumn("_age", age).where("_age >= 1").groupBy("line_id", "ticket_id").agg(
         F.sum(F.when(F.col("_age") == 1, F.col("quantity")).otherwise(0)).alias("last_month_quantity"),
-        F.count(F.lit(1)).alias("months_with_sales"),
-        (F.sum("quantity") / F.lit(float(window_months))).alias("_mean"),
+        F.count_if(recent).alias("months_with_sales"),
+        (F.sum(F.when(recent, F.col("quantity")).otherwise(0)) / F.lit(float(window_months))).alias("_mean"),
     )
     return stats.select(
         "line_id",
@@ -128,6 +128,7 @@ RISK_FEATURES = [
     "failures_365d",
     "failures_before",
     "days_since_failure",
+    "never_failed",
     "is_tram",
     "seats",
     "type_failure_rate",
@@ -140,7 +141,7 @@ def vehicle_snapshots(tables, cutoffs) -> DataFrame:
     ``cutoffs`` is a list of dates (one per quarter of history). Features: age in years,
     days since the last inspection known at the cutoff (production if none),
     failures reported in the last 90 and 365 days and ever before, days since
-    the last failure (capped at ten years), tram flag, seats, and the type's
+    the last failure (capped at ten years), a flag for none, tram flag, seats, and the type's
     failures per vehicle in the last 365 days. ``failed`` is 1 when the
     vehicle has a failure reported in the following 90 days.
     """
@@ -173,7 +174,8 @@ def vehicle_snapshots(tables, cutoffs) -> DataFrame:
         F.least(F.coalesce(F.datediff("cutoff", "_last_failure"), F.lit(3650)), F.lit(3650)).cast("double").alias(
             "days_since_failure"
         ),
-        (F.col("_cat") == "T").cast("double").alias("is_tram"),
+        F.col("_last_failure").isNull().cast("double").alias("never_failed"),
+        F.coalesce(F.col("_cat") == "T", F.lit(False)).cast("double").alias("is_tram"),
         F.coalesce(F.col("seats"), F.lit(0)).cast("double").alias("seats"),
         F.coalesce(F.col("failed"), F.lit(0)).cast("double").alias("failed"),
     )

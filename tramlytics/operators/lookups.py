@@ -83,8 +83,11 @@ def ticket_sales_report(tables, line_id=1, start=dt.date(2025, 1, 1), end=dt.dat
 
     The line and date tests are applied to the raw feed first (a missing
     sale_date becomes a receipt-time range in UTC), so they reach the Parquet
-    scan; removing replays cannot move them there by itself.
+    scan; removing replays cannot move them there by itself. A null line or
+    bound gives no rows.
     """
+    if line_id is None or start is None or end is None:
+        return ticket_sales_report(tables, -1, dt.date(1970, 1, 2), dt.date(1970, 1, 1)).limit(0)
     lo = dt.datetime(start.year, start.month, start.day, tzinfo=dt.timezone.utc)
     hi = lo + dt.timedelta(days=(end - start).days + 1)
     received = (F.col("recorded_at") >= F.timestamp_micros(F.lit(_micros(lo)))) & (

@@ -10,16 +10,11 @@ Walking the batches one at a time would be one job per batch. Instead the
 feed is first reduced to one row per (batch, ticket), and verdicts are found
 in rounds over that table, each round a handful of distributed jobs:
 
-* Stock never rises (an accepted batch asks only for positive quantities), so
-  a batch that asks for more than the stock at the start of the round is
-  rejected whatever happens in between ("doomed").
-* All other valid batches are provisionally accepted; a distributed running
-  sum of their demand per ticket finds the first batch that would overdraw
-  some ticket. Every batch before it is settled, that batch is rejected, and
-  the next round starts after it with the lowered stock.
-
-Each round settles at least one rejection, and a ticket that has run dry
-dooms all its later batches in one step, so the number of rounds stays small.
+* Tickets whose whole demand fits their stock decide nothing and are left out.
+* Running sums of each remaining ticket's demand give two bounds on what the
+  batches before a batch take: with all undecided ones accepted, and with
+  none. A batch that fits under the first is accepted, one that fails even
+  under the second is rejected, and the next round has tighter bounds.
 
 ``check="total"`` compares a batch's summed demand per ticket with the stock;
 ``check="row"`` compares each sale row alone, which lets a batch oversell.
@@ -27,8 +22,6 @@ dooms all its later batches in one step, so the number of rounds stays small.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,38 +61,38 @@ def _need(check):
 
 
 def accepted_batches(demand: DataFrame, stock: DataFrame, check="total") -> DataFrame:
-    """batch_id of every accepted batch, found in rounds (see module notes).
+    """batch_id of every accepted batch, found in rounds.
 
     ``demand`` is ``batch_demand``'s table, ``stock`` has (ticket_id, stock)
-    before the first batch.
+    before the first batch. Tickets whose whole demand fits their stock decide
+    nothing and are left out. Each round accepts the batches that fit even if
+    all undecided earlier ones are accepted, and rejects those that fail even
+    if none of them is. The first undecided batch is always decided, and
+    usually most are.
     """
-    need = _need(check)
-    # ``demand`` is already materialised; each round filters it by batch range.
-    candidates = demand.where(F.col("valid")).select("batch_id", "ticket_id", "requested", need.alias("need"))
+    rows = demand.where(F.col("valid")).select("batch_id", "ticket_id", "requested", _need(check).alias("need"))
     stock = stock.select("ticket_id", F.col("stock").cast("bigint"))
-    settled = []
-    frontier = None
-    while True:
-        todo = candidates if frontier is None else candidates.where(F.col("batch_id") >= frontier)
-        todo = todo.join(stock, "ticket_id")
-        doomed = todo.where(F.col("need") > F.col("stock")).select("batch_id").distinct()
-        alive = todo.join(doomed, "batch_id", "left_anti")
-        run = running_sum(alive, "ticket_id", "batch_id", "requested", name="through")
-        overdraw = (F.col("through") - F.col("requested") + F.col("need")) > F.col("stock")
-        first_fail = run.where(overdraw).agg(F.min("batch_id")).collect()[0][0]
-        taken = run if first_fail is None else run.where(F.col("batch_id") < first_fail)
-        taken = taken.select("batch_id", "ticket_id", "requested").checkpoint()
-        settled.append(taken.select("batch_id").distinct())
-        if first_fail is None:
-            break
-        used = taken.groupBy("ticket_id").agg(F.sum("requested").alias("_used"))
-        stock = (
-            stock.join(used, "ticket_id", "left")
-            .select("ticket_id", (F.col("stock") - F.coalesce(F.col("_used"), F.lit(0))).alias("stock"))
+    most = rows.groupBy("ticket_id").agg((F.sum("requested") + F.max("need")).alias("_most"))
+    tight = stock.join(most, "ticket_id").where(F.col("_most") > F.col("stock")).drop("_most")
+    contested = rows.join(tight, "ticket_id").withColumn("taken", F.lit(None).cast("boolean")).checkpoint()
+    free = rows.select("batch_id").distinct().join(contested.select("batch_id").distinct(), "batch_id", "left_anti")
+    while not contested.where("taken is null").isEmpty():
+        sure = F.when(F.col("taken"), F.col("requested")).otherwise(0).cast("bigint")
+        possible = F.when(F.coalesce("taken", F.lit(True)), F.col("requested")).otherwise(0).cast("bigint")
+        sums = contested.withColumns({"_sure": sure, "_possible": possible})
+        sums = running_sum(sums, "ticket_id", "batch_id", "_sure", name="_least")
+        sums = running_sum(sums, "ticket_id", "batch_id", "_possible", name="_most")
+        fits = F.col("_most") - F.col("_possible") + F.col("need") <= F.col("stock")
+        fails = F.col("_least") - F.col("_sure") + F.col("need") > F.col("stock")
+        verdict = sums.where("taken is null").groupBy("batch_id").agg(F.min(fits).alias("_fits"), F.max(fails).alias("_fails"))
+        known = F.when(F.col("_fails"), False).when(F.col("_fits"), True)
+        contested = (
+            contested.join(verdict, "batch_id", "left")
+            .withColumn("taken", F.coalesce("taken", known))
+            .drop("_fits", "_fails")
             .checkpoint()
         )
-        frontier = first_fail + 1
-    return reduce(DataFrame.unionByName, settled).distinct()
+    return free.union(contested.where("taken").select("batch_id").distinct())
 
 
 def apply_sale_batches(tables, check="total"):

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +24,8 @@ STORE_CONF = "spark.tramlytics.store"
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, setting it from the conf if needed.
 
-    On a cluster the folder must be named by ``spark.checkpoint.dir``. Only a
-    local-mode session, whose executors share the driver's disk, falls back
-    to a fresh temporary folder.
+    ``spark.checkpoint.dir`` names the folder. Where it is unset, a folder
+    under the warehouse, which executors share too, is used and set.
     """
     sc = spark.sparkContext
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -38,12 +36,10 @@ def checkpoint_folder(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="tramlytics-")
-        sc.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(folder)
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def store_root(spark: SparkSession) -> str:
@@ -128,11 +124,11 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def upsert(self, name, df: DataFrame, key) -> DataFrame:
-        """Replace rows of ``name`` sharing ``key`` with ``df``'s and add the rest."""
+    def upsert(self, name, df: DataFrame, key, replaced: DataFrame | None = None) -> DataFrame:
+        """Replace rows of ``name`` sharing ``key`` with ``df``'s (or with ``replaced``'s) and add ``df``."""
         keys = [key] if isinstance(key, str) else list(key)
         if not self.exists(name):
             return self.write(name, df)
         old = self.read(name, df.schema)
-        kept = old.join(df.select(*keys).distinct(), keys, "left_anti")
+        kept = old.join((df if replaced is None else replaced).select(*keys).distinct(), keys, "left_anti")
         return self.write(name, kept.unionByName(df))

@@ -5,7 +5,8 @@ batch is whole once a row of a later batch has been seen. Each micro-batch
 adds its rows to a buffer, applies every whole batch in ascending order with
 the same operator as the batch job (stock or busy mechanics carried from the
 previous micro-batch), and commits the new buffer, state and outputs as one
-epoch (see ``state.EpochLog``). A replayed micro-batch is skipped; a restart
+epoch (see ``state.EpochLog``). A batch that arrives after later ones were
+applied is applied when it comes. A replayed micro-batch is skipped; a restart
 resumes from the last committed epoch. When the job is asked for its result,
 the batches still in the buffer are the tail of the feed and are applied on
 the fly from the committed state, without committing them, so a feed that
@@ -57,8 +58,9 @@ class BatchOrderedStream:
             top = rows.agg(F.max("batch_id")).collect()[0][0]
             if top is not None:
                 seen = top if seen is None else max(seen, top)
-        if applied is not None:
-            combined = combined.where(F.col("batch_id") > F.lit(applied))
+        # Rows of a batch that has its verdict are replays; a batch that comes late is new and counts.
+        done = self.log.log("outcome", self.outcome_schema).select("batch_id").distinct()
+        combined = combined.join(done, "batch_id", "left_anti").select(*SCHEMAS[self.feed].names)
         if tail or seen is None:
             ready, rest = combined, combined.where(F.lit(False))
         else:
@@ -131,14 +133,14 @@ def _run(job_cls, spark, tables, feed_folder, name, max_files_per_trigger=None,
 
 
 def ticket_sale_stream(spark, tables, feed_folder, max_files_per_trigger=None, check="total"):
-    """Consume the sales feed files in ``feed_folder`` as a stream. Returns (outcome, final tickets)."""
+    """Consume the sales feed in ``feed_folder`` as a stream. Returns (outcome, final tickets, accepted sales)."""
     job = _run(SaleBatchStream, spark, tables, feed_folder, "ticket_sale_stream", max_files_per_trigger, check=check)
-    outcome, snapshots, _ = job.result()
-    return outcome, snapshots["tickets"]
+    outcome, snapshots, last = job.result()
+    return outcome, snapshots["tickets"], job.log.log("sales", last["sales"].schema).unionByName(last["sales"])
 
 
 def failure_dispatch_stream(spark, tables, feed_folder, max_files_per_trigger=None):
-    """Consume the failure feed files in ``feed_folder`` as a stream. Returns the dispatch outcome."""
+    """Consume the failure feed in ``feed_folder`` as a stream. Returns (dispatch outcome, accepted failures)."""
     job = _run(FailureBatchStream, spark, tables, feed_folder, "failure_dispatch_stream", max_files_per_trigger)
-    outcome, _, _ = job.result()
-    return outcome
+    outcome, _, last = job.result()
+    return outcome, job.log.log("failures", last["failures"].schema).unionByName(last["failures"])
