@@ -29,7 +29,7 @@ TABLE_BITS = 19
 STRIPE = 1 << 16
 SEEN = 10
 FREQUENT = 200_000
-CHUNKS_A_TASK = 1_000_000
+CHUNKS_A_TASK = 300_000
 END = 255  # never a byte of UTF-8
 _BREAK = SPACE.copy()
 _BREAK[END] = True
@@ -146,7 +146,7 @@ def _counters(chunks: DataFrame, tasks: int) -> np.ndarray:
     schema = "stripe bigint, counts binary"
     found = chunks.coalesce(tasks).mapInArrow(count, schema).repartition("stripe").sortWithinPartitions("stripe").mapInArrow(add, schema)
     table = np.zeros((len(ORDERS) * slots * 2 // STRIPE, STRIPE), np.float32)
-    for row in found.toLocalIterator():
+    for row in found.collect():  # a fixed number of stripes
         table[row["stripe"]] = np.frombuffer(row["counts"], np.float32)
     return table.reshape(len(ORDERS), slots, 2)
 
