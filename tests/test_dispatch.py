@@ -8,7 +8,7 @@ import pytest
 from conftest import data_dir
 from models import dispatch_model
 from tramlytics import jobs
-from tramlytics.operators.dispatch import append_failures, dispatch_failures, match_rounds
+from tramlytics.operators.dispatch import append_failures, contending_failures, dispatch_failures, match_rounds
 from tramlytics.sources.tables import Tables
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
@@ -66,3 +66,10 @@ def test_append_rejects_whole_batches_with_broken_references(spark):
     got = {r.failure_id: r.status for r in outcome.collect()}
     assert got == {1: "rejected", 2: "rejected", 3: "accepted"}
     assert [r.mechanic_id for r in appended.collect()] == [1]
+
+
+def test_matching_step_is_bounded_by_staff(spark):
+    pending = spark.range(1000).selectExpr("id % 50 AS batch_id", "id AS failure_id", "id % 3 AS depot_id")
+    staff = spark.createDataFrame([(1, 0, 99), (2, 0, 99), (2, 1, 99), (3, 2, 0)], "employee_id long, depot_id long, busy_from long")
+    kept = {(r.depot_id, r.batch_id, r.failure_id) for r in contending_failures(pending, staff).collect()}
+    assert kept == {(0, 0, 0), (0, 0, 150), (1, 0, 100)}

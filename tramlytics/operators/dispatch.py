@@ -18,10 +18,13 @@ earlier match, but only through mechanics: two depots interact only if some
 mechanic works at both. Depots are therefore split into connected components
 (label propagation over the depot-mechanic links), and each component replays
 its own batches in order as one grouped pandas step on an executor,
-independently of the others. Before that, Spark settles every pending failure
-that can never be matched (its depot has no mechanic free at its batch even
-with no assignments at all), so the grouped steps see only the failures that
-can still compete for a mechanic.
+independently of the others.
+
+That step is bounded by the staff, not by the feed. A failure left unmatched
+means that its depot has run out of free mechanics for good, and every match
+uses one up, so a depot with K mechanics can only match among its first K
+pending failures in (batch_id, failure_id) order. Spark ranks the failures and
+settles all later ones before the grouped step.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tramlytics.plans.ordering import running_sum
 from tramlytics.plans.roles import home_depots, mechanic_depots, mechanic_ids
 
 NEVER = 2**62
@@ -101,16 +105,34 @@ def _replay_component(frame):
     failures = frame[frame["kind"] == "f"].sort_values(["batch_id", "id"])
     staff = frame[frame["kind"] == "m"]
     busy_from = dict(zip(staff["id"].tolist(), staff["batch_id"].tolist()))
-    links = list(zip(staff["id"].tolist(), staff["depot_id"].tolist()))
-    taken, pairs = set(), []
+    free = {depot: set(rows["id"].tolist()) for depot, rows in staff.groupby("depot_id")}
+    pairs = []
     for batch, rows in failures.groupby("batch_id", sort=True):
-        free = [(m, d) for m, d in links if m not in taken and busy_from[m] > batch]
-        found = match_rounds(list(zip(rows["id"].tolist(), rows["depot_id"].tolist())), free)
+        pending = list(zip(rows["id"].tolist(), rows["depot_id"].tolist()))
+        depots = {depot for _, depot in pending}
+        for depot in depots:  # who is busy now stays busy
+            free[depot] = {m for m in free[depot] if busy_from[m] > batch}
+        found = match_rounds(pending, [(m, depot) for depot in depots for m in free[depot]])
         pairs.extend(found)
-        taken.update(m for _, m in found)
+        busy_from.update((m, batch) for _, m in found)
     return pd.DataFrame(pairs, columns=["failure_id", "employee_id"], dtype="int64")
 
 
+def contending_failures(pending: DataFrame, staff: DataFrame) -> DataFrame:
+    """The pending failures that may still get a mechanic: at most one per link of ``staff``.
+
+    ``pending`` has batch_id, failure_id and depot_id; ``staff`` has
+    employee_id, depot_id and busy_from, the batch that finds the mechanic busy.
+    """
+    depots = staff.groupBy("depot_id").agg(F.max("busy_from").alias("free_until"), F.count("*").alias("mechanics"))
+    open_ = pending.join(depots, "depot_id").where(F.col("batch_id") < F.col("free_until"))
+    ranked = running_sum(
+        open_.select("*", F.struct("batch_id", "failure_id").alias("turn"), F.lit(1).cast("bigint").alias("one")),
+        "depot_id", "turn", "one", "place",
+    )
+    return ranked.where(F.col("place") <= F.col("mechanics")).select("batch_id", "failure_id", "depot_id")
+
+
 def depot_components(staff: DataFrame) -> DataFrame:
     """(depot_id, component): depots linked through shared mechanics share a component.
 
@@ -162,11 +184,8 @@ def dispatch_failures(tables, busy: DataFrame | None = None):
         .checkpoint()
     )
 
-    # Failures that could be matched: their depot has a mechanic still free at their batch.
-    free_until = staff.groupBy("depot_id").agg(F.max("busy_from").alias("free_until"))
-    contenders = pending.join(free_until, "depot_id").where(F.col("batch_id") < F.col("free_until"))
     components = depot_components(staff)
-    group = contenders.join(components, "depot_id").select(
+    group = contending_failures(pending, staff).join(components, "depot_id").select(
         F.lit("f").alias("kind"), "component", F.col("failure_id").alias("id"), "depot_id", "batch_id"
     ).unionByName(
         staff.join(components, "depot_id").select(
