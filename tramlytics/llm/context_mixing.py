@@ -151,35 +151,37 @@ def _counters(chunks: DataFrame, tasks: int) -> np.ndarray:
     return table.reshape(len(ORDERS), slots, 2)
 
 
+def speaking(counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each counter says: its stretched probability of a one, and its gate."""
+    zeros, ones = counters[..., 0], counters[..., 1]
+    return np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05))), np.searchsorted(_EDGES, zeros + ones, "right").astype(np.int8)
+
+
+def speaking_unseen(counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each counter would say had it not seen one bit: two entries a counter, by that bit."""
+    votes, gates = speaking(np.maximum(counters[:, :, None, :] - np.eye(2, dtype=np.float32), 0))
+    return votes.reshape(len(counters), -1), gates.reshape(len(counters), -1)
+
+
 class Mixer:
     """Logistic mixing of the counters' votes with gated weights."""
 
-    def __init__(self, counters: np.ndarray, weights: np.ndarray | None = None):
-        self.counters = counters
+    def __init__(self, spoken: tuple[np.ndarray, np.ndarray], weights: np.ndarray | None = None):
+        self.votes, self.gates = spoken
         self.weights = np.full((8, len(ORDERS), SEEN), 0.3) if weights is None else weights.copy()
 
-    def votes(self, slots, own=None):
-        """Stretched probabilities and gates; ``own`` bits are taken out of the counts first."""
-        votes, gates = [], []
-        for i, slot in enumerate(slots):
-            seen = self.counters[i][slot]
-            if own is not None:
-                seen[np.arange(len(slot)), own] -= 1
-                seen = np.maximum(seen, 0)
-            zeros, ones = seen[:, 0], seen[:, 1]
-            votes.append(np.log((ones + 0.05) / (zeros + 0.05)))
-            gates.append(np.searchsorted(_EDGES, zeros + ones, "right"))
-        return votes, gates
+    def heard(self, slots):
+        return [v[slot] for v, slot in zip(self.votes, slots)], [g[slot] for g, slot in zip(self.gates, slots)]
 
     def mixed(self, place, votes, gates):
         return np.clip(sum(self.weights[place, i][g] * v for i, (v, g) in enumerate(zip(votes, gates))), -20, 20)
 
     def learn(self, column: pa.Array, count: np.ndarray, rate: float) -> None:
-        """One step of refinement on some chunks, each as if it had not been counted yet."""
+        """One step of refinement on some chunks; the mixer holds what ``speaking_unseen`` gives."""
         bits = Bits(column)
         weight = np.minimum(count, 64)[bits.owner].astype(float)
         for place, bit, slots in bits:
-            votes, gates = self.votes(slots, bit)
+            votes, gates = self.heard([slot * 2 + bit for slot in slots])
             error = weight * (bit - 1 / (1 + np.exp(-self.mixed(place, votes, gates))))
             for i, (v, g) in enumerate(zip(votes, gates)):
                 slope = np.bincount(g, error * v, SEEN)
@@ -187,19 +189,19 @@ class Mixer:
                 self.weights[place, i] += rate * slope / curve
 
     def score(self, column: pa.Array) -> np.ndarray:
-        """log10 probability of each chunk."""
+        """log10 probability of each chunk; the mixer holds what ``speaking`` gives."""
         bits = Bits(column)
         total = np.zeros(len(bits.bytes))
         for place, bit, slots in bits:
-            total -= np.log1p(np.exp(-self.mixed(place, *self.votes(slots)) * (2 * bit - 1)))
+            total -= np.log1p(np.exp(-self.mixed(place, *self.heard(slots)) * (2 * bit - 1)))
         return np.bincount(bits.owner, total, len(column)) / np.log(10)
 
 
-def _weights(chunks: DataFrame, counters) -> np.ndarray:
+def _weights(chunks: DataFrame, spoken) -> np.ndarray:
     """Weights refined over all training chunks: each task goes through its own, the results are averaged."""
 
     def run(batches):
-        mixer, seen = Mixer(counters.value), 0
+        mixer, seen = Mixer(spoken.value), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 2_000):
                 part = batch.slice(at, 2_000)
@@ -210,7 +212,7 @@ def _weights(chunks: DataFrame, counters) -> np.ndarray:
 
     rows = chunks.where("n > 0").select("bytes", "n").mapInArrow(run, "seen bigint, weights binary").collect()  # one row a task
     if not rows:
-        return Mixer(counters.value).weights
+        return Mixer(spoken.value).weights
     found = [np.frombuffer(r["weights"]).reshape(8, len(ORDERS), SEEN) for r in rows]
     return np.average(found, axis=0, weights=[r["seen"] for r in rows])
 
@@ -235,11 +237,12 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     train, distinct = (total["n"] or 0) + ends, total["v"] + (ends > 0)
     floor = np.log10(train + distinct + 1)
 
-    counters = spark.sparkContext.broadcast(_counters(chunks.where("n > 0").select("bytes", "n"), -(-size // CHUNKS_A_TASK) or 1))
-    weights = _weights(chunks, counters)
+    counters = _counters(chunks.where("n > 0").select("bytes", "n"), -(-size // CHUNKS_A_TASK) or 1)
+    weights = _weights(chunks, spark.sparkContext.broadcast(speaking_unseen(counters)))
+    spoken = spark.sparkContext.broadcast(speaking(counters))
 
     def score(batches):
-        mixer = Mixer(counters.value, weights)
+        mixer = Mixer(spoken.value, weights)
         for batch in batches:
             for at in range(0, batch.num_rows, 10_000):
                 part = batch.slice(at, 10_000)
