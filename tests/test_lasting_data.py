@@ -73,3 +73,33 @@ def test_null_bounds_and_unknown_types(spark, small):
     assert estimates.vehicle_snapshots(odd, [dt.date(2025, 1, 1)]).where("is_tram is null").count() == 0
     pairs = estimates.monthly_demand(tables).select("line_id", "ticket_id").distinct()
     assert estimates.ticket_demand_forecast(tables).count() == pairs.count()
+
+
+def test_callers_batches_build_on_each_other(spark, small):
+    tables = load_tables(spark, small)
+    ticket = tables.tickets.orderBy("ticket_id").first()
+    line = tables.transit_lines.first()["line_id"]
+    left = ticket["total_number"]
+
+    def sell(batch, quantity, **how):
+        # Made-up sales of one batch.
+        row = tables.ticket_sales.limit(1).select(
+            *(F.lit(v).cast(tables.ticket_sales.schema[c].dataType).alias(c) for c, v in
+              [("sale_id", batch), ("batch_id", batch), ("ticket_id", ticket["ticket_id"]), ("quantity", quantity), ("line_id", line)]),
+            "sale_date", "recorded_at",
+        )
+        return jobs.ticket_sale_batches(spark, small, row, **how).first()
+
+    assert sell(1, left - 1)["status"] == "accepted"
+    assert sell(2, 2, resume=True)["status"] == "insufficient_stock"
+    assert sell(3, 1, resume=True)["status"] == "accepted"
+    assert TableStore.for_source(spark, small).read("ticket_sale_batches/ticket_sales").count() == 2
+
+
+def test_mechanics_stay_busy_between_calls(spark, small):
+    failures = load_tables(spark, small).vehicle_failures
+    middle = failures.approxQuantile("batch_id", [0.5], 0.0)[0]
+    whole = {(r.failure_id, r.mechanic_id, r.status) for r in jobs.failure_dispatch(spark, small).collect()}
+    first = jobs.failure_dispatch(spark, small, failures.where(F.col("batch_id") <= middle)).collect()
+    rest = jobs.failure_dispatch(spark, small, failures.where(F.col("batch_id") > middle), resume=True).collect()
+    assert {(r.failure_id, r.mechanic_id, r.status) for r in first + rest} == whole

@@ -456,30 +456,53 @@ def apply_defaults(spark, source):
 
 # Stock ----------------------------------------------------------------------
 
-def _sale_batches(spark, source, name, check):
-    outcome, final_stock, appended = stock.apply_sale_batches(_t(spark, source), check)
-    store = _store(spark, source)
+def _sale_batches(spark, source, name, check, sales, resume):
+    tables, store = _t(spark, source), _store(spark, source)
+    if sales is not None:
+        tables = tables.with_table("ticket_sales", sales)
+    earlier = store.read(f"{name}/ticket_sales") if resume and store.exists(f"{name}/tickets") else None
+    if earlier is not None:
+        tables = tables.with_table("tickets", store.read(f"{name}/tickets"))
+    outcome, final_stock, appended = stock.apply_sale_batches(tables, check)
+    if earlier is not None:
+        appended = earlier.unionByName(appended)
     store.write(f"{name}/ticket_sales", appended, sort_by=["batch_id", "sale_id"])
     store.write(f"{name}/tickets", final_stock)
     return store.write(f"{name}/outcome", outcome, sort_by=["batch_id", "ticket_id"])
 
 
-def ticket_sale_batches(spark, source):
-    """Apply sale batches to stock checking each batch's total demand per ticket."""
-    return _sale_batches(spark, source, "ticket_sale_batches", "total")
+def ticket_sale_batches(spark, source, sales=None, resume=False):
+    """Apply sale batches to stock checking each batch's total demand per ticket.
+
+    ``sales`` gives new batches in place of the source's feed. With ``resume``
+    they meet the stock that the last call left, and join the sales it stored.
+    """
+    return _sale_batches(spark, source, "ticket_sale_batches", "total", sales, resume)
 
 
-def ticket_sale_batches_rowcheck(spark, source):
-    """Apply sale batches to stock testing each sale row alone against stock."""
-    return _sale_batches(spark, source, "ticket_sale_batches_rowcheck", "row")
+def ticket_sale_batches_rowcheck(spark, source, sales=None, resume=False):
+    """``ticket_sale_batches``, but each sale row alone is tested against stock."""
+    return _sale_batches(spark, source, "ticket_sale_batches_rowcheck", "row", sales, resume)
 
 
 # Failure reports --------------------------------------------------------------
 
-def failure_dispatch(spark, source):
-    """Append failure batches and give new open failures a free mechanic."""
-    outcome, appended = dispatch.dispatch_failures(_t(spark, source))
-    store = _store(spark, source)
+def failure_dispatch(spark, source, failures=None, resume=False):
+    """Append failure batches and give new open failures a free mechanic.
+
+    ``failures`` gives new batches in place of the source's feed. With
+    ``resume`` mechanics busy with failures stored by earlier calls stay busy.
+    """
+    tables, store = _t(spark, source), _store(spark, source)
+    if failures is not None:
+        tables = tables.with_table("vehicle_failures", failures)
+    earlier = busy = None
+    if resume and store.exists("failure_dispatch/vehicle_failures"):
+        earlier = store.read("failure_dispatch/vehicle_failures")
+        busy = earlier.where("mechanic_id is not null and repair_date is null").select(F.col("mechanic_id").alias("employee_id")).distinct()
+    outcome, appended = dispatch.dispatch_failures(tables, busy)
+    if earlier is not None:
+        appended = earlier.unionByName(appended)
     store.write("failure_dispatch/vehicle_failures", appended, sort_by=["batch_id", "failure_id"])
     return store.write("failure_dispatch/outcome", outcome, sort_by=["failure_id"])
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import month_start
 from tramlytics.operators.reports import DEFAULT_AS_OF
-from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, good_checks
+from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, good_checks, valid_check_rows
 from tramlytics.plans.roles import inspector_ids
 
 def _zero():
@@ -39,7 +39,7 @@ def inspector_activity_by_month(tables) -> DataFrame:
 
 def payroll_months(tables):
     """(first, last) payroll month starts, or None without checks."""
-    span = good_checks(tables).agg(F.min("check_date").alias("lo"), F.max("check_date").alias("hi")).collect()[0]
+    span = valid_check_rows(tables).agg(F.min("check_date").alias("lo"), F.max("check_date").alias("hi")).collect()[0]
     if span["lo"] is None:
         return None
     return (
@@ -113,7 +113,8 @@ def inspector_line_coverage(tables, as_of=None) -> DataFrame:
     """Checks, distinct inspectors and fines per line in the twelve months before ``as_of``."""
     hi = F.lit(as_of or DEFAULT_AS_OF).cast("date")
     lo = F.add_months(hi, -12)
-    c = good_checks(tables).where((F.col("check_date") >= lo) & (F.col("check_date") < hi))
+    recent = tables.ticket_checks.where((F.col("check_date") >= lo) & (F.col("check_date") < hi))
+    c = good_checks(tables.with_table("ticket_checks", recent))
     per_line = c.groupBy("line_id").agg(
         F.count(F.lit(1)).alias("checks"),
         F.countDistinct("inspector_id").alias("inspectors"),

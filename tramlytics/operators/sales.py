@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import month_start, utc_date
-from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, distinct_sales, good_checks, good_sales, priced_sales
+from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, distinct_sales, good_checks, good_sales, priced_sales, valid_sale_rows
 
 def _zero():
     return F.lit(0).cast("decimal(29,4)")
@@ -80,8 +80,9 @@ def ticket_type_mix_by_month(tables) -> DataFrame:
 
 def late_sales_report(tables) -> DataFrame:
     """Sales received after the day they were made, with days late."""
-    s = distinct_sales(tables).withColumn("received_date", utc_date("recorded_at"))
-    late = s.where(F.col("sale_date") < F.col("received_date"))
+    # Replays are identical, so the few late rows are picked before replays are removed.
+    s = tables.ticket_sales.withColumn("received_date", utc_date("recorded_at"))
+    late = s.where(F.col("sale_date") < F.col("received_date")).dropDuplicates(["sale_id"])
     return late.select(
         "sale_id",
         "line_id",
@@ -162,7 +163,8 @@ def monthly_revenue_change(tables) -> DataFrame:
     """Month-over-month revenue change of every line over the sales' month span."""
     sales = good_sales(tables).withColumn("month_start", month_start("sale_date"))
     monthly = priced_sales(sales, tables, ["line_id", "month_start"])
-    span = sales.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi")).collect()[0]
+    day = month_start("sale_date")
+    span = valid_sale_rows(tables).agg(F.min(day).alias("lo"), F.max(day).alias("hi")).collect()[0]
     if span["lo"] is None:
         return monthly.select(
             "line_id", "month_start", "revenue",

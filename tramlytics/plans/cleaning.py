@@ -112,20 +112,20 @@ def checks_with_reason(tables) -> DataFrame:
     return checks.select(*CHECK_COLUMNS, reason.alias("reason"))
 
 
-def good_checks(tables) -> DataFrame:
-    """Valid checks, one per check_id.
-
-    Rows are tested before replays are removed (replays are identical
-    copies), so filters on the result can reach the scan and the shuffle on
-    check_id carries only valid rows.
-    """
+def valid_check_rows(tables) -> DataFrame:
+    """Feed rows of valid checks, replays still included (see ``valid_sale_rows``)."""
     checks = tables.ticket_checks.where(F.col("number_of_fines") >= 0)
     checks = checks.join(tables.transit_lines.select("line_id"), "line_id", "left_semi")
     insp = inspector_ids(tables).select(F.col("employee_id").alias("inspector_id"), F.lit(True).alias("_insp"))
     checks = checks.join(insp, "inspector_id", "left").where(
         F.col("inspector_id").isNull() | F.col("_insp")
     )
-    return checks.select(*CHECK_COLUMNS).dropDuplicates(["check_id"])
+    return checks.select(*CHECK_COLUMNS)
+
+
+def good_checks(tables) -> DataFrame:
+    """Valid checks, one per check_id; only valid rows are shuffled to remove replays."""
+    return valid_check_rows(tables).dropDuplicates(["check_id"])
 
 
 # Reference SQL (DuckDB, raw tables as views under their own names) for the
