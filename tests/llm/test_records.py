@@ -84,9 +84,10 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert all(found[r[0]]["n_links"] == 0 and found[r[0]]["kept"] for r in odd) and len(found) == len(rows) + len(odd)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("links_a_task", [20, 1_000_000])
+def test_components_of_a_long_chain_and_a_hub(spark, links_a_task):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(300, 400)] + [(7, 7), (None, 3)]
-    found = dict(graph.components(spark.createDataFrame(links, "a long, b long")).collect())
+    found = dict(graph.components(spark.createDataFrame(links, "a long, b long"), links_a_task).collect())
     assert all(found[i] == 100 for i in range(100, 161)) and all(found[i] == 5 for i in range(300, 400)) and 7 not in found
 
 
