@@ -152,9 +152,11 @@ def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]
         at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
         return np.bincount(owner[at], minlength=len(sets))
 
-    for i, own in enumerate(sets):
-        if (group == group[i]).all():
-            continue
+    open_ = np.ones(len(sets), dtype=bool)
+    # A link shows from both its ends, so the largest group is only looked at from outside.
+    while (outside := open_ & (group != np.bincount(group).argmax())).any():
+        i = int(outside.argmax())
+        own, open_[i] = sets[i], False
         overlap += holders(np.setdiff1d(own, last, assume_unique=True)) - holders(np.setdiff1d(last, own, assume_unique=True))
         last = own
         similar = np.flatnonzero(100 * overlap >= percent * (sizes + sizes[i] - overlap))
