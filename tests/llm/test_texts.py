@@ -88,7 +88,8 @@ def test_many_near_copies_need_few_links():
     assert groups(links) == groups(exact) and len(links) < 60 < len(exact)
 
 
-def test_repeated_passages_match_looking_up_every_one(texts, rows):
+def passages_looked_up(rows):
+    """What cutting repeats leaves, by looking up every passage in the earlier texts."""
     first, expected = {}, {}
     data = {i: (t or "").encode() for i, t in sorted(rows.items())}
     for i, b in data.items():
@@ -102,11 +103,36 @@ def test_repeated_passages_match_looking_up_every_one(texts, rows):
         kept = bytes(x for x, g in zip(b, gone) if not g)
         runs = len([x for x in bytes(gone).split(b"\0") if x])
         expected[i] = (len(b), sum(gone), runs, hashlib.sha256(kept).hexdigest())
-    found = collected(suffix_dedup.removal_digests(texts(rows)))
-    assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for i, r in found.items()} == expected
+    return expected
+
+
+def passages_found(docs):
+    found = collected(suffix_dedup.removal_digests(docs))
+    return {i: (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for i, r in found.items()}
+
+
+def test_repeated_passages_match_looking_up_every_one(texts, rows):
+    expected = passages_looked_up(rows)
+    assert passages_found(texts(rows)) == expected
     assert expected[20][1] == expected[20][0] and expected[22][1] >= 200
 
 
+def test_repeats_in_accented_text_over_many_ranges(spark, texts):
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz" + "ąćęłńóśźżéüñжщяд" * 2
+    word = lambda: "".join(rng.choice(letters) for _ in range(rng.randrange(2, 9)))
+    passages = [" ".join(word() for _ in range(16)) for _ in range(300)]
+    rows = {i: " ".join(x for p in rng.sample(passages, 8) for x in (p, word())) for i in range(150)}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "120")
+    try:
+        found = passages_found(texts(rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    expected = passages_looked_up(rows)
+    assert {i for i in rows if found[i] != expected[i]} == set()
+
+
 def test_token_ids_match_the_tokenizer_library(texts, rows):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))

@@ -35,6 +35,7 @@ LENGTH = 50
 GRAM = 26
 SPLITTER_ROWS = 2_000
 _LOW = np.uint64(2**32 - 1)
+_TOP = np.uint64(2**63)
 
 
 def _eights(data: np.ndarray, kind: str) -> np.ndarray:
@@ -147,13 +148,14 @@ def _splitters(docs: DataFrame, length: int, ranges: int) -> np.ndarray:
     def leading(batches):
         for batch in batches:
             for block in blocks(batch["text"]):
-                yield pa.RecordBatch.from_arrays([pa.array(_eights(block.data, ">u8")[anchors(block, length)[0]][::16].astype(np.uint64).view(np.int64))], ["x"])
+                eight = _eights(block.data, ">u8")[anchors(block, length)[0]][::16].astype(np.uint64)
+                yield pa.RecordBatch.from_arrays([pa.array((eight ^ _TOP).view(np.int64))], ["x"])  # signed, in the order of the bytes
 
     total = max(1, docs.count())
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SPLITTER_ROWS / total)) + 1
     sample = docs.select("doc_id", "text").where(share).mapInArrow(leading, "x bigint")
     steps = [i / ranges for i in range(1, ranges)] or [0.5]
-    return np.unique(np.array(sample.agg(F.percentile_approx("x", steps)).first()[0] or [0], dtype=np.int64)).view(np.uint64)
+    return np.unique(np.array(sample.agg(F.percentile_approx("x", steps)).first()[0] or [0], dtype=np.int64)).view(np.uint64) ^ _TOP
 
 
 def _passages(texts: DataFrame, length: int, splitters: np.ndarray, ranges: int) -> DataFrame:
