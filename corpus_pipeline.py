@@ -29,8 +29,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of similar ones."""
-    kept = similar_groups(docs).where("component_id = doc_id").select("doc_id").distinct()
+    """Keep one document, the one with the smallest id, of each group of similar ones.
+
+    Documents are similar if they share 80 % of their five-word shingles.
+    """
+    kept = similar_groups(docs, k=5, percent=80).where("component_id = doc_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 

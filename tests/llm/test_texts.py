@@ -69,6 +69,19 @@ def test_shingle_groups_match_comparing_all_pairs(texts, rows):
     assert group[21] == 5 and group[27] == 26 and group[24] == 24
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_more_text(spark, texts):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    base, more = ([f"{x}{i}" for i in range(n)] for x, n in (("word", 200), ("more", 42)))
+    docs = texts({1: " ".join(base), 2: " ".join(base + more), 3: " ".join(base + more * 2 + base[::-1])})
+    shared = (200 - 4) / (242 - 4)
+    assert 0.8 <= shared < 0.85
+    assert {r["doc_id"] for r in pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
+def test_listed_hashes_follow_the_similarity():
+    assert [jaccard_join.listed_hashes(p) for p in (80, 85, 100)] == [19, 16, 1]
+
+
 def test_many_near_copies_need_few_links():
     import numpy as np
 

@@ -9,8 +9,8 @@ one's answers derived from those of the set before it: only the shingles in
 which the two differ are looked up.
 
 A similar pair shares each of the listed hashes with a chance of at least the
-similarity. With ``LISTED`` of them, or all that an exact index needs where
-that is fewer, a pair at the 0.85 border stays unlisted with a chance of
+similarity. So many are listed (16 at 0.85), or all that an exact index needs
+where that is fewer, that a pair at the border stays unlisted with a chance of
 1e-13; the sketches that spare comparisons are set for the same chance. That
 is as rare as a clash of the 64-bit hashes themselves.
 """
@@ -30,12 +30,16 @@ from tramlytics.llm.url_rules import Bloom
 from tramlytics.plans.ordering import running_sum
 from tramlytics.sources.store import checkpoint_folder
 
-LISTED = 16
 SKETCH = 64
 PART_SHINGLES = 2_000_000
 MAX_FILTER_BYTES = 64 << 20
 
 
+def listed_hashes(percent: int) -> int:
+    """Smallest hashes of which a pair at the border shares one but for a chance of about 1e-13."""
+    return int(np.ceil(-13 / np.log10(max(1 - percent / 100, 1e-13))))
+
+
 def least_matches(percent: int) -> int:
     """Equal sketch bytes that a pair at the border has but for a chance of about 1e-13."""
     q, p = 1.0, percent / 100
@@ -49,6 +53,7 @@ def least_matches(percent: int) -> int:
 
 def document_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_id (hash of the set), listed hashes and sketch of each document."""
+    most = listed_hashes(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,7 +62,7 @@ def document_sets(docs: DataFrame, k: int, percent: int) -> DataFrame:
                 sizes = np.diff(borders)
                 owner = np.repeat(np.arange(len(block)), sizes)
                 total = np.concatenate([[0], np.cumsum(mix(value ^ np.uint64(k)))]).astype(np.uint64)
-                need = np.minimum(LISTED, sizes - -(-percent * sizes // 100) + 1) * (sizes > 0)
+                need = np.minimum(most, sizes - -(-percent * sizes // 100) + 1) * (sizes > 0)
                 listed = np.arange(len(value)) - borders[owner] < need[owner]
                 bin_ = (value >> np.uint64(58)).astype(np.int64) + owner * SKETCH
                 first = np.flatnonzero(np.diff(bin_, prepend=-1))
