@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder) and works on all that the stage before
 it kept; between stages the documents are written as Parquet. All but the last
-return the columns of the documents table.
+return the columns of the documents table. Every row is a document of its own,
+also without a doc_id or with one that other rows have.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tramlytics.llm.bpe import encode_texts
 from tramlytics.llm.jaccard_join import similar_groups
 from tramlytics.llm.mixing import mix_sources, word_count
+from tramlytics.llm.own_ids import GIVEN, with_given_ids, with_own_ids
 from tramlytics.llm.quality import judge_quality
 from tramlytics.llm.suffix_dedup import repeated_spans, with_repeats, without
 from tramlytics.sources.store import checkpoint_folder
@@ -24,8 +26,11 @@ from tramlytics.sources.store import checkpoint_folder
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    kept = judge_quality(docs, labels).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = with_own_ids(docs)
+    if GIVEN in rows.columns:
+        labels = rows.select("doc_id", GIVEN).join(labels.withColumnRenamed("doc_id", GIVEN), GIVEN).select("doc_id", "quality")
+    kept = judge_quality(rows, labels).where("kept").select("doc_id")
+    return with_given_ids(rows.join(kept, "doc_id", "left_semi")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Documents are similar if they share 80 % of their five-word shingles.
     """
-    kept = similar_groups(docs, k=5, percent=80).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = with_own_ids(docs)
+    kept = similar_groups(rows, k=5, percent=80).where("component_id = doc_id").select("doc_id")
+    return with_given_ids(rows.join(kept, "doc_id", "left_semi")).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,10 +65,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources does: a repeated one has several rows."""
-    copies = mix_sources(docs.select("doc_id", "source", word_count("text").alias("size"))).where("copies > 0")
-    copies = copies.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    rows = with_own_ids(docs)
+    copies = mix_sources(rows.select("doc_id", "source", word_count("text").alias("size"))).where("copies > 0")
     turns = F.explode(F.sequence(F.lit(1), F.col("_copies")))
-    return docs.join(copies, "doc_id").withColumn("_turn", turns).select(docs.columns)
+    taken = rows.join(copies.select("doc_id", F.col("copies").alias("_copies")), "doc_id").withColumn("_turn", turns)
+    return with_given_ids(taken).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -146,6 +146,37 @@ def test_repeats_in_accented_text_over_many_ranges(spark, texts):
     assert {i for i in rows if found[i] != expected[i]} == set()
 
 
+@pytest.fixture(scope="module")
+def unclear(spark):
+    """Documents without a doc_id, a row that stands twice, and two texts under one doc_id."""
+    text = {x: " ".join(f"{x}{i}" for i in range(80)) for x in "abcdef"}
+    rows = [(None, "a"), (None, "b"), (1, "c"), (1, "c"), (2, "d"), (2, "c"), (3, "e"), (None, "e"), (4, "f")]
+    return text, spark.createDataFrame([(i, text[x], "web") for i, x in rows], "doc_id bigint, text string, source string")
+
+
+def test_null_and_repeated_doc_ids_in_operators(unclear):
+    text, docs = unclear
+    found = jaccard_join.similar_groups(docs).select("doc_id", "component_id").collect()
+    assert Counter(map(tuple, found)) == Counter({(None, None): 2, (1, 1): 2, (2, 2): 1, (2, 1): 1, (3, 3): 1, (None, 3): 1, (4, 4): 1})
+    left = Counter((r["doc_id"], r["n_bytes"] == r["n_removed"]) for r in suffix_dedup.removal_digests(docs).collect())
+    assert left == Counter({(None, False): 2, (None, True): 1, (1, False): 1, (1, True): 1, (2, False): 1, (2, True): 1, (3, False): 1, (4, False): 1})
+
+
+def test_null_and_repeated_doc_ids_in_the_pipeline(spark, unclear, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    text, docs = unclear
+    spark.createDataFrame([(1, 1), (2, 1)], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    expected = Counter({(None, text["a"]): 1, (None, text["b"]): 1, (1, text["c"]): 1, (2, text["d"]): 1, (3, text["e"]): 1, (4, text["f"]): 1})
+    good = pipeline.drop_low_quality(spark, docs, str(tmp_path))
+    assert good.columns == docs.columns and good.count() == docs.count()
+    single = pipeline.drop_near_duplicates(spark, good, "")
+    assert Counter((r["doc_id"], r["text"]) for r in single.collect()) == expected
+    cut = pipeline.cut_repeated_passages(spark, single, "")
+    assert Counter((r["doc_id"], r["text"]) for r in cut.collect()) == expected
+    mixed = Counter((r["doc_id"], r["text"]) for r in pipeline.mix_by_source(spark, cut, "").collect())
+    assert sum(mixed.values()) == 9 and set(mixed) == set(expected)  # one and a half times all words
+
+
 def test_token_ids_match_the_tokenizer_library(texts, rows):
     tiktoken = pytest.importorskip("tiktoken")
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))

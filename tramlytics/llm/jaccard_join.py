@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tramlytics.llm.bytewords import blocks, mix, shingles, words
 from tramlytics.llm.graph import components
+from tramlytics.llm.own_ids import GIVEN, with_own_ids
 from tramlytics.llm.url_rules import Bloom
 from tramlytics.plans.ordering import running_sum
 from tramlytics.sources.store import checkpoint_folder
@@ -222,9 +223,15 @@ def similar_groups(docs: DataFrame, k: int = 4, percent: int = 85) -> DataFrame:
     Sets of distinct ``k``-word shingles link at a Jaccard similarity of
     ``percent`` or more; component_id is the smallest doc_id reachable by
     links. A text with fewer words has its word sequence as one shingle; null
-    texts and texts without words are alone. ``docs`` has doc_id (not null)
-    and text; rows that repeat a doc_id are reported each.
+    texts and texts without words are alone. ``docs`` has doc_id and text.
+    Every row is reported and linked by itself, also where doc_ids are null or
+    repeated; component_id is null where no row in reach has a doc_id.
     """
+    rows = with_own_ids(docs.select("doc_id", "text"))
+    if GIVEN in rows.columns:
+        first = rows.select(F.col("doc_id").alias("component_id"), F.col(GIVEN).alias("_first"))
+        found = similar_groups(rows, k, percent).join(rows.select("doc_id", GIVEN), "doc_id").join(first, "component_id")
+        return found.select(F.col(GIVEN).alias("doc_id"), "n_shingles", F.col("_first").alias("component_id"))
     checkpoint_folder(docs.sparkSession)
     sets = document_sets(docs, k, percent).checkpoint()
     classes = (

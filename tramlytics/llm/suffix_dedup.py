@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tramlytics.llm.bytewords import Block, blocks, hash_spans, mix
 from tramlytics.llm.jaccard_join import whole_groups
+from tramlytics.llm.own_ids import with_given_ids, with_own_ids
 from tramlytics.sources.store import checkpoint_folder
 
 LENGTH = 50
@@ -248,10 +249,13 @@ def repeated_spans(spans: list[bytes] | None) -> np.ndarray:
 def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Add ``spans``: packed byte ranges of each text that repeat an earlier document's.
 
-    ``docs`` has doc_id (not null) and text (null counts as empty); other
-    columns stay. Rows with the same doc_id are the same document, so they
-    don't repeat each other. ``repeated_spans`` unpacks the ranges.
+    ``docs`` has doc_id and text (null counts as empty); other columns stay.
+    Every row is a document: rows without a doc_id come last, rows with the
+    same one come one after the other. ``repeated_spans`` unpacks the ranges.
     """
+    rows = with_own_ids(docs)
+    if rows is not docs:
+        return with_given_ids(with_repeats(rows, length))
     spark = docs.sparkSession
     checkpoint_folder(spark)
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
