@@ -84,6 +84,22 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert all(found[r[0]]["n_links"] == 0 and found[r[0]]["kept"] for r in odd) and len(found) == len(rows) + len(odd)
 
 
+def test_few_links_between_shards_are_found_in_a_poor_graph():
+    rng = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    n = 600
+    ring = {i: [(i - 1) % n, (i + 1) % n] for i in range(n)}
+    world = vector_dedup.SmallWorld(unit(rng.normal(size=(n, 16))), [ring])
+    queries = unit(rng.normal(size=(n, 16)))
+    audited = np.linspace(0, n - 1, vector_dedup.AUDITED).astype(int)
+    copied = np.setdiff1d(np.arange(n), audited)[::10]
+    queries[copied] = unit(world.vectors[copied] + 0.01 * rng.normal(size=(len(copied), 16)))
+    truth = queries @ world.vectors.T >= 0.98
+    assert truth.sum() == len(copied) and not truth[audited].any()
+    missed = int((truth & ~vector_dedup.close_pairs(world, queries, 0.98)).sum())
+    assert missed == 0, f"{missed} of {len(copied)}"
+
+
 @pytest.mark.parametrize("links_a_task", [20, 1_000_000])
 def test_components_of_a_long_chain_and_a_hub(spark, links_a_task):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(300, 400)] + [(7, 7), (None, 3)]

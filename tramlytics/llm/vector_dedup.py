@@ -3,8 +3,10 @@
 Equal vectors count as one. The distinct ones of a label are dealt to shards
 of bounded size, and each shard gets a hierarchical graph. Every vector then
 searches every shard of its label. Some searches of each pair of shards are
-audited against all vectors there; the beam is widened until the audit misses
-nothing, at last to the whole shard. Candidates count by their exact cosine.
+audited against all vectors there, and so are searches for slightly changed
+copies of the shard's own vectors, as the others may have no link there at all.
+The beam is widened until the audit misses nothing, at last to the whole shard.
+Candidates count by their exact cosine.
 """
 
 from __future__ import annotations
@@ -111,16 +113,30 @@ class SmallWorld:
         return np.array(found, dtype=np.int64)
 
 
+def changed_copies(vectors: np.ndarray, least: float) -> np.ndarray:
+    """Copies of some unit vectors, each turned in a random direction until it hardly links with its original."""
+    some = vectors[np.unique(np.linspace(0, len(vectors) - 1, AUDITED).astype(int))]
+    aside = np.random.default_rng(len(vectors)).normal(size=some.shape)
+    aside -= (aside * some).sum(axis=1, keepdims=True) * some
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    cosine = least + 0.01 * (1 - least)
+    return cosine * some + np.sqrt(1 - cosine**2) * aside
+
+
 def close_pairs(world: SmallWorld, queries: np.ndarray, least: float) -> np.ndarray:
     """Matrix (query, vector) of cosines of ``least`` or more, at the beam that passes the audit."""
     audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
     truth = queries[audited] @ world.vectors.T >= least
+    # Where every query is audited, nothing is left to infer from copies.
+    copies = changed_copies(world.vectors, least) if len(audited) < len(queries) else queries[:0]
+    near = [np.flatnonzero(x) for x in copies @ world.vectors.T >= least]
     beam = 16
     while True:
         close = np.zeros((len(queries), len(world.vectors)), dtype=bool)
         for n in audited:
             close[n, world.within(queries[n], least, beam)] = True
-        if beam >= len(world.vectors) or not (truth & ~close[audited]).any():
+        missed = (truth & ~close[audited]).any() or any(len(np.setdiff1d(x, world.within(q, least, beam))) for q, x in zip(copies, near))
+        if beam >= len(world.vectors) or not missed:
             break
         beam *= 4
     for n in np.setdiff1d(np.arange(len(queries)), audited):
