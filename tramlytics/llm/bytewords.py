@@ -74,11 +74,12 @@ class Words:
     borders: np.ndarray
 
 
-def words(block: Block) -> Words:
+def words(block: Block, spaces: np.ndarray = SPACE) -> Words:
+    """The words of a block; ``spaces`` tells which of the 256 (lower-cased) byte values separate them."""
     n = int(block.borders[-1])
     data = LOWER[block.data]
     inside = np.zeros(n + 2, dtype=np.int8)
-    inside[1:-1] = ~SPACE[data[:n]]
+    inside[1:-1] = ~spaces[data[:n]]
     step = np.diff(inside)
     starts, ends = np.flatnonzero(step == 1), np.flatnonzero(step == -1)
     cuts = block.borders[1:-1]
