@@ -130,18 +130,14 @@ def test_repeated_passages_match_looking_up_every_one(texts, rows):
     assert expected[20][1] == expected[20][0] and expected[22][1] >= 200
 
 
-def test_repeats_in_accented_text_over_many_ranges(spark, texts):
+def test_repeats_in_accented_text_over_many_ranges(texts, monkeypatch):
     rng = random.Random(3)
     letters = "abcdefghijklmnopqrstuvwxyz" + "ąćęłńóśźżéüñжщяд" * 2
     word = lambda: "".join(rng.choice(letters) for _ in range(rng.randrange(2, 9)))
     passages = [" ".join(word() for _ in range(16)) for _ in range(300)]
     rows = {i: " ".join(x for p in rng.sample(passages, 8) for x in (p, word())) for i in range(150)}
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "120")
-    try:
-        found = passages_found(texts(rows))
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    monkeypatch.setattr(suffix_dedup, "RANGE_BYTES", sum(len(x.encode()) for x in rows.values()) // 120)
+    found = passages_found(texts(rows))
     expected = passages_looked_up(rows)
     assert {i for i in rows if found[i] != expected[i]} == set()
 
@@ -266,3 +262,19 @@ def test_empty_tables_give_empty_results(texts, rows, operator):
     from pyspark.sql import functions as F
 
     assert operator(texts(rows).limit(0).withColumn("held_out", F.lit(False))).count() == 0
+
+
+def test_pieces_merged_together_match_single_merges(monkeypatch):
+    import tiktoken
+
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(1)
+    letters = ["a", "aa", "an", "the", "in", "ł", "é", "語", "#", "\n", " ", "  ", "7", "'s", "z", "\x00", "🚋"]
+    texts = ["".join(rng.choice(letters) for _ in range(rng.randrange(1, 300))) for _ in range(300)] + ["", "a" * 20_000, "nan" * 30]
+    codec = bpe.ByteBPE(ranks)
+    monkeypatch.setattr(bpe, "KNOWN_PIECES", 500)  # forgotten after every call
+    for some in (texts[:100], texts[100:200], texts[150:], []):
+        ids = codec.encode_all(some)
+        assert [x.tolist() for x in ids] == [own.encode_ordinary(x) for x in some]
+        assert [codec.decode(x) for x in ids] == [x.encode() for x in some]

@@ -5,10 +5,13 @@ id has it too. Sorting every suffix of a corpus would move it many times over,
 so each passage is looked up through its anchor: the place in it whose next
 ``GRAM`` bytes hash lowest. Equal passages have equal anchors.
 
-1. Anchor hashes are counted by document; most occur in one only and are done.
-2. The text around the others goes to ranges of their leading bytes, whose
-   borders come from a sample. Equal anchors never fall into two ranges, so
-   nothing has to be compared across their borders.
+1. Anchors are counted by document, with a hash of the text around each; most
+   occur in one document only and are done. Where a document has the same
+   text around an anchor as an earlier one, all of it is repeated.
+2. Where the text around an anchor varies, each variant goes once, from its
+   earliest document, to ranges of the anchor's leading bytes, whose borders
+   come from a sample. Equal anchors never fall into two ranges, so nothing has
+   to be compared across their borders.
 3. In each range the suffixes are sorted eight bytes at a time, only those
    still equal going on to the next eight (a multikey sort), down to runs
    that agree in ``length`` bytes.
@@ -24,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +39,8 @@ from tramlytics.sources.store import checkpoint_folder
 LENGTH = 50
 GRAM = 26
 SPLITTER_ROWS = 2_000
+RANGE_BYTES = 64 << 20
+_VARIES = np.uint64(1)
 _LOW = np.uint64(2**32 - 1)
 _TOP = np.uint64(2**63)
 
@@ -69,6 +75,13 @@ def anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return at[first], mix(h[at[first]]), starts[first], starts[last]
 
 
+def coded_anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``anchors`` and a code of each: 28 bits of its hash, then 35 of the text around it, and a free one."""
+    at, h, first, last = anchors(block, length)
+    around = hash_spans(block.data, first, last - first + length)
+    return at, h, first, last, (h >> np.uint64(36) << np.uint64(36)) | (around >> np.uint64(29) << np.uint64(1))
+
+
 def multikey_sort(eight: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes at ``at``, and a number for each place in it that equal ones share."""
     order, run = np.arange(len(at)), np.zeros(len(at), dtype=np.int64)
@@ -89,24 +102,28 @@ def multikey_sort(eight: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nd
 
 
 def _repeated_anchors(docs: DataFrame, length: int, ranges: int) -> DataFrame:
-    """doc_id and hashes (by bucket) of anchors that other documents have too."""
+    """doc_id and codes of anchors that other documents have too.
+
+    The free bit is set where a document is the earliest with this text around
+    the anchor, and others have other text there; elsewhere an earlier document has the same.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for block in blocks(batch["text"]):
-                at, h, _, _ = anchors(block, length)
+                at, h, _, _, code = coded_anchors(block, length)
                 owner = np.searchsorted(block.borders, at, "right") - 1
                 bucket = (h % np.uint64(ranges)).astype(np.int64)
-                order = np.lexsort((h, owner, bucket))
-                bucket, owner, h = bucket[order], owner[order], (h[order] >> np.uint64(32)).astype(np.uint32)
+                order = np.lexsort((owner, bucket))
+                bucket, owner, code = bucket[order], owner[order], code[order]
                 cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
                 rows = []
                 for s, e in zip(cuts, cuts[1:]):
                     mine, count = np.unique(owner[s:e], return_counts=True)
-                    rows.append((int(bucket[s]), ids[block.first + mine].tobytes(), count.astype(np.uint32).tobytes(), h[s:e].tobytes()))
+                    rows.append((int(bucket[s]), ids[block.first + mine].tobytes(), count.astype(np.uint32).tobytes(), code[s:e].tobytes()))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["bucket", "docs", "counts", "hashes"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["bucket", "docs", "counts", "codes"])
 
     def repeated(batches):
         for table in whole_groups(batches, "bucket"):
@@ -114,24 +131,32 @@ def _repeated_anchors(docs: DataFrame, length: int, ranges: int) -> DataFrame:
             cuts = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
             for s, e in zip(cuts, cuts[1:]):
                 part = table.slice(s, e - s)
-                docs_, counts, h = (
-                    np.frombuffer(b"".join(part[c].to_pylist()), dtype=t) for c, t in (("docs", "<i8"), ("counts", "<u4"), ("hashes", "<u4"))
+                docs_, counts, code = (
+                    np.frombuffer(b"".join(part[c].to_pylist()), dtype=t) for c, t in (("docs", "<i8"), ("counts", "<u4"), ("codes", "<u8"))
                 )
                 owner = np.repeat(docs_, counts)
-                order = np.argsort(h, kind="stable")
-                h, owner = h[order], owner[order]
-                edges = np.flatnonzero(np.diff(h.astype(np.int64), prepend=-1))
-                size = np.diff(np.append(edges, len(h)))
-                several = np.minimum.reduceat(owner, edges) != np.maximum.reduceat(owner, edges)
-                keep = np.repeat(several, size)
-                h, owner = h[keep], owner[keep]
+                order = np.argsort(code)
+                code, owner = code[order], owner[order]
+                least, _ = _least(code, owner)
+                first, anchor = _least(code >> np.uint64(36), owner)
+                last = -_least(code >> np.uint64(36), -owner)[0]
+                variants = np.bincount(anchor, np.diff(code, prepend=~code[:1]) != 0)[anchor]
+                varies = (owner == least) & (variants > 1)
+                keep = (first != last) & (varies | (owner > least))
+                code, owner = (code | np.where(varies, _VARIES, np.uint64(0)))[keep], owner[keep]
                 order = np.argsort(owner, kind="stable")
-                h, owner = h[order].astype(np.uint64) << np.uint64(32) | np.uint64(buckets[s]), owner[order]
-                yield from _by_document(owner, h.view(np.int64), "hashes")
+                yield from _by_document(owner[order], code[order].view(np.int64), "codes")
 
-    found = docs.select("doc_id", "text").mapInArrow(find, "bucket bigint, docs binary, counts binary, hashes binary")
+    found = docs.select("doc_id", "text").mapInArrow(find, "bucket bigint, docs binary, counts binary, codes binary")
     found = found.repartition("bucket").sortWithinPartitions("bucket")
-    return found.mapInArrow(repeated, "doc_id bigint, hashes binary")
+    return found.mapInArrow(repeated, "doc_id bigint, codes binary")
+
+
+def _least(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ascending ``keys``, the least value of its group, and the group's number."""
+    new = np.diff(keys, prepend=~keys[:1]) != 0
+    group = np.cumsum(new) - 1
+    return (np.minimum.reduceat(values, np.flatnonzero(new)) if len(keys) else values)[group], group
 
 
 def _by_document(owner: np.ndarray, values: np.ndarray, name: str) -> Iterator[pa.RecordBatch]:
@@ -143,7 +168,7 @@ def _by_document(owner: np.ndarray, values: np.ndarray, name: str) -> Iterator[p
         yield pa.RecordBatch.from_arrays([pa.array(owner[cuts[at : at + 5000]]), pa.array(held, pa.binary())], ["doc_id", name])
 
 
-def _splitters(docs: DataFrame, length: int, ranges: int) -> np.ndarray:
+def _splitters(docs: DataFrame, length: int, ranges: int, total: int) -> np.ndarray:
     """Borders that cut the leading bytes of anchors into about equal ranges."""
 
     def leading(batches):
@@ -152,36 +177,42 @@ def _splitters(docs: DataFrame, length: int, ranges: int) -> np.ndarray:
                 eight = _eights(block.data, ">u8")[anchors(block, length)[0]][::16].astype(np.uint64)
                 yield pa.RecordBatch.from_arrays([pa.array((eight ^ _TOP).view(np.int64))], ["x"])  # signed, in the order of the bytes
 
-    total = max(1, docs.count())
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SPLITTER_ROWS / total)) + 1
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, SPLITTER_ROWS / max(1, total))) + 1
     sample = docs.select("doc_id", "text").where(share).mapInArrow(leading, "x bigint")
     steps = [i / ranges for i in range(1, ranges)] or [0.5]
     return np.unique(np.array(sample.agg(F.percentile_approx("x", steps)).first()[0] or [0], dtype=np.int64)).view(np.uint64) ^ _TOP
 
 
-def _passages(texts: DataFrame, length: int, splitters: np.ndarray, ranges: int) -> DataFrame:
-    """The text around each repeated anchor, packed by range."""
+def _passages(texts: DataFrame, length: int, splitters: np.ndarray) -> DataFrame:
+    """The text around each anchor whose surroundings vary, packed by range; without data: spans that are repeated whole."""
 
     def pack(batches):
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for block in blocks(batch["text"]):
-                at, h, first, last = anchors(block, length)
+                at, _, first, last, code = coded_anchors(block, length)
                 owner = np.searchsorted(block.borders, at, "right") - 1
-                known = [np.frombuffer(b"".join(batch["hashes"][block.first + i].as_py()), dtype=np.uint64) for i in range(len(block))]
-                code = (h >> np.uint64(32) << np.uint64(32)) | h % np.uint64(ranges)
+                known = [np.frombuffer(b"".join(batch["codes"][block.first + i].as_py()), dtype=np.uint64) for i in range(len(block))]
                 cuts = np.searchsorted(owner, np.arange(len(block) + 1))
-                keep = np.concatenate([np.isin(code[s:e], x) for s, e, x in zip(cuts, cuts[1:], known)] or [np.zeros(0, bool)])
-                at, first, last, owner = at[keep], first[keep], last[keep], owner[keep]
-                part = np.searchsorted(splitters, _eights(block.data, ">u8")[at].astype(np.uint64), "right")
+                among = lambda x: np.concatenate([np.isin(x[s:e], y) for s, e, y in zip(cuts, cuts[1:], known)] or [np.zeros(0, bool)])
+                whole, varies = np.flatnonzero(among(code)), np.flatnonzero(among(code | _VARIES))
                 rows = []
+
+                def add(part, owner, first, end, data):
+                    start = (first - block.borders[owner]).astype("<u4").tobytes()
+                    rows.append((part, ids[block.first + owner].tobytes(), start, (end - first).astype("<u4").tobytes(), data))
+
+                if len(whole):  # surroundings of neighbouring anchors overlap: one span for all of them, in any range
+                    mine, start, end = owner[whole], first[whole], last[whole] + length
+                    new = np.append(True, (np.diff(mine) != 0) | (start[1:] > end[:-1]))
+                    add(int(ids[block.first]) % 1000, mine[new], start[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(mine) - 1)], b"")
+                part = np.searchsorted(splitters, _eights(block.data, ">u8")[at[varies]].astype(np.uint64), "right")
                 for p in np.unique(part):
-                    mine = np.flatnonzero(part == p)
+                    mine = varies[part == p]
                     size = last[mine] - first[mine] + length
                     total = np.cumsum(size)
                     places = np.repeat(first[mine] - total + size, size) + np.arange(total[-1])
-                    start = first[mine] - block.borders[owner[mine]]
-                    rows.append((int(p), ids[block.first + owner[mine]].tobytes(), start.astype("<u4").tobytes(), size.astype("<u4").tobytes(), block.data[places].tobytes()))
+                    add(int(p), owner[mine], first[mine], last[mine] + length, block.data[places].tobytes())
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["part", "docs", "starts", "sizes", "data"])
 
@@ -197,21 +228,14 @@ def _covered(passages: DataFrame, length: int) -> DataFrame:
             cuts = np.flatnonzero(np.diff(parts, prepend=-1, append=-1))
             for s, e in zip(cuts, cuts[1:]):
                 piece = table.slice(s, e - s)
+                ready = pc.equal(pc.binary_length(piece["data"]), 0)
+                done, piece = piece.filter(ready), piece.filter(pc.invert(ready))
                 read = lambda c, t: np.frombuffer(b"".join(piece[c].to_pylist()), dtype=t)
                 owner, start, size = read("docs", "<i8"), read("starts", "<u4").astype(np.int64), read("sizes", "<u4").astype(np.int64)
                 data = np.frombuffer(b"".join([*piece["data"].to_pylist(), bytes(8)]), dtype=np.uint8)
                 place = np.cumsum(size) - size
-                # Equal surroundings: all but the earliest document's are covered whole.
-                same = hash_spans(data, place, size)
-                order = np.lexsort((owner, same))
-                head = np.flatnonzero(np.diff(same[order].view(np.int64), prepend=~same[order[:1]].view(np.int64)))
-                earliest = np.empty(len(owner), dtype=np.int64)
-                earliest[order] = np.repeat(owner[order[head]], np.diff(np.append(head, len(order))))
-                whole = np.flatnonzero(earliest < owner)
-                rest = np.flatnonzero(earliest == owner)
-                # The others are compared passage by passage.
-                count = size[rest] - length + 1
-                record = np.repeat(rest, count)
+                count = size - length + 1
+                record = np.repeat(np.arange(len(owner)), count)
                 offset = np.arange(len(record)) - np.repeat(np.cumsum(count) - count, count)
                 order, run = multikey_sort(_eights(data, ">u8"), place[record] + offset, length)
                 head = np.flatnonzero(np.diff(run, prepend=-1))
@@ -222,13 +246,12 @@ def _covered(passages: DataFrame, length: int) -> DataFrame:
                 first = np.flatnonzero((np.diff(record[hit], prepend=-1) != 0) | (np.diff(hit, prepend=-2) != 1))
                 last = np.append(first[1:], len(hit))[: len(first)] - 1
                 a, b = hit[first], hit[last] if len(first) else hit[:0]
-                docs_ = np.concatenate([owner[whole], owner[record[a]]])
-                spans = np.concatenate(
-                    [
-                        np.stack([start[whole], start[whole] + size[whole]], axis=1),
-                        np.stack([start[record[a]] + offset[a], start[record[b]] + offset[b] + length], axis=1),
-                    ]
-                ).astype(np.uint32)
+                ready_start = np.frombuffer(b"".join(done["starts"].to_pylist()), dtype="<u4")
+                ready_end = ready_start + np.frombuffer(b"".join(done["sizes"].to_pylist()), dtype="<u4")
+                docs_ = np.concatenate([np.frombuffer(b"".join(done["docs"].to_pylist()), dtype="<i8"), owner[record[a]]])
+                starts = np.concatenate([ready_start, start[record[a]] + offset[a]])
+                ends = np.concatenate([ready_end, start[record[b]] + offset[b] + length])
+                spans = np.stack([starts, ends], axis=1).astype(np.uint32)
                 order = np.argsort(docs_, kind="stable")
                 yield from _by_document(docs_[order], spans[order], "spans")
 
@@ -258,13 +281,15 @@ def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return with_given_ids(with_repeats(rows, length))
     spark = docs.sparkSession
     checkpoint_folder(spark)
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hashes = _repeated_anchors(docs, length, ranges).checkpoint()
-    splitters = _splitters(docs, length, ranges)
-    texts = docs.drop("spans", "hashes").repartition(ranges, "doc_id")
-    known = hashes.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
-    around = texts.join(known, "doc_id").select("doc_id", "text", "hashes")
-    covered = _covered(_passages(around, length, splitters, ranges), length)
+    total, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    ranges = max(spark.sparkContext.defaultParallelism, size // RANGE_BYTES)
+    codes = _repeated_anchors(docs, length, ranges).checkpoint()
+    splitters = _splitters(docs, length, ranges, total)
+    # No doc_id is null here; an inner join says so too, and Spark shares a shuffle only between equal plans.
+    texts = docs.drop("spans", "codes").where("doc_id is not null").repartition(ranges, "doc_id")
+    known = codes.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"))
+    around = texts.join(known, "doc_id").select("doc_id", "text", "codes")
+    covered = _covered(_passages(around, length, splitters), length)
     return texts.join(covered.groupBy("doc_id").agg(F.collect_list("spans").alias("spans")), "doc_id", "left")
 
 
