@@ -20,6 +20,7 @@ from tramlytics.operators import (
     fines,
     fleet,
     integrity,
+    journeys,
     keys,
     lookups,
     network,
@@ -105,6 +106,10 @@ def ticket_sales_report(spark, source, **params):
     return lookups.ticket_sales_report(_t(spark, source), **params)
 
 
+def earliest_arrivals_from_stop(spark, source, name=None, start="08:00:00"):
+    return journeys.earliest_arrivals(_t(spark, source), name, start)
+
+
 # Network --------------------------------------------------------------------
 
 def all_direct_connections(spark, source):
@@ -517,24 +522,33 @@ def failure_append(spark, source):
 
 # Streams --------------------------------------------------------------------
 
+def _sale_stream(spark, source, name, check, feed_folder, max_files_per_trigger):
+    outcome, sales, final_stock = stream_batches.ticket_sale_stream(
+        spark, _t(spark, source), feed_folder or source, max_files_per_trigger, check
+    )
+    store = _store(spark, source)
+    store.write(f"{name}/tickets", final_stock)
+    store.write(f"{name}/ticket_sales", sales)
+    return store.write(f"{name}/outcome", outcome, sort_by=["batch_id", "ticket_id"])
+
+
 def ticket_sale_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
     """Sales feed as a stream applied to stock; returns the per-batch verdicts.
 
     The feed files are ``ticket_sales.parquet*`` in ``feed_folder`` (default:
     the source folder itself).
     """
-    outcome, final_stock, sales = stream_batches.ticket_sale_stream(
-        spark, _t(spark, source), feed_folder or source, max_files_per_trigger
-    )
-    store = _store(spark, source)
-    store.write("ticket_sale_stream/tickets", final_stock)
-    store.write("ticket_sale_stream/ticket_sales", sales)
-    return store.write("ticket_sale_stream/outcome", outcome, sort_by=["batch_id", "ticket_id"])
+    return _sale_stream(spark, source, "ticket_sale_stream", "total", feed_folder, max_files_per_trigger)
+
+
+def ticket_sale_stream_rowcheck(spark, source, feed_folder=None, max_files_per_trigger=None):
+    """``ticket_sale_stream``, but each sale row alone is tested against stock."""
+    return _sale_stream(spark, source, "ticket_sale_stream_rowcheck", "row", feed_folder, max_files_per_trigger)
 
 
 def failure_dispatch_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
     """Failure feed as a stream with mechanic dispatch; returns the per-failure outcome."""
-    outcome, failures = stream_batches.failure_dispatch_stream(
+    outcome, failures, _ = stream_batches.failure_dispatch_stream(
         spark, _t(spark, source), feed_folder or source, max_files_per_trigger
     )
     store = _store(spark, source)

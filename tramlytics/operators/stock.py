@@ -80,8 +80,7 @@ def accepted_batches(demand: DataFrame, stock: DataFrame, check="total") -> Data
         sure = F.when(F.col("taken"), F.col("requested")).otherwise(0).cast("bigint")
         possible = F.when(F.coalesce("taken", F.lit(True)), F.col("requested")).otherwise(0).cast("bigint")
         sums = contested.withColumns({"_sure": sure, "_possible": possible})
-        sums = running_sum(sums, "ticket_id", "batch_id", "_sure", name="_least")
-        sums = running_sum(sums, "ticket_id", "batch_id", "_possible", name="_most")
+        sums = running_sum(sums, "ticket_id", "batch_id", ["_sure", "_possible"], name=["_least", "_most"])
         fits = F.col("_most") - F.col("_possible") + F.col("need") <= F.col("stock")
         fails = F.col("_least") - F.col("_sure") + F.col("need") > F.col("stock")
         verdict = sums.where("taken is null").groupBy("batch_id").agg(F.min(fits).alias("_fits"), F.max(fails).alias("_fails"))

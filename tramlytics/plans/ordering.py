@@ -44,9 +44,11 @@ def consecutive_index(df: DataFrame, order_cols, start=0, name="index", partitio
     return out.drop("_pid", "_offset")
 
 
-def running_sum(df: DataFrame, keys, order_col: str, value_col: str, name="running", partitions=None) -> DataFrame:
+def running_sum(df: DataFrame, keys, order_col: str, value_col, name="running", partitions=None) -> DataFrame:
     """Add ``name`` = inclusive running sum of ``value_col`` per ``keys`` in ``order_col`` order.
 
+    Lists of columns and names give several sums in one pass.
+
     A window partitioned by the keys alone would put every row of a hot key
     into one task. Here the rows are range-partitioned on (keys, order), so a
     hot key is split over several tasks; each task sums its own slice, and a
@@ -54,6 +56,7 @@ def running_sum(df: DataFrame, keys, order_col: str, value_col: str, name="runni
     offset of every slice. ``order_col`` must be unique within a key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    sums = {name: value_col} if isinstance(name, str) else dict(zip(name, value_col))
     spark = df.sparkSession
     checkpoint_folder(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -63,16 +66,15 @@ def running_sum(df: DataFrame, keys, order_col: str, value_col: str, name="runni
         .checkpoint()
     )
     upto = Window.partitionBy("_pid", *keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumn("_local", F.sum(value_col).over(upto))
+    local = ranged.withColumns({f"_local_{new}": F.sum(value).over(upto) for new, value in sums.items()})
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_pid", *keys)
-        .agg(F.sum(value_col).alias("_slice"))
-        .withColumn("_offset", F.coalesce(F.sum("_slice").over(before), F.lit(0)))
-        .drop("_slice")
+        .agg(*(F.sum(value).alias(f"_slice_{new}") for new, value in sums.items()))
+        .select("_pid", *keys, *(F.coalesce(F.sum(f"_slice_{new}").over(before), F.lit(0)).alias(f"_offset_{new}") for new in sums))
     )
     return (
         local.join(offsets, ["_pid", *keys])
-        .withColumn(name, F.col("_offset") + F.col("_local"))
-        .drop("_pid", "_local", "_offset")
+        .withColumns({new: F.col(f"_offset_{new}") + F.col(f"_local_{new}") for new in sums})
+        .drop("_pid", *(f"_{part}_{new}" for part in ("local", "offset") for new in sums))
     )
