@@ -93,3 +93,33 @@ def dispatch_model(folder):
         for failure, _ in pending:
             out[failure] = (batch, None, "no_free_mechanic")
     return out
+
+
+def preferring_dispatch_model(tables):
+    """Dispatch by specialization over collected tables: failure_id -> (batch_id, mechanic_id, status, suited)."""
+    fold = lambda text: None if text is None else text.rstrip(" ").lower()
+    category = {r.type_id: fold(r.category) for r in tables.vehicle_types.collect()}
+    vehicles = {r.vehicle_id: (min((d for d in r.depot_ids or [] if d is not None), default=None), category.get(r.type_id)) for r in tables.vehicles.collect()}
+    skills = {(fold(r.specialization), fold(r.category)) for r in tables.specializations.collect()}
+    mechanics = {r.employee_id: (fold(r.mechanic_specialization), r.mechanic_depot_ids or []) for r in tables.employees.collect() if r.mechanic_specialization is not None}
+    by_batch, busy, out = defaultdict(list), set(), {}
+    for row in tables.vehicle_failures.collect():
+        by_batch[row.batch_id].append(row)
+    for batch, rows in sorted(by_batch.items()):
+        rejected = any(r.vehicle_id not in vehicles or (r.mechanic_id is not None and r.mechanic_id not in mechanics) for r in rows)
+        if not rejected:
+            busy |= {r.mechanic_id for r in rows if r.mechanic_id is not None and r.repair_date is None}
+        for r in sorted(rows, key=lambda r: r.failure_id):
+            mechanic, suited, status = r.mechanic_id, None, "rejected" if rejected else "preassigned"
+            if not rejected and mechanic is None:
+                status = "already_repaired"
+                if r.repair_date is None:
+                    depot, kind = vehicles[r.vehicle_id]
+                    free = [((skill, kind) not in skills, m) for m, (skill, depots) in mechanics.items() if depot is not None and depot in depots and m not in busy]
+                    status = "assigned" if free else "no_free_mechanic"
+                    if free:
+                        unsuited, mechanic = min(free)
+                        suited = not unsuited
+                        busy.add(mechanic)
+            out[r.failure_id] = (batch, mechanic, status, suited)
+    return out

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir, rows_of, sorted_tuples
 from tramlytics import jobs
-from tramlytics.sources.schemas import TABLE_NAMES
+from tramlytics.sources.schemas import SCHEMAS
 from tramlytics.sql import reference_sql
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
@@ -16,7 +16,7 @@ FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
 def duck_rows(folder, sql, columns):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.sql(sql)
     return sorted_tuples(rel.select(*columns).fetchall())

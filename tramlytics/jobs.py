@@ -9,11 +9,15 @@ namespace derived from the source folder, and return what they wrote.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tramlytics.functions.columns import hms_seconds
+from tramlytics.functions.columns import hms_seconds, utc_date
 from tramlytics.operators import (
+    books,
     deletes,
     dispatch,
     estimates,
@@ -34,6 +38,7 @@ from tramlytics.plans.cleaning import checks_with_reason, distinct_checks, sales
 from tramlytics.sources.schemas import SCHEMAS, TABLE_NAMES
 from tramlytics.sources.store import TableStore
 from tramlytics.sources.tables import load_tables, read_table
+from tramlytics.streaming import availability
 from tramlytics.streaming import batches as stream_batches
 from tramlytics.streaming import monitors
 
@@ -490,6 +495,32 @@ def ticket_sale_batches_rowcheck(spark, source, sales=None, resume=False):
     return _sale_batches(spark, source, "ticket_sale_batches_rowcheck", "row", sales, resume)
 
 
+def sales_book(spark, source, name="sales"):
+    """The lasting book of sales called ``name`` (see ``operators.books``); new ones start from the source's tickets."""
+    return books.SalesBook(spark, f"{_store(spark, source).root}/books/{name}", _t(spark, source))
+
+
+def staff_book(spark, source, name="staff"):
+    """The lasting book of staff called ``name``; new ones start without employees."""
+    return books.StaffBook(spark, f"{_store(spark, source).root}/books/{name}")
+
+
+def successive_sale_uploads(spark, source):
+    """Pass the feed to a new sales book year by year, and report the book after each upload.
+
+    A batch belongs to the year (UTC) in which its first row was received.
+    """
+    book = sales_book(spark, source, f"successive_sale_uploads_{uuid.uuid4().hex}")
+    sales = book.tables.ticket_sales
+    years = sales.groupBy("batch_id").agg(F.year(utc_date(F.min("recorded_at"))).alias("upload_year")).checkpoint()
+    positions = []
+    for (year,) in sorted(years.select("upload_year").distinct().collect()):
+        book.add(sales.join(years.where(F.col("upload_year") == year), "batch_id", "left_semi"))
+        positions.append(book.position().select(F.lit(year).alias("upload_year"), "*"))
+    nothing = book.position().select(F.lit(None).cast("int").alias("upload_year"), "*").limit(0)
+    return reduce(DataFrame.unionAll, positions or [nothing])
+
+
 # Failure reports --------------------------------------------------------------
 
 def failure_dispatch(spark, source, failures=None, resume=False):
@@ -512,6 +543,14 @@ def failure_dispatch(spark, source, failures=None, resume=False):
     return store.write("failure_dispatch/outcome", outcome, sort_by=["failure_id"])
 
 
+def mechanic_dispatch_by_specialization(spark, source):
+    """``failure_dispatch``, but mechanics who suit the vehicle go first."""
+    outcome, appended = dispatch.dispatch_failures(_t(spark, source), by_specialization=True)
+    store = _store(spark, source)
+    store.write("mechanic_dispatch_by_specialization/vehicle_failures", appended, sort_by=["batch_id", "failure_id"])
+    return store.write("mechanic_dispatch_by_specialization/outcome", outcome, sort_by=["failure_id"])
+
+
 def failure_append(spark, source):
     """Append failure batches unchanged, rejecting batches with broken references."""
     outcome, appended = dispatch.append_failures(_t(spark, source))
@@ -568,6 +607,10 @@ def open_failures_stream(spark, source, feed_folder=None, max_files_per_trigger=
     return monitors.open_failures_stream(spark, _t(spark, source), feed_folder or source, max_files_per_trigger)
 
 
+def vehicle_availability_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
+    return availability.vehicle_availability_stream(spark, _t(spark, source), feed_folder or source, max_files_per_trigger)
+
+
 def sales_feed_monitor_stream(spark, source, feed_folder=None, max_files_per_trigger=None):
     return monitors.sales_feed_monitor_stream(spark, _t(spark, source), feed_folder or source, max_files_per_trigger)
 

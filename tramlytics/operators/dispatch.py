@@ -13,6 +13,10 @@ rounds: per depot, failures ranked by id pair with free mechanics ranked by
 id; a mechanic paired in several depots keeps the lowest failure id; matched
 pairs leave and the rounds repeat until no pair forms.
 
+With ``by_specialization`` a batch's pending failures are served one by one
+instead, in the order of their ids: each takes a free mechanic of its depot who
+suits the vehicle's category if there is one, else any other, the lowest id first.
+
 Batches apply in ascending batch_id, and a batch's matches depend on every
 earlier match, but only through mechanics: two depots interact only if some
 mechanic works at both. Depots are therefore split into connected components
@@ -35,6 +39,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tramlytics.functions.columns import fold_text
 from tramlytics.plans.ordering import running_sum
 from tramlytics.plans.roles import home_depots, mechanic_depots, mechanic_ids
 
@@ -63,6 +68,7 @@ def append_failures(tables):
 
 
 PAIRS_SCHEMA = "failure_id bigint, employee_id bigint"
+SUITED_SCHEMA = PAIRS_SCHEMA + ", suited boolean"
 
 # The grouped step ships its code with the task, so executors need not have
 # this package installed.
@@ -118,6 +124,42 @@ def _replay_component(frame):
     return pd.DataFrame(pairs, columns=["failure_id", "employee_id"], dtype="int64")
 
 
+def _replay_preferring(frame):
+    """Serve one component's failures in order; returns (failure_id, employee_id, suited)."""
+    import pandas as pd
+
+    staff = frame[frame["kind"] == "m"]
+    busy_from = dict(zip(staff["id"].tolist(), staff["batch_id"].tolist()))
+    suits = dict(zip(staff["id"].tolist(), map(set, staff["categories"])))
+    works_at = {depot: sorted(rows["id"].tolist()) for depot, rows in staff.groupby("depot_id")}
+    served = []
+    failures = frame[frame["kind"] == "f"].sort_values(["batch_id", "id"])
+    for failure, depot, batch, categories in zip(*(failures[c].tolist() for c in ("id", "depot_id", "batch_id", "categories"))):
+        free = works_at[depot] = [m for m in works_at[depot] if busy_from[m] > batch]  # who is busy now stays busy
+        if free:
+            mechanic = min(free, key=lambda m: (suits[m].isdisjoint(categories), m))
+            busy_from[mechanic] = batch
+            served.append((failure, mechanic, not suits[mechanic].isdisjoint(categories)))
+    return pd.DataFrame(served, columns=["failure_id", "employee_id", "suited"]).astype({"failure_id": "int64", "employee_id": "int64", "suited": "bool"})
+
+
+def _mechanic_categories(tables) -> DataFrame:
+    """The vehicle categories that each mechanic's specialization suits."""
+    pairs = tables.specializations.select(fold_text("specialization").alias("_skill"), fold_text("category").alias("category"))
+    mechanics = tables.employees.select("employee_id", fold_text("mechanic_specialization").alias("_skill"))
+    return mechanics.join(pairs, "_skill").groupBy("employee_id").agg(F.collect_set("category").alias("categories"))
+
+
+def _vehicle_categories(tables) -> DataFrame:
+    """Each vehicle's category as a list, empty for an unknown type."""
+    kinds = tables.vehicle_types.select("type_id", F.array(fold_text("category")).alias("categories"))
+    return tables.vehicles.select("vehicle_id", "type_id").join(kinds, "type_id", "left").select("vehicle_id", _listed("categories"))
+
+
+def _listed(name: str):
+    return F.coalesce(F.col(name), F.array().cast("array<string>")).alias(name)
+
+
 def contending_failures(pending: DataFrame, staff: DataFrame) -> DataFrame:
     """The pending failures that may still get a mechanic: at most one per link of ``staff``.
 
@@ -130,7 +172,7 @@ def contending_failures(pending: DataFrame, staff: DataFrame) -> DataFrame:
         open_.select("*", F.struct("batch_id", "failure_id").alias("turn"), F.lit(1).cast("bigint").alias("one")),
         "depot_id", "turn", "one", "place",
     )
-    return ranked.where(F.col("place") <= F.col("mechanics")).select("batch_id", "failure_id", "depot_id")
+    return ranked.where(F.col("place") <= F.col("mechanics")).select(*pending.columns)
 
 
 def depot_components(staff: DataFrame) -> DataFrame:
@@ -155,10 +197,11 @@ def depot_components(staff: DataFrame) -> DataFrame:
             return labels
 
 
-def dispatch_failures(tables, busy: DataFrame | None = None):
+def dispatch_failures(tables, busy: DataFrame | None = None, by_specialization=False):
     """Append failure batches and dispatch mechanics. Returns (outcome, appended).
 
-    outcome: failure_id, batch_id, mechanic_id (final), status. ``busy`` lists
+    outcome: failure_id, batch_id, mechanic_id (final), status, and with
+    ``by_specialization`` suited (null unless assigned). ``busy`` lists
     mechanics (employee_id) already holding an open failure from earlier
     batches, as a stream job carries them from one micro-batch to the next.
     """
@@ -166,7 +209,10 @@ def dispatch_failures(tables, busy: DataFrame | None = None):
     accepted = F.col("accepted")
     is_open = F.col("repair_date").isNull()
     pending_rows = rows.where(accepted & F.col("mechanic_id").isNull() & is_open & F.col("home_depot").isNotNull())
-    pending = pending_rows.select("batch_id", "failure_id", F.col("home_depot").alias("depot_id")).checkpoint()
+    no_category = F.array().cast("array<string>").alias("categories")
+    if by_specialization:
+        pending_rows, no_category = pending_rows.join(_vehicle_categories(tables), "vehicle_id"), "categories"
+    pending = pending_rows.select("batch_id", "failure_id", F.col("home_depot").alias("depot_id"), no_category).checkpoint()
 
     # Batch at which each mechanic becomes busy through a preassigned open failure.
     first_busy = (
@@ -183,20 +229,23 @@ def dispatch_failures(tables, busy: DataFrame | None = None):
         .withColumn("busy_from", F.coalesce(F.col("busy_from"), F.lit(NEVER)))
         .checkpoint()
     )
+    suits = _mechanic_categories(tables) if by_specialization else staff.select("employee_id", no_category).limit(0)
 
     components = depot_components(staff)
     group = contending_failures(pending, staff).join(components, "depot_id").select(
-        F.lit("f").alias("kind"), "component", F.col("failure_id").alias("id"), "depot_id", "batch_id"
+        F.lit("f").alias("kind"), "component", F.col("failure_id").alias("id"), "depot_id", "batch_id", "categories"
     ).unionByName(
-        staff.join(components, "depot_id").select(
+        staff.join(components, "depot_id").join(suits, "employee_id", "left").select(
             F.lit("m").alias("kind"),
             "component",
             F.col("employee_id").alias("id"),
             "depot_id",
             F.col("busy_from").alias("batch_id"),
+            _listed("categories"),
         )
     )
-    assigned = group.groupBy("component").applyInPandas(_replay_component, PAIRS_SCHEMA).checkpoint()
+    replay = (_replay_preferring, SUITED_SCHEMA) if by_specialization else (_replay_component, PAIRS_SCHEMA)
+    assigned = group.groupBy("component").applyInPandas(*replay).checkpoint()
 
     out = rows.join(assigned, "failure_id", "left")
     status = (
@@ -207,7 +256,8 @@ def dispatch_failures(tables, busy: DataFrame | None = None):
         .otherwise("no_free_mechanic")
     )
     final_mechanic = F.coalesce(F.col("mechanic_id"), F.col("employee_id"))
-    outcome = out.select("failure_id", "batch_id", final_mechanic.alias("mechanic_id"), status.alias("status"))
+    suited = ["suited"] if by_specialization else []
+    outcome = out.select("failure_id", "batch_id", final_mechanic.alias("mechanic_id"), status.alias("status"), *suited)
     appended = out.where(accepted).withColumn("mechanic_id", final_mechanic).select(*FAILURE_COLUMNS)
     return outcome, appended
 

@@ -107,6 +107,17 @@ SCHEMAS = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Two more tables, which only dispatch by specialization and vehicle availability read.
+SCHEMAS |= {
+    "specializations": _schema(("specialization_id", LongType()), ("specialization", StringType()), ("category", StringType())),
+    "failure_updates": _schema(
+        ("update_id", LongType()),
+        ("failure_id", LongType()),
+        ("updated_at", TimestampType()),
+        ("repaired_at", TimestampType()),
+    ),
+}
+
 # Columns that may hold null; every other column is required.
 NULLABLE = {
     "vehicles": {"depot_ids"},

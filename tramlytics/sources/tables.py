@@ -11,7 +11,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tramlytics.sources.schemas import SCHEMAS, TABLE_NAMES
+from tramlytics.sources.schemas import SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -68,12 +68,12 @@ class Tables:
         """Build a bundle from Python rows (tables not given are empty)."""
         frames = {
             name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name])
-            for name in TABLE_NAMES
+            for name in SCHEMAS
         }
         return cls(spark, frames)
 
 
-def load_tables(spark: SparkSession, folder: str, names=TABLE_NAMES) -> Tables:
+def load_tables(spark: SparkSession, folder: str, names=tuple(SCHEMAS)) -> Tables:
     """Load the tables stored as ``<folder>/<name>.parquet``."""
     folder = folder.rstrip("/")
 

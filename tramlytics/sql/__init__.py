@@ -13,7 +13,7 @@ def reference_sql() -> dict[str, str]:
     from tramlytics.operators import dispatch, fines, fleet, integrity, keys, lookups, network, reports, sales, staff
     from tramlytics import jobs
     from tramlytics.plans import cleaning
-    from tramlytics.streaming import monitors
+    from tramlytics.streaming import availability, monitors
 
     return {
         "broken_vehicles": reports.BROKEN_VEHICLES_SQL,
@@ -70,6 +70,7 @@ def reference_sql() -> dict[str, str]:
         "line_revenue_stream": monitors.LINE_REVENUE_STREAM_SQL,
         "fines_by_month_stream": monitors.FINES_BY_MONTH_STREAM_SQL,
         "sales_feed_monitor_stream": monitors.SALES_FEED_MONITOR_STREAM_SQL,
+        "vehicle_availability_stream": availability.VEHICLE_AVAILABILITY_STREAM_SQL,
         "open_failures_stream": monitors.OPEN_FAILURES_STREAM_SQL,
         "inspector_bonus_history": fines.INSPECTOR_BONUS_HISTORY_SQL,
         "payroll_by_month": fines.PAYROLL_BY_MONTH_SQL,
