@@ -114,3 +114,13 @@ def test_pipeline_stages_keep_clean_documents(spark, small):
     assert done.columns == [c for c in docs.columns if c != "text"] + ["token_ids"]
     assert done.select("doc_id").distinct().count() > 0.5 * docs.count()
     assert done.where("size(token_ids) = 0").count() == 0
+
+
+def test_vectors_without_an_id_or_with_a_shared_one(spark):
+    near, far = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(i, near, 1) for i in range(4, 9)] + [(None, far, 1), (None, near, 1), (4, far, 1), (9, None, 1), (None, None, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").selectExpr("*", "0 as component_id", "'x' as n_links")
+    found = vector_dedup.link_vectors(table).collect()
+    expected = [(4, 5, 4, True)] + [(i, 5, 4, False) for i in range(5, 9)] + [(None, 5, 4, False), (None, 1, 4, False), (4, 1, 4, True)]
+    assert sorted(map(tuple, found), key=str) == sorted(expected + [(9, 0, 9, True), (None, 0, None, True)], key=str)
+    assert vector_dedup.link_vectors(table.limit(0)).isEmpty()

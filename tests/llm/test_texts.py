@@ -278,3 +278,18 @@ def test_pieces_merged_together_match_single_merges(monkeypatch):
         ids = codec.encode_all(some)
         assert [x.tolist() for x in ids] == [own.encode_ordinary(x) for x in some]
         assert [codec.decode(x) for x in ids] == [x.encode() for x in some]
+
+
+def test_licence_phrases_in_odd_rows_match_a_plain_search(spark):
+    rows = [(1, "MIT License x"), (1, "apache license"), (None, "the general  public license"), (None, None), (2, ""), (3, "mit-license; mit license")]
+    rows += [(4, "word " * 60_000 + "mit license"), (5, "mit xlicense"), (6, "apache\x00license")]
+    docs = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], "doc_id bigint, text string, words string, score int")
+    expected = []
+    for doc, text in rows:
+        w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text))
+        places = [(i, label) for phrase, label in (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
+                  for i in range(len(w)) if w[i : i + len(phrase.split())] == phrase.split()]
+        at = [i for i, _ in places] or [None]
+        expected.append((doc, len(w), len(places), min(at), max(at), ",".join(sorted({x for _, x in places}))))
+    found = licenses.scan_licenses(docs).select("doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tramlytics.llm.own_ids import GIVEN, with_given_ids, with_own_ids
+
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 # Opening words of public licence notices, found also where some words differ.
 NOTICES = [
@@ -48,19 +50,25 @@ def scan_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     at which one starts (null without any). A notice counts where at least
     ``NOTICE_SHARE`` of its word pairs vote for diagonals that lie within
     ``DRIFT`` words of their neighbours. ``score`` is the largest share of a
-    template found. Repeated doc_ids give one row each, with joint matches.
+    template found. Rows without a doc_id, and rows that share one, are judged
+    by themselves.
     """
+    rows = with_own_ids(docs.select("doc_id", "text"))
+    if GIVEN in rows.columns:
+        found = scan_licenses(rows.drop(GIVEN), phrases, notices).join(rows.select("doc_id", GIVEN), "doc_id")
+        return with_given_ids(found).select("doc_id", *(c for c in found.columns if c not in ("doc_id", GIVEN)))
     spark = docs.sparkSession
     split = F.split(F.translate(F.coalesce("text", F.lit("")), _UPPER, _LOWER), _BREAK)
     texts = docs.select("doc_id", F.filter(split, lambda w: w != "").alias("words"))
-    grams = F.when(
-        F.size("words") > 1,
-        F.transform(F.sequence(F.lit(0), F.size("words") - 2), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1))),
+    pair = lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.get("words", i), F.get("words", i + 1)).alias("gram"),
+        F.get("words", i).alias("word"), F.get("words", i + 1).alias("next_word"),
     )
+    pairs = F.when(F.size("words") > 1, F.transform(F.sequence(F.lit(0), F.size("words") - 2), pair))
     votes = (
-        texts.select("doc_id", "words", F.posexplode(grams).alias("at", "gram"))
+        texts.select("doc_id", F.inline(pairs))
         .join(F.broadcast(templates(spark, phrases, notices)), "gram")  # a fixed list
-        .where((F.get("words", F.col("at")) == F.col("first")) & (F.get("words", F.col("at") + 1) == F.col("second")))
+        .where((F.col("word") == F.col("first")) & (F.col("next_word") == F.col("second")))
         .groupBy("doc_id", "template", "label", "exact", "pairs", (F.col("at") - F.col("place")).alias("diagonal"))
         .agg(F.count_distinct("place").alias("votes"))
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tramlytics.llm.graph import components
 from tramlytics.llm.jaccard_join import whole_groups
+from tramlytics.llm.own_ids import GIVEN, with_own_ids
 from tramlytics.sources.store import checkpoint_folder
 
 SHARD_ROWS = 8_000
@@ -226,13 +227,21 @@ def spanning(close: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def link_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row of ``vectors``.
 
-    ``vectors`` has vec_id (not null), embedding and label. Two rows link when
+    ``vectors`` has vec_id, embedding and label. Two rows link when
     their labels are equal and the cosine of their embeddings is ``least`` or
     more. Null labels, null, empty or zero embeddings, embeddings with a null
     or non-finite component, and embeddings of different length link with
-    nothing. component_id is the smallest vec_id reachable by links; the row
-    that has it as its own id is kept.
+    nothing. component_id is the smallest vec_id reachable by links, null only
+    where no row in reach has one; rows that have it as their own id are kept.
+    Rows without a vec_id, and rows that share one, are linked by themselves.
     """
+    numbered = with_own_ids(vectors.select(F.col("vec_id").alias("doc_id"), "embedding", "label"))
+    if GIVEN in numbered.columns:
+        own = numbered.withColumnRenamed("doc_id", "vec_id")
+        first = own.select(F.col("vec_id").alias("component_id"), F.col(GIVEN).alias("first"))
+        found = link_vectors(own.drop(GIVEN), least).join(own.select("vec_id", GIVEN), "vec_id").join(first, "component_id")
+        kept = F.col(GIVEN).eqNullSafe(F.col("first")).alias("kept")
+        return found.select(F.col(GIVEN).alias("vec_id"), "n_links", F.col("first").alias("component_id"), kept)
     checkpoint_folder(vectors.sparkSession)
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
     rows = vectors.select("vec_id", F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("vector"))
