@@ -136,7 +136,10 @@ def _repeated_anchors(docs: DataFrame, length: int, ranges: int) -> DataFrame:
                 )
                 owner = np.repeat(docs_, counts)
                 order = np.argsort(code)
-                code, owner = code[order], owner[order]
+                code = code[order]
+                equal = np.diff(code >> np.uint64(36)) == 0
+                several = np.append(equal, False) | np.append(False, equal)  # most anchors occur once
+                code, owner = code[several], owner[order[several]]
                 least, _ = _least(code, owner)
                 first, anchor = _least(code >> np.uint64(36), owner)
                 last = -_least(code >> np.uint64(36), -owner)[0]
@@ -284,7 +287,7 @@ def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     total, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     ranges = max(spark.sparkContext.defaultParallelism, size // RANGE_BYTES)
     codes = _repeated_anchors(docs, length, ranges).checkpoint()
-    splitters = _splitters(docs, length, ranges, total)
+    splitters = _splitters(docs, length, 4 * ranges, total)  # comparing takes more memory than counting
     # No doc_id is null here; an inner join says so too, and Spark shares a shuffle only between equal plans.
     texts = docs.drop("spans", "codes").where("doc_id is not null").repartition(ranges, "doc_id")
     known = codes.groupBy("doc_id").agg(F.collect_list("codes").alias("codes"))
