@@ -256,7 +256,7 @@ _LAST: list[ByteBPE] = []
 
 
 def shared_codec(ranks: dict[bytes, int]) -> ByteBPE:
-    """A codec for ``ranks``, kept with its cached pieces for later tasks of this process."""
+    """A codec for ``ranks``, kept for later tasks of this process."""
     if not _LAST or _LAST[0].ranks is not ranks and _LAST[0].ranks != ranks:
         _LAST[:] = [ByteBPE(ranks)]
     return _LAST[0]
@@ -285,6 +285,7 @@ def _in_tasks(docs: DataFrame, rank_file: str | None, schema: str, describe) ->
                     [*part.columns[:-1], *(pa.array(x, kind) for x, kind in zip(zip(*found), run.kinds))],
                     [*part.schema.names[:-1], *run.names],
                 )
+        codec.forget()  # a process that waits for other work holds no pieces
 
     run.names = [x.split()[0] for x in schema.split(", ")]
     run.kinds = [{"bigint": pa.int64(), "string": pa.string(), "array<int>": pa.list_(pa.int32())}[x.split()[1]] for x in schema.split(", ")]
