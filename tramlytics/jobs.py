@@ -9,6 +9,7 @@ namespace derived from the source folder, and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from tramlytics.functions.columns import hms_seconds, utc_date
 from tramlytics.operators import (
     books,
+    closing,
+    constrained,
+    daily_availability,
     deletes,
     dispatch,
     estimates,
@@ -33,11 +37,14 @@ from tramlytics.operators import (
     sales,
     staff,
     stock,
+    trips,
 )
 from tramlytics.plans.cleaning import checks_with_reason, distinct_checks, sales_with_reason
-from tramlytics.sources.schemas import SCHEMAS, TABLE_NAMES
+from tramlytics.sources.months import MonthlyTables
+from tramlytics.sources.schemas import SCHEMAS, TABLE_NAMES, key_column
 from tramlytics.sources.store import TableStore
-from tramlytics.sources.tables import load_tables, read_table
+from tramlytics.sources.tables import Tables, load_tables, read_table
+from tramlytics.sql.views import report_counts
 from tramlytics.streaming import availability
 from tramlytics.streaming import batches as stream_batches
 from tramlytics.streaming import monitors
@@ -117,6 +124,10 @@ def earliest_arrivals_from_stop(spark, source, name=None, start="08:00:00"):
 
 # Network --------------------------------------------------------------------
 
+def trips_from_timetable(spark, source):
+    return trips.trips_from_timetable(_t(spark, source))
+
+
 def all_direct_connections(spark, source):
     return network.all_direct_connections(_t(spark, source))
 
@@ -281,6 +292,10 @@ def vehicle_age_profile(spark, source, as_of=None):
     return fleet.vehicle_age_profile(_t(spark, source), as_of)
 
 
+def fleet_availability_by_day(spark, source, first_day=dt.date(2022, 1, 1), last_day=dt.date(2025, 12, 31)):
+    return daily_availability.fleet_availability_by_day(_t(spark, source), first_day, last_day)
+
+
 def failure_keyword_counts(spark, source):
     return fleet.failure_keyword_counts(_t(spark, source))
 
@@ -372,6 +387,36 @@ def refresh_reports(spark, source, as_of=None):
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
+def reports_in_sql(spark, source, as_of=None):
+    """Make reports and lookups available in SQL (see ``sql.views``), and list them with their row counts."""
+    return report_counts(spark, _t(spark, source), as_of)
+
+
+def load_constrained_tables(spark, source):
+    """Store the rows of the twelve tables that keep every rule; the others are stored apart and returned.
+
+    Tables are loaded parents first, so a rejected row's children are rejected too.
+    """
+    store, stored, rejected = _store(spark, source), {}, []
+    for name in TABLE_NAMES:
+        judged = constrained.judged_rows(name, _t(spark, source)[name], Tables(spark, stored)).checkpoint()
+        stored[name] = store.write(f"constrained/{name}", judged.where("size(rules) = 0").drop("rules"))
+        rejected.append(judged.where("size(rules) > 0").select(
+            F.lit(name).alias("table_name"), F.col(key_column(name)).cast("string").alias("row_key"), F.array_join("rules", " ").alias("rules")
+        ))
+    return store.write("constrained/rejected", reduce(DataFrame.unionAll, rejected))
+
+
+def closed_months(spark, source, name="closing"):
+    """The lasting monthly tables of sales and fare checks called ``name``."""
+    return MonthlyTables(spark, f"{_store(spark, source).root}/months/{name}", closing.CLOSED)
+
+
+def daily_close(spark, source, first_day=dt.date(2025, 12, 25)):
+    """Close the feed's days one after another into new monthly tables, with the figures of each month that they touch."""
+    return closing.close_days(closed_months(spark, source, f"daily_close_{uuid.uuid4().hex}"), _t(spark, source), first_day)
+
+
 # Staff changes --------------------------------------------------------------
 
 def _write_bundle(store, prefix, tables, names):
@@ -637,6 +682,10 @@ def ticket_demand_forecast(spark, source, as_of=None):
     return estimates.ticket_demand_forecast(_t(spark, source), as_of)
 
 
+def ticket_demand_forecast_accuracy(spark, source, first_month=dt.date(2025, 1, 1), last_month=dt.date(2025, 12, 1)):
+    return estimates.ticket_demand_forecast_accuracy(_t(spark, source), first_month, last_month)
+
+
 def vehicle_failure_risk(spark, source, as_of=None):
     return estimates.vehicle_failure_risk(_t(spark, source), as_of)
 
@@ -667,3 +716,13 @@ REFRESH_REPORTS_SQL = "\nUNION ALL\n".join(
         ("employee_salary_with_bonus", reports.EMPLOYEE_SALARY_WITH_BONUS_SQL),
     )
 )
+
+REPORTS_IN_SQL_SQL = f"SELECT report_name AS name, 'report' AS kind, row_count FROM ({REFRESH_REPORTS_SQL}) AS reports" + "".join(
+    f"\nUNION ALL\nSELECT '{name}', 'lookup', COUNT(*) FROM ({sql}) AS lookup"
+    for name, sql in (
+        ("line_route", lookups.LINE_ROUTE_SQL),
+        ("direct_lines_between_stops", lookups.DIRECT_LINES_BETWEEN_STOPS_SQL),
+        ("timetable_for_stop", lookups.TIMETABLE_FOR_STOP_SQL),
+        ("ticket_sales_report", lookups.TICKET_SALES_REPORT_SQL),
+    )
+)

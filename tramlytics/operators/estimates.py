@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tramlytics.functions.columns import month_start
-from tramlytics.plans.cleaning import good_sales
+from tramlytics.functions.columns import month_start, utc_date
+from tramlytics.plans.cleaning import GOOD_SALES_SQL, RECEIVED_DATE_SQL, good_sales
 
 # Sketch accuracy: relative rank error about 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -120,6 +120,32 @@ def ticket_demand_forecast(tables, as_of=None, window_months=6) -> DataFrame:
     )
 
 
+def ticket_demand_forecast_accuracy(tables, first_month=dt.date(2025, 1, 1), last_month=dt.date(2025, 12, 1), window_months=6) -> DataFrame:
+    """Back-test of ``ticket_demand_forecast``: forecast and actual sales of each month, line and ticket.
+
+    A month's forecast rests on what was known when it began: sales dated and
+    received before. Sales without a receipt time count as actual sales only.
+    Every pair sold in the month or earlier has a row.
+    """
+    number = lambda day: F.year(day) * 12 + F.month(day) - 1
+    first, last = (m.year * 12 + m.month - 1 for m in (first_month, last_month))
+    sold = (
+        good_sales(tables)
+        .groupBy("line_id", "ticket_id", number("sale_date").alias("dated"), number(utc_date("recorded_at")).alias("received"))
+        .agg(F.sum("quantity").alias("quantity"))
+        .where(F.col("dated") <= last)
+    )
+    months = sold.withColumn("held_out", F.explode(F.sequence(F.greatest("dated", F.lit(first)), F.lit(last))))
+    age = F.col("held_out") - F.col("dated")
+    known = age.between(1, window_months) & (F.col("received") < F.col("held_out"))
+    total = lambda which: F.sum(F.when(which, F.col("quantity")).otherwise(0))
+    return months.groupBy("line_id", "ticket_id", "held_out").agg(
+        total(age == 0).alias("actual"), F.round(total(known) / float(window_months), 1).alias("forecast")
+    ).select(
+        "line_id", "ticket_id", F.make_date(F.floor(F.col("held_out") / 12).cast("int"), F.col("held_out") % 12 + 1, F.lit(1)).alias("month"), "actual", "forecast"
+    )
+
+
 RISK_HORIZON_DAYS = 90
 RISK_FEATURES = [
     "age_years",
@@ -242,3 +268,19 @@ def vehicle_failure_risk(tables, as_of=None) -> DataFrame:
         F.col("days_since_failure").cast("int").alias("days_since_failure"),
         F.col("risk_score").cast("double").alias("risk_score"),
     )
+
+
+# Reference SQL (DuckDB) for the back-test.
+TICKET_DEMAND_FORECAST_ACCURACY_SQL = f"""
+WITH {GOOD_SALES_SQL.strip()},
+sold AS (
+    SELECT line_id, ticket_id, quantity, date_trunc('month', sale_date) AS dated, {RECEIVED_DATE_SQL} AS received
+    FROM good_sales
+),
+months AS (SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT line_id, ticket_id, month,
+       CAST(COALESCE(SUM(quantity) FILTER (dated = month), 0) AS BIGINT) AS actual,
+       round(COALESCE(SUM(quantity) FILTER (dated < month AND dated >= month - INTERVAL 6 MONTH AND received < month), 0) / 6.0, 1) AS forecast
+FROM months JOIN sold ON dated <= month
+GROUP BY line_id, ticket_id, month
+"""

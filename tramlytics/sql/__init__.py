@@ -10,7 +10,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
-    from tramlytics.operators import dispatch, fines, fleet, integrity, keys, lookups, network, reports, sales, staff
+    from tramlytics.operators import closing, daily_availability, dispatch, estimates, fines, fleet, integrity, keys, lookups, network, reports, sales, staff, trips
     from tramlytics import jobs
     from tramlytics.plans import cleaning
     from tramlytics.streaming import availability, monitors
@@ -80,6 +80,11 @@ def reference_sql() -> dict[str, str]:
         "vehicle_age_profile": fleet.VEHICLE_AGE_PROFILE_SQL,
         "next_inspection_date": reports.NEXT_INSPECTION_DATE_SQL,
         "failure_keyword_counts": fleet.FAILURE_KEYWORD_COUNTS_SQL,
+        "trips_from_timetable": trips.TRIPS_FROM_TIMETABLE_SQL,
+        "fleet_availability_by_day": daily_availability.FLEET_AVAILABILITY_BY_DAY_SQL,
+        "ticket_demand_forecast_accuracy": estimates.TICKET_DEMAND_FORECAST_ACCURACY_SQL,
+        "daily_close": closing.DAILY_CLOSE_SQL,
+        "reports_in_sql": jobs.REPORTS_IN_SQL_SQL,
         "load_raw_tables": jobs.LOAD_RAW_TABLES_SQL,
         "refresh_reports": jobs.REFRESH_REPORTS_SQL,
         "check_not_null": integrity.CHECK_NOT_NULL_SQL,
