@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ SEEN = 10
 FREQUENT = 200_000
 CHUNKS_A_TASK = 300_000
 END = 255  # never a byte of UTF-8
+LONGEST_SHARED = (1 << 16) - 1
 _BREAK = SPACE.copy()
 _BREAK[END] = True
 _EDGES = np.array([1, 2, 3, 5, 9, 17, 65, 257, 4097])
@@ -93,21 +95,51 @@ def _chunk_counts(docs: DataFrame) -> DataFrame:
 
 
 class Bits:
-    """The bits of some chunks in order of their place in a byte, and the counters that speak for them."""
+    """The bits of some chunks in order of their place in a byte, and the counters that speak for them.
+
+    Counters only look at bytes before theirs in the chunk, so chunks that begin
+    alike share the bits of that beginning. They are kept once: ``node`` tells
+    which kept byte stands for each byte of the chunks, ``owner`` whose it is.
+    """
 
     def __init__(self, column: pa.Array):
-        column = column.cast(pa.large_binary())
+        order = pc.sort_indices(column)
+        column = column.take(order).cast(pa.large_binary())
         sizes = np.diff(np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1])
         data = np.frombuffer(b"".join([bytes(8), *column.to_pylist()]), np.uint8)
-        self.owner = np.repeat(np.arange(len(sizes)), sizes)
-        self.bytes = data[8:].astype(np.uint64)
-        at = np.arange(len(self.bytes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        before = np.ndarray((len(self.bytes),), ">u8", data, strides=(1,)).astype(np.uint64)
+        starts = np.cumsum(sizes) - sizes
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        at = np.arange(len(row)) - starts[row]
+        kept = self._first_of_a_kind(data[8:], row, at, starts, sizes)
+
+        by_place = np.argsort(np.minimum(at, LONGEST_SHARED).astype(np.uint16), kind="stable")
+        last_kept = np.maximum.accumulate(np.where(kept[by_place], np.arange(len(row)), 0))
+        node = np.empty(len(row), np.int64)
+        node[by_place] = (np.cumsum(kept) - 1)[by_place[last_kept]]
+        self.node, self.owner = node, order.to_numpy()[row]
+
+        at = at[kept]
+        self.bytes = data[8:][kept].astype(np.uint64)
+        before = np.ndarray((len(row),), ">u8", data, strides=(1,))[kept].astype(np.uint64)
         self.contexts = []
         for order in ORDERS:
             used = np.minimum(at, order).astype(np.uint64)
-            kept = np.where(used > 0, before & (~np.uint64(0) >> (np.uint64(64) - np.maximum(used, 1) * np.uint64(8))), 0)
-            self.contexts.append(mix(kept ^ mix(used + np.uint64(order * 16))))
+            seen = np.where(used > 0, before & (~np.uint64(0) >> (np.uint64(64) - np.maximum(used, 1) * np.uint64(8))), 0)
+            self.contexts.append(mix(seen ^ mix(used + np.uint64(order * 16))))
+
+    @staticmethod
+    def _first_of_a_kind(data, row, at, starts, sizes) -> np.ndarray:
+        """Which bytes of sorted chunks don't belong to a beginning shared with the chunk before."""
+        if not len(row):
+            return np.zeros(0, bool)
+        previous = np.maximum(row - 1, 0)
+        other = starts[previous] + np.minimum(at, sizes[previous] - 1)
+        same = (data == data[other]) & (at < sizes[previous]) & (row > 0) & (at < LONGEST_SHARED)
+        return at >= np.minimum.reduceat(np.where(same, sizes[row], at), starts)[row]
+
+    def weights(self, count: np.ndarray) -> np.ndarray:
+        """How often each kept byte occurs, given how often each chunk does."""
+        return np.bincount(self.node, count[self.owner], len(self.bytes))
 
     def __iter__(self):
         """For each of the eight places: the bits, and each counter's index in its table."""
@@ -119,20 +151,31 @@ class Bits:
             node = node << np.uint64(1) | bit
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.Table]:
+    """Join small batches, so that more chunks of a part begin alike."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _counters(chunks: DataFrame, tasks: int) -> np.ndarray:
     """Zeros and ones seen by each counter: an array (order, slot, bit). Its size is fixed."""
     slots = 1 << TABLE_BITS
 
     def count(batches):
-        table = np.zeros((len(ORDERS), slots * 2), np.float32)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 20_000):
-                part = batch.slice(at, 20_000)
-                bits = Bits(part["bytes"])
-                weight = part["n"].to_numpy()[bits.owner]
-                for _, bit, places in bits:
-                    for i, slot in enumerate(places):
-                        np.add.at(table[i], slot * 2 + bit, weight)
+        table = np.zeros((len(ORDERS), slots * 2))
+        for part in in_parts(batches):
+            bits = Bits(part["bytes"].chunk(0))
+            weight = bits.weights(part["n"].to_numpy())
+            for _, bit, places in bits:
+                for i, slot in enumerate(places):
+                    np.add.at(table[i], slot * 2 + bit, weight)
         for i, stripe in enumerate(table.reshape(-1, STRIPE)):
             yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([stripe.tobytes()])], ["stripe", "counts"])
 
@@ -140,26 +183,26 @@ def _counters(chunks: DataFrame, tasks: int) -> np.ndarray:
         for table in whole_groups(batches, "stripe"):
             stripes = table["stripe"].to_numpy()
             for i in np.unique(stripes):
-                total = sum(np.frombuffer(table["counts"][int(j)].as_py(), np.float32) for j in np.flatnonzero(stripes == i))
+                total = sum(np.frombuffer(table["counts"][int(j)].as_py()) for j in np.flatnonzero(stripes == i))
                 yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([total.tobytes()])], ["stripe", "counts"])
 
     schema = "stripe bigint, counts binary"
     found = chunks.coalesce(tasks).mapInArrow(count, schema).repartition("stripe").sortWithinPartitions("stripe").mapInArrow(add, schema)
-    table = np.zeros((len(ORDERS) * slots * 2 // STRIPE, STRIPE), np.float32)
+    table = np.zeros((len(ORDERS) * slots * 2 // STRIPE, STRIPE))
     for row in found.collect():  # a fixed number of stripes
-        table[row["stripe"]] = np.frombuffer(row["counts"], np.float32)
+        table[row["stripe"]] = np.frombuffer(row["counts"])
     return table.reshape(len(ORDERS), slots, 2)
 
 
 def speaking(counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each counter says: its stretched probability of a one, and its gate."""
     zeros, ones = counters[..., 0], counters[..., 1]
-    return np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05))), np.searchsorted(_EDGES, zeros + ones, "right").astype(np.int8)
+    return np.log((ones + 0.05) / (zeros + 0.05)).astype(np.float32), np.searchsorted(_EDGES, zeros + ones, "right").astype(np.int8)
 
 
 def speaking_unseen(counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each counter would say had it not seen one bit: two entries a counter, by that bit."""
-    votes, gates = speaking(np.maximum(counters[:, :, None, :] - np.eye(2, dtype=np.float32), 0))
+    votes, gates = speaking(np.maximum(counters[:, :, None, :] - np.eye(2), 0))
     return votes.reshape(len(counters), -1), gates.reshape(len(counters), -1)
 
 
@@ -179,7 +222,7 @@ class Mixer:
     def learn(self, column: pa.Array, count: np.ndarray, rate: float) -> None:
         """One step of refinement on some chunks; the mixer holds what ``speaking_unseen`` gives."""
         bits = Bits(column)
-        weight = np.minimum(count, 64)[bits.owner].astype(float)
+        weight = bits.weights(np.minimum(count, 64))
         for place, bit, slots in bits:
             votes, gates = self.heard([slot * 2 + bit for slot in slots])
             error = weight * (bit - 1 / (1 + np.exp(-self.mixed(place, votes, gates))))
@@ -194,7 +237,7 @@ class Mixer:
         total = np.zeros(len(bits.bytes))
         for place, bit, slots in bits:
             total -= np.log1p(np.exp(-self.mixed(place, *self.heard(slots)) * (2 * bit - 1)))
-        return np.bincount(bits.owner, total, len(column)) / np.log(10)
+        return np.bincount(bits.owner, total[bits.node], len(column)) / np.log(10)
 
 
 def _weights(chunks: DataFrame, spoken) -> np.ndarray:
@@ -243,10 +286,9 @@ def score_texts(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
 
     def score(batches):
         mixer = Mixer(spoken.value, weights)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 10_000):
-                part = batch.slice(at, 10_000)
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array(mixer.score(part["bytes"]))], ["chunk", "word", "n", "score"])
+        for part in in_parts(batches):
+            scores = pa.array(mixer.score(part["bytes"].chunk(0)))
+            yield from part.drop_columns("bytes").append_column("score", scores).to_batches(10_000)
 
     scored = chunks.select("chunk", "word", "n", "bytes").mapInArrow(score, "chunk bigint, word bigint, n bigint, score double")
     known = F.coalesce(F.col("c") > 0, F.lit(False)).cast("bigint")
