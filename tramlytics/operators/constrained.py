@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import fold_text
 from tramlytics.operators.integrity import REFERENCES, UNIQUE, broken_rules, parent_keys, row_rules
+from tramlytics.plans.cleaning import one_per_key
 from tramlytics.sources.schemas import key_column
 
 
@@ -32,7 +33,7 @@ def judged_rows(table: str, rows: DataFrame, stored) -> DataFrame:
     key that breaks no other rule holds it, and only higher keys break the rule.
     """
     key, columns = key_column(table), rows.columns
-    rows = rows.dropDuplicates([key]).withColumn("rules", broken_rules(row_rules(table)))
+    rows = one_per_key(rows, key).withColumn("rules", broken_rules(row_rules(table)))
     for child, column, parent, parent_key, role, is_list in REFERENCES:
         if child != table:
             continue

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import month_start, utc_date
-from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, distinct_sales, good_checks, good_sales, priced_sales, valid_sale_rows
+from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, distinct_sales, good_checks, good_sales, one_per_key, priced_sales, valid_sale_rows
 
 def _zero():
     return F.lit(0).cast("decimal(29,4)")
@@ -82,7 +82,7 @@ def late_sales_report(tables) -> DataFrame:
     """Sales received after the day they were made, with days late."""
     # Replays are identical, so the few late rows are picked before replays are removed.
     s = tables.ticket_sales.withColumn("received_date", utc_date("recorded_at"))
-    late = s.where(F.col("sale_date") < F.col("received_date")).dropDuplicates(["sale_id"])
+    late = one_per_key(s.where(F.col("sale_date") < F.col("received_date")), "sale_id")
     return late.select(
         "sale_id",
         "line_id",

@@ -16,11 +16,21 @@ from tramlytics.plans.roles import inspector_ids
 
 SALE_COLUMNS = ["sale_id", "batch_id", "ticket_id", "quantity", "line_id", "sale_date", "recorded_at"]
 CHECK_COLUMNS = ["check_id", "inspector_id", "line_id", "check_date", "number_of_fines"]
+ROWS_PER_TASK = 250_000
+
+
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, holding at most about ``ROWS_PER_TASK`` rows in a task's memory.
+
+    Nearly all rows differ, so looking for copies before rows are dealt out by key
+    would only hold whole input files in memory.
+    """
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, key).dropDuplicates([key])
 
 
 def distinct_sales(tables) -> DataFrame:
     """One row per sale_id (replays are identical copies)."""
-    return tables.ticket_sales.dropDuplicates(["sale_id"])
+    return one_per_key(tables.ticket_sales, "sale_id")
 
 
 def with_sale_date_default(sales: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def good_sales(tables) -> DataFrame:
     Invalid rows are dropped before replays are removed, so the shuffle on
     sale_id carries only rows that count.
     """
-    return valid_sale_rows(tables).dropDuplicates(["sale_id"])
+    return one_per_key(valid_sale_rows(tables), "sale_id")
 
 
 def priced_sales(sales: DataFrame, tables, keys) -> DataFrame:
@@ -91,7 +101,7 @@ def priced_sales(sales: DataFrame, tables, keys) -> DataFrame:
 
 def distinct_checks(tables) -> DataFrame:
     """One row per check_id (replays are identical copies)."""
-    return tables.ticket_checks.dropDuplicates(["check_id"])
+    return one_per_key(tables.ticket_checks, "check_id")
 
 
 def checks_with_reason(tables) -> DataFrame:
@@ -125,7 +135,7 @@ def valid_check_rows(tables) -> DataFrame:
 
 def good_checks(tables) -> DataFrame:
     """Valid checks, one per check_id; only valid rows are shuffled to remove replays."""
-    return valid_check_rows(tables).dropDuplicates(["check_id"])
+    return one_per_key(valid_check_rows(tables), "check_id")
 
 
 # Reference SQL (DuckDB, raw tables as views under their own names) for the
