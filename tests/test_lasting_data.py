@@ -41,6 +41,8 @@ def test_verdicts_of_many_scarce_tickets_match_going_through_batches(spark):
             for t, q in asked.items():
                 left[t] -= q
     assert sorted(r[0] for r in stock.accepted_batches(demand, opening).collect()) == expected
+    for in_turn in (0, 100):
+        assert sorted(r[0] for r in stock.accepted_batches(demand, opening, in_turn=in_turn).collect()) == expected
 
 
 def test_row_that_changes_sides_leaves_the_other_table(spark, tmp_path):

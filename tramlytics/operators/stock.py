@@ -15,6 +15,7 @@ in rounds over that table, each round a handful of distributed jobs:
   batches before a batch take: with all undecided ones accepted, and with
   none. A batch that fits under the first is accepted, one that fails even
   under the second is rejected, and the next round has tighter bounds.
+* Once few rows are undecided, one task goes through their batches in turn.
 
 ``check="total"`` compares a batch's summed demand per ticket with the stock;
 ``check="row"`` compares each sale row alone, which lets a batch oversell.
@@ -22,13 +23,18 @@ in rounds over that table, each round a handful of distributed jobs:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import groupby
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlytics.plans.cleaning import SALE_COLUMNS, sales_with_reason
-from tramlytics.plans.ordering import running_sum
+from tramlytics.plans.ordering import running_sums_by_number
+from tramlytics.sources.store import keep
 
 CHECKS = ("total", "row")
+ROWS_IN_TURN = 500_000
 
 
 def batch_demand(tables, sales: DataFrame | None = None) -> DataFrame:
@@ -42,15 +48,16 @@ def batch_demand(tables, sales: DataFrame | None = None) -> DataFrame:
     per_ticket = sales.groupBy("batch_id", "ticket_id").agg(
         F.sum("quantity").cast("bigint").alias("requested"),
         F.max("quantity").cast("bigint").alias("largest_row"),
-        F.max(F.col("reason").isNotNull().cast("int")).alias("_bad"),
     )
-    batch_ok = per_ticket.groupBy("batch_id").agg((F.max("_bad") == 0).alias("valid"))
+    bad = keep(sales.where(F.col("reason").isNotNull()).select("batch_id").distinct())
     known = tables.tickets.select("ticket_id", F.lit(True).alias("known"))
     return (
-        per_ticket.drop("_bad")
-        .join(batch_ok, "batch_id")
+        per_ticket.join(bad.withColumn("_bad", F.lit(True)), "batch_id", "left")
         .join(known, "ticket_id", "left")
-        .withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
+        .select(
+            "batch_id", "ticket_id", "requested", "largest_row",
+            F.col("_bad").isNull().alias("valid"), F.coalesce("known", F.lit(False)).alias("known"),
+        )
     )
 
 
@@ -60,7 +67,26 @@ def _need(check):
     return F.col("requested") if check == "total" else F.col("largest_row")
 
 
-def accepted_batches(demand: DataFrame, stock: DataFrame, check="total") -> DataFrame:
+def _in_turn():
+    """A function for tasks, which need not import this module."""
+
+    def accepted(rows: pd.DataFrame) -> pd.DataFrame:
+        """Go through batches in order; ``left`` is the stock that batches decided before leave to a row."""
+        used, taken = {}, []
+        rows = rows.sort_values("batch_id")
+        columns = [rows[c].tolist() for c in ("batch_id", "ticket_id", "requested", "need", "left")]
+        for batch, asked in groupby(zip(*columns), key=lambda row: row[0]):
+            asked = list(asked)
+            if all(need <= left - used.get(ticket, 0) for _, ticket, _, need, left in asked):
+                taken.append(batch)
+                for _, ticket, requested, _, _ in asked:
+                    used[ticket] = used.get(ticket, 0) + requested
+        return pd.DataFrame({"batch_id": pd.Series(taken, dtype="int64")})
+
+    return accepted
+
+
+def accepted_batches(demand: DataFrame, stock: DataFrame, check="total", in_turn=ROWS_IN_TURN) -> DataFrame:
     """batch_id of every accepted batch, found in rounds.
 
     ``demand`` is ``batch_demand``'s table, ``stock`` has (ticket_id, stock)
@@ -68,72 +94,75 @@ def accepted_batches(demand: DataFrame, stock: DataFrame, check="total") -> Data
     nothing and are left out. Each round accepts the batches that fit even if
     all undecided earlier ones are accepted, and rejects those that fail even
     if none of them is. The first undecided batch is always decided, and
-    usually most are.
+    usually most are. The last ``in_turn`` rows are decided in one task.
     """
     rows = demand.where(F.col("valid")).select("batch_id", "ticket_id", "requested", _need(check).alias("need"))
     stock = stock.select("ticket_id", F.col("stock").cast("bigint"))
     most = rows.groupBy("ticket_id").agg((F.sum("requested") + F.max("need")).alias("_most"))
     tight = stock.join(most, "ticket_id").where(F.col("_most") > F.col("stock")).drop("_most")
-    contested = rows.join(tight, "ticket_id").withColumn("taken", F.lit(None).cast("boolean")).checkpoint()
+    contested = keep(rows.where("need is not null").join(tight, "ticket_id").withColumn("taken", F.lit(None).cast("boolean")))
     free = rows.select("batch_id").distinct().join(contested.select("batch_id").distinct(), "batch_id", "left_anti")
-    while not contested.where("taken is null").isEmpty():
+    while undecided := contested.where("taken is null").count():
         sure = F.when(F.col("taken"), F.col("requested")).otherwise(0).cast("bigint")
-        possible = F.when(F.coalesce("taken", F.lit(True)), F.col("requested")).otherwise(0).cast("bigint")
-        sums = contested.withColumns({"_sure": sure, "_possible": possible})
-        sums = running_sum(sums, "ticket_id", "batch_id", ["_sure", "_possible"], name=["_least", "_most"])
+        sums = running_sums_by_number(
+            contested.withColumns({"_sure": sure, "_possible": F.col("requested")}),
+            "ticket_id", "batch_id", {"_least": "_sure", "_most": "_possible"},
+        ).where("taken is null")
+        if undecided <= in_turn:
+            last = sums.select("batch_id", "ticket_id", "requested", "need", (F.col("stock") - F.col("_least")).alias("left"))
+            last = last.groupBy().applyInPandas(_in_turn(), "batch_id bigint")
+            return free.union(contested.where("taken").select("batch_id").distinct()).union(last)
         fits = F.col("_most") - F.col("_possible") + F.col("need") <= F.col("stock")
-        fails = F.col("_least") - F.col("_sure") + F.col("need") > F.col("stock")
-        verdict = sums.where("taken is null").groupBy("batch_id").agg(F.min(fits).alias("_fits"), F.max(fails).alias("_fails"))
+        fails = F.col("_least") + F.col("need") > F.col("stock")
+        verdict = sums.groupBy("batch_id").agg(F.min(fits).alias("_fits"), F.max(fails).alias("_fails"))
         known = F.when(F.col("_fails"), False).when(F.col("_fits"), True)
-        contested = (
+        # Rejected batches take nothing, so their rows are left out from here on.
+        contested = keep(
             contested.join(verdict, "batch_id", "left")
             .withColumn("taken", F.coalesce("taken", known))
+            .where("taken is null or taken")
             .drop("_fits", "_fails")
-            .checkpoint()
         )
     return free.union(contested.where("taken").select("batch_id").distinct())
 
 
-def apply_sale_batches(tables, check="total"):
+def apply_sale_batches(tables, check="total", distinct=False):
     """Apply the feed to ticket stock.
 
     Returns (outcome, final_stock, appended_sales):
     outcome has one row per batch and ticket (batch_id, ticket_id, requested,
     available, status); final_stock is the tickets table with total_number
     lowered by accepted sales; appended_sales are the accepted distinct sales
-    with the sale_date default applied.
+    with the sale_date default applied. ``distinct`` says that the feed holds
+    no replays and is cheap to read again.
     """
     need = _need(check)
     # The feed is deduplicated and classified once; demand and the appended
     # sales are both read from this materialised copy.
-    classified = sales_with_reason(tables).checkpoint()
-    demand = batch_demand(tables, classified).checkpoint()
+    classified = sales_with_reason(tables, distinct)
+    classified = classified if distinct else keep(classified)
+    demand = keep(batch_demand(tables, classified))
     opening = tables.tickets.select("ticket_id", F.col("total_number").cast("bigint").alias("stock"))
-    accepted = accepted_batches(demand, opening, check).withColumn("accepted", F.lit(True)).checkpoint()
+    accepted = keep(accepted_batches(demand, opening, check)).withColumn("accepted", F.lit(True))
 
     flagged = demand.join(accepted, "batch_id", "left").withColumn(
         "accepted", F.coalesce(F.col("accepted"), F.lit(False))
     )
     taken = F.when(F.col("accepted"), F.col("requested")).otherwise(F.lit(0)).cast("bigint")
-    known = running_sum(
-        flagged.where(F.col("known")).withColumn("taken", taken), "ticket_id", "batch_id", "taken", name="through"
-    )
+    known = running_sums_by_number(flagged.where(F.col("known")).withColumn("taken", taken), "ticket_id", "batch_id", {"through": "taken"})
     known = known.join(opening, "ticket_id").withColumn(
         "available", F.col("stock") - (F.col("through") - F.col("taken"))
     )
     unknown = flagged.where(~F.col("known")).withColumn("available", F.lit(None).cast("bigint"))
-    cols = ["batch_id", "ticket_id", "requested", "largest_row", "valid", "accepted", "available"]
-    rows = known.select(*cols).unionByName(unknown.select(*cols))
-    short = (need > F.col("available")).cast("int")
-    verdict = rows.groupBy("batch_id").agg(F.max(F.coalesce(short, F.lit(0))).alias("_short"))
+    cols = ["batch_id", "ticket_id", "requested", "valid", "available"]
+    short = F.coalesce(need > F.col("available"), F.lit(False)).alias("_short")
+    rows = known.select(*cols, short).unionByName(unknown.select(*cols, short))
     status = (
-        F.when(F.col("_short") == 1, "insufficient_stock")
+        F.when(F.max("_short").over(Window.partitionBy("batch_id")), "insufficient_stock")
         .when(~F.col("valid"), "constraint_violation")
         .otherwise("accepted")
     )
-    outcome = rows.join(verdict, "batch_id").select(
-        "batch_id", "ticket_id", "requested", "available", status.alias("status")
-    )
+    outcome = rows.select("batch_id", "ticket_id", "requested", "available", status.alias("status"))
 
     used = flagged.where(F.col("accepted")).groupBy("ticket_id").agg(F.sum("requested").alias("_used"))
     final_stock = tables.tickets.join(used, "ticket_id", "left").select(

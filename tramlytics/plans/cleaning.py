@@ -43,13 +43,15 @@ def _flag_known(df: DataFrame, parent: DataFrame, key: str, parent_key: str, fla
     return df.join(known, on=key, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def sales_with_reason(tables) -> DataFrame:
+def sales_with_reason(tables, distinct=False) -> DataFrame:
     """Distinct sales after the date default, with the first rule each breaks.
 
+    ``distinct`` says that the sales hold no replays.
+
     ``reason`` is null for a good sale, else 'bad_quantity', 'unknown_ticket'
     or 'unknown_line', in that order of precedence.
     """
-    sales = with_sale_date_default(distinct_sales(tables))
+    sales = with_sale_date_default(tables.ticket_sales if distinct else distinct_sales(tables))
     sales = _flag_known(sales, tables.tickets, "ticket_id", "ticket_id", "_ticket_ok")
     sales = _flag_known(sales, tables.transit_lines, "line_id", "line_id", "_line_ok")
     reason = (

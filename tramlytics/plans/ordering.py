@@ -10,6 +10,9 @@ driver.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,3 +81,24 @@ def running_sum(df: DataFrame, keys, order_col: str, value_col, name="running",
         .withColumns({new: F.col(f"_offset_{new}") + F.col(f"_local_{new}") for new in sums})
         .drop("_pid", *(f"_{part}_{new}" for part in ("local", "offset") for new in sums))
     )
+
+
+def running_sums_by_number(df: DataFrame, key: str, order_col: str, sums: dict, slices=32) -> DataFrame:
+    """``running_sum`` for a numeric ``order_col``; ``sums`` maps new columns to the summed ones.
+
+    Each key's rows are cut into slices at quantiles of the order, so that ``df``,
+    which should be cheap to read again, is shuffled only once.
+    """
+    bounds = sorted(set(df.approxQuantile(order_col, [i / slices for i in range(1, slices)], 0.005)))
+    at = reduce(add, [(F.col(order_col) > F.lit(int(b))).cast("int") for b in bounds], F.lit(0))
+    df = df.withColumn("_slice", at)
+    upto = Window.partitionBy(key, "_slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = df.groupBy(key, "_slice").agg(*(F.sum(value).alias(f"_total_{new}") for new, value in sums.items()))
+    offsets = totals.select(key, "_slice", *(F.coalesce(F.sum(f"_total_{new}").over(before), F.lit(0)).alias(f"_offset_{new}") for new in sums))
+    local = df.withColumns({new: F.sum(value).over(upto) for new, value in sums.items()})
+    return (
+        local.join(offsets, [key, "_slice"])
+        .withColumns({new: F.col(f"_offset_{new}") + F.col(new) for new in sums})
+        .drop("_slice", *(f"_offset_{new}" for new in sums))
+    )
