@@ -7,7 +7,7 @@ import pytest
 from tramlytics import jobs
 from tramlytics.sources.store import checkpoint_folder
 
-NAMES = ["ticket_sale_batches"]
+NAMES = ["ticket_sale_batches", "ticket_sale_stream"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 from tramlytics.operators.dispatch import dispatch_failures
 from tramlytics.operators.stock import apply_sale_batches
+from tramlytics.plans.cleaning import one_per_key
 from tramlytics.sources.schemas import SCHEMAS, key_column
+from tramlytics.sources.store import keep
 from tramlytics.streaming.feeds import feed_stream, job_folder, run_available
 from tramlytics.streaming.state import EpochLog
 
@@ -95,22 +97,24 @@ class BatchOrderedStream:
         if self.log.is_committed(epoch):
             return
         key, parts = key_column(self.feed), self.parts()
-        rows = rows.dropDuplicates([key]).checkpoint()
-        lowest = rows.agg(F.min("batch_id")).first()[0]
-        new = rows.join(self.received(lowest), key, "left_anti").select(*SCHEMAS[self.feed].names).checkpoint()
+        new = one_per_key(rows, key)
+        if self.log.last_epoch() is not None:
+            received = self.received(rows.agg(F.min("batch_id")).first()[0]).select(key)
+            new = new.join(received.join(rows.select(key), key, "left_semi"), key, "left_anti")
+        attempt, new = self.log.prepare(epoch, "received", new.select(*SCHEMAS[self.feed].names).sortWithinPartitions("batch_id"))
         low, high = new.agg(F.min("batch_id"), F.max("batch_id")).first()
         if low is None:
             self.log.commit(epoch)
             return
         held_back = [parts[-1][2]] if parts else []
         first, until = min([low, *held_back]), max([high, *held_back])
-        state = self.state_before(first, parts).checkpoint()
+        state = keep(self.state_before(first, parts))
         whole = self.received(first).unionByName(new).where(F.col("batch_id").between(F.lit(first), F.lit(until - 1)))
         outcome, accepted = self.decide(whole, state)
         parts = [(e, f, min(u, first)) for e, f, u in parts if f < first] + [(epoch, first, until)]
         written = {"outcome": outcome.withColumn("epoch", F.lit(epoch)), "accepted": accepted.withColumn("epoch", F.lit(epoch))}
         snapshots = {"parts": self.spark.createDataFrame(parts, PARTS_SCHEMA), "before": state}
-        self.log.commit(epoch, snapshots, {"received": new.sortWithinPartitions("batch_id"), **written})
+        self.log.commit(epoch, snapshots, written, attempt)
 
     def result(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Outcome, accepted rows and final state, the batch held back included."""
@@ -121,7 +125,7 @@ class BatchOrderedStream:
         last = parts[-1][2]
         state = self.state_before(last, parts)
         outcome, accepted = self.decide(self.received(last), state)
-        accepted = accepted.checkpoint()
+        accepted = keep(accepted)
         return (
             self.in_force("outcome", self.outcome_schema, parts).unionByName(outcome),
             self.in_force("accepted", _ddl(self.feed), parts).unionByName(accepted),
@@ -154,7 +158,7 @@ class SaleBatchStream(BatchOrderedStream):
 
     def decide(self, rows, state):
         bundle = self.tables.with_table("ticket_sales", rows).with_table("tickets", state)
-        outcome, _, accepted = apply_sale_batches(bundle, self.check)
+        outcome, _, accepted = apply_sale_batches(bundle, self.check, distinct=True)
         return outcome, accepted
 
 
