@@ -1,5 +1,6 @@
 """Copies of rows are removed by tasks whose size does not grow with the input."""
 
+from tramlytics import jobs
 from tramlytics.plans import cleaning
 
 
@@ -10,3 +11,9 @@ def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     assert kept.count() == 900
     assert kept.rdd.getNumPartitions() == 11
     assert max(len(part) for part in kept.rdd.glom().collect()) < 200
+
+
+def test_sales_of_the_quality_report_are_dealt_out_before_copies_are_removed(spark, small, capsys, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1000)
+    jobs.batch_quality_report(spark, small).explain()
+    assert "hashpartitioning(sale_id" in (plan := capsys.readouterr().out) and "REPARTITION_BY_NUM" in plan
