@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tramlytics.operators.onboarding import onboard_employees
 from tramlytics.operators.reports import salary_stats_by_worker_type
 from tramlytics.operators.stock import apply_sale_batches
+from tramlytics.plans.cleaning import one_per_key
 from tramlytics.sources.schemas import SCHEMAS
-from tramlytics.sources.store import checkpoint_folder
+from tramlytics.sources.store import checkpoint_folder, keep
 from tramlytics.sources.tables import Tables
 from tramlytics.streaming.state import EpochLog
 
@@ -57,8 +58,10 @@ class SalesBook(Book):
 
         Sales stored before are passed over, so an upload may be repeated.
         """
-        new = sales.join(self.sales().select("sale_id"), "sale_id", "left_anti").select(*SCHEMAS["ticket_sales"].names)
-        outcome, tickets, accepted = apply_sale_batches(self.tables.with_table("ticket_sales", new).with_table("tickets", self.tickets()))
+        stored = self.sales().select("sale_id").join(sales.select("sale_id"), "sale_id", "left_semi")
+        new = keep(one_per_key(sales, "sale_id").join(stored, "sale_id", "left_anti").select(*SCHEMAS["ticket_sales"].names))
+        tables = self.tables.with_table("ticket_sales", new).with_table("tickets", self.tickets())
+        outcome, tickets, accepted = apply_sale_batches(tables, distinct=True)
         number = self._change({"tickets": tickets}, {"ticket_sales": accepted, "outcome": outcome})
         return self.log.part(number, "log", "outcome", OUTCOME_SCHEMA)
 
