@@ -1,7 +1,11 @@
 """Copies of rows are removed by tasks whose size does not grow with the input."""
 
+import re
+
 from tramlytics import jobs
+from tramlytics.operators.stock import batch_demand
 from tramlytics.plans import cleaning
+from tramlytics.sources.tables import load_tables
 
 
 def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
@@ -17,3 +21,19 @@ def test_sales_of_the_quality_report_are_dealt_out_before_copies_are_removed(spa
     monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1000)
     jobs.batch_quality_report(spark, small).explain()
     assert "hashpartitioning(sale_id" in (plan := capsys.readouterr().out) and "REPARTITION_BY_NUM" in plan
+
+
+def test_sales_of_a_batch_are_kept_together(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("id % 900 AS sale_id", "id % 900 % 60 AS batch_id")
+    kept = cleaning.one_per_key(rows, "sale_id", "batch_id")
+    assert kept.count() == 900
+    parts = [{r.batch_id for r in part} for part in kept.rdd.glom().collect()]
+    assert len(parts) == 11 and sum(map(len, parts)) == 60
+
+
+def test_demand_is_dealt_out_once_by_batch(spark, small, capsys, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1000)
+    tables = load_tables(spark, small)
+    batch_demand(tables, cleaning.sales_with_reason(tables, True)).explain()
+    assert re.findall(r"hashpartitioning\(batch_id[^)]*\), (\w+)", capsys.readouterr().out) == ["REPARTITION_BY_NUM"]

@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tramlytics.plans.cleaning import SALE_COLUMNS, sales_with_reason
+from tramlytics.plans.cleaning import SALE_COLUMNS, deal_out, one_per_key, sales_with_reason
 from tramlytics.plans.ordering import running_sums_by_number
 from tramlytics.sources.store import keep
 
@@ -45,19 +45,18 @@ def batch_demand(tables, sales: DataFrame | None = None) -> DataFrame:
     ``sales`` may pass the feed already classified by ``sales_with_reason``.
     """
     sales = sales if sales is not None else sales_with_reason(tables)
-    per_ticket = sales.groupBy("batch_id", "ticket_id").agg(
+    asked = sales.select("batch_id", "ticket_id", "quantity", F.col("reason").isNull().alias("_good"))
+    per_ticket = deal_out(asked, "batch_id").groupBy("batch_id", "ticket_id").agg(
         F.sum("quantity").cast("bigint").alias("requested"),
         F.max("quantity").cast("bigint").alias("largest_row"),
+        F.min("_good").alias("_good"),
     )
-    bad = keep(sales.where(F.col("reason").isNotNull()).select("batch_id").distinct())
+    valid = F.min("_good").over(Window.partitionBy("batch_id")).alias("valid")
     known = tables.tickets.select("ticket_id", F.lit(True).alias("known"))
     return (
-        per_ticket.join(bad.withColumn("_bad", F.lit(True)), "batch_id", "left")
+        per_ticket.select("batch_id", "ticket_id", "requested", "largest_row", valid)
         .join(known, "ticket_id", "left")
-        .select(
-            "batch_id", "ticket_id", "requested", "largest_row",
-            F.col("_bad").isNull().alias("valid"), F.coalesce("known", F.lit(False)).alias("known"),
-        )
+        .withColumn("known", F.coalesce("known", F.lit(False)))
     )
 
 
@@ -99,7 +98,7 @@ def accepted_batches(demand: DataFrame, stock: DataFrame, check="total", in_turn
     rows = demand.where(F.col("valid")).select("batch_id", "ticket_id", "requested", _need(check).alias("need"))
     stock = stock.select("ticket_id", F.col("stock").cast("bigint"))
     most = rows.groupBy("ticket_id").agg((F.sum("requested") + F.max("need")).alias("_most"))
-    tight = stock.join(most, "ticket_id").where(F.col("_most") > F.col("stock")).drop("_most")
+    tight = keep(stock.join(most, "ticket_id").where(F.col("_most") > F.col("stock")).drop("_most"))
     contested = keep(rows.where("need is not null").join(tight, "ticket_id").withColumn("taken", F.lit(None).cast("boolean")))
     free = rows.select("batch_id").distinct().join(contested.select("batch_id").distinct(), "batch_id", "left_anti")
     while undecided := contested.where("taken is null").count():
@@ -139,8 +138,12 @@ def apply_sale_batches(tables, check="total", distinct=False):
     need = _need(check)
     # The feed is deduplicated and classified once; demand and the appended
     # sales are both read from this materialised copy.
-    classified = sales_with_reason(tables, distinct)
-    classified = classified if distinct else keep(classified)
+    if distinct:
+        classified = sales_with_reason(tables, True)
+    else:
+        sales = one_per_key(tables.ticket_sales, "sale_id", "batch_id")
+        classified = sales_with_reason(tables.with_table("ticket_sales", sales), True)
+        classified = keep(classified.sortWithinPartitions("batch_id", "sale_id"))
     demand = keep(batch_demand(tables, classified))
     opening = tables.tickets.select("ticket_id", F.col("total_number").cast("bigint").alias("stock"))
     accepted = keep(accepted_batches(demand, opening, check)).withColumn("accepted", F.lit(True))
@@ -154,15 +157,17 @@ def apply_sale_batches(tables, check="total", distinct=False):
         "available", F.col("stock") - (F.col("through") - F.col("taken"))
     )
     unknown = flagged.where(~F.col("known")).withColumn("available", F.lit(None).cast("bigint"))
-    cols = ["batch_id", "ticket_id", "requested", "valid", "available"]
-    short = F.coalesce(need > F.col("available"), F.lit(False)).alias("_short")
-    rows = known.select(*cols, short).unionByName(unknown.select(*cols, short))
+    # A valid batch was rejected for its stock alone; an invalid one may be short of stock, too.
+    cols = ["batch_id", "ticket_id", "requested", "valid", "accepted", "available"]
+    short = (~F.col("valid") & F.coalesce(need > F.col("available"), F.lit(False))).alias("_short")
+    rows = keep(known.select(*cols, short).unionByName(unknown.select(*cols, short)))
+    short = rows.where("_short").select("batch_id", F.lit(True).alias("_batch_short")).distinct()
     status = (
-        F.when(F.max("_short").over(Window.partitionBy("batch_id")), "insufficient_stock")
-        .when(~F.col("valid"), "constraint_violation")
-        .otherwise("accepted")
+        F.when(F.col("accepted"), "accepted")
+        .when(F.col("valid") | F.col("_batch_short"), "insufficient_stock")
+        .otherwise("constraint_violation")
     )
-    outcome = rows.select("batch_id", "ticket_id", "requested", "available", status.alias("status"))
+    outcome = rows.join(keep(short), "batch_id", "left").select("batch_id", "ticket_id", "requested", "available", status.alias("status"))
 
     used = flagged.where(F.col("accepted")).groupBy("ticket_id").agg(F.sum("requested").alias("_used"))
     final_stock = tables.tickets.join(used, "ticket_id", "left").select(

@@ -19,13 +19,22 @@ CHECK_COLUMNS = ["check_id", "inspector_id", "line_id", "check_date", "number_of
 ROWS_PER_TASK = 250_000
 
 
-def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+def deal_out(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with those of a ``key`` in one task, which holds about ``ROWS_PER_TASK`` rows.
+
+    Grouping by the key, or by it and others, then needs no further shuffle. Where
+    groups are small, grouping first would only hold whole input files in memory.
+    """
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, key)
+
+
+def one_per_key(rows: DataFrame, key: str, together: str | None = None) -> DataFrame:
     """One row per ``key``, holding at most about ``ROWS_PER_TASK`` rows in a task's memory.
 
-    Nearly all rows differ, so looking for copies before rows are dealt out by key
-    would only hold whole input files in memory.
+    ``together`` names a column that copies share: rows equal in it stay in one
+    task, where they take less room when written and can be grouped.
     """
-    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, key).dropDuplicates([key])
+    return deal_out(rows, together or key).dropDuplicates([key, together] if together else [key])
 
 
 def distinct_sales(tables) -> DataFrame:
