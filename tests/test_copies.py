@@ -2,10 +2,15 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from tramlytics import jobs
 from tramlytics.operators.stock import batch_demand
 from tramlytics.plans import cleaning
-from tramlytics.sources.tables import load_tables
+from tramlytics.sources.schemas import SCHEMAS
+from tramlytics.sources.tables import load_tables, read_table
+from tramlytics.streaming.feeds import job_folder
+from tramlytics.streaming.state import EpochLog
 
 
 def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
@@ -37,3 +42,13 @@ def test_demand_is_dealt_out_once_by_batch(spark, small, capsys, monkeypatch):
     tables = load_tables(spark, small)
     batch_demand(tables, cleaning.sales_with_reason(tables, True)).explain()
     assert re.findall(r"hashpartitioning\(batch_id[^)]*\), (\w+)", capsys.readouterr().out) == ["REPARTITION_BY_NUM"]
+
+
+def test_a_stream_keeps_each_received_batch_in_one_file(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1000)
+    read_table(spark, f"{small}/ticket_sales.parquet", "ticket_sales").write.parquet(f"{tmp_path}/ticket_sales.parquet")
+    jobs.ticket_sale_stream_rowcheck(spark, small, feed_folder=str(tmp_path))
+    log = EpochLog(spark, job_folder(spark, str(tmp_path), "ticket_sale_stream_rowcheck") + "/state")
+    received = log.log("received", SCHEMAS["ticket_sales"]).select("batch_id", F.input_file_name().alias("file")).distinct()
+    assert received.select("file").distinct().count() > 1
+    assert received.groupBy("batch_id").count().where("count > 1").isEmpty()

@@ -97,11 +97,11 @@ class BatchOrderedStream:
         if self.log.is_committed(epoch):
             return
         key, parts = key_column(self.feed), self.parts()
-        new = one_per_key(rows, key)
+        new = one_per_key(rows, key, "batch_id")
         if self.log.last_epoch() is not None:
             received = self.received(rows.agg(F.min("batch_id")).first()[0]).select(key)
             new = new.join(received.join(rows.select(key), key, "left_semi"), key, "left_anti")
-        attempt, new = self.log.prepare(epoch, "received", new.select(*SCHEMAS[self.feed].names).sortWithinPartitions("batch_id"))
+        attempt, new = self.log.prepare(epoch, "received", new.select(*SCHEMAS[self.feed].names).sortWithinPartitions("batch_id", key))
         low, high = new.agg(F.min("batch_id"), F.max("batch_id")).first()
         if low is None:
             self.log.commit(epoch)
