@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tramlytics import jobs
@@ -44,6 +45,18 @@ def test_demand_is_dealt_out_once_by_batch(spark, small, capsys, monkeypatch):
     assert re.findall(r"hashpartitioning\(batch_id[^)]*\), (\w+)", capsys.readouterr().out) == ["REPARTITION_BY_NUM"]
 
 
+@pytest.mark.parametrize("name", ["line_revenue_stream", "fines_by_month_stream"])
+def test_streams_without_replays_do_not_look_for_copies_again(spark, small, tmp_path, monkeypatch, name):
+    table = "ticket_sales" if name == "line_revenue_stream" else "ticket_checks"
+    read_table(spark, f"{small}/{table}.parquet", table).write.parquet(f"{tmp_path}/{table}.parquet")
+
+    def fail(*args):
+        raise AssertionError("copies are looked for twice")
+
+    monkeypatch.setattr(cleaning, "one_per_key", fail)
+    assert getattr(jobs, name)(spark, small, feed_folder=str(tmp_path)).count()
+
+
 def test_a_stream_keeps_each_received_batch_in_one_file(spark, small, tmp_path, monkeypatch):
     monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1000)
     read_table(spark, f"{small}/ticket_sales.parquet", "ticket_sales").write.parquet(f"{tmp_path}/ticket_sales.parquet")
