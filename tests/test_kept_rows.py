@@ -7,7 +7,7 @@ import pytest
 from tramlytics import jobs
 from tramlytics.sources.store import checkpoint_folder
 
-NAMES = ["ticket_sale_batches", "ticket_sale_stream", "ticket_sale_stream_rowcheck", "ticket_sale_batches_rowcheck", "load_constrained_tables"]
+NAMES = ["ticket_sale_batches", "ticket_sale_stream", "ticket_sale_stream_rowcheck", "ticket_sale_batches_rowcheck", "load_constrained_tables", "daily_close"]
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import month_start, utc_date
-from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, RECEIVED_DATE_SQL, good_checks, good_sales, priced_sales
+from tramlytics.plans.cleaning import GOOD_CHECKS_SQL, GOOD_SALES_SQL, RECEIVED_DATE_SQL, good_checks, one_per_key, priced_sales, valid_sale_rows
 from tramlytics.sources.months import Kind, MonthlyTables
 from tramlytics.sources.schemas import SCHEMAS
 
@@ -39,7 +39,8 @@ def close(book: MonthlyTables, tables, load_date: dt.date, after: dt.date | None
         sales = sales.where(early & (F.col("recorded_at") >= _midnight(after + dt.timedelta(days=1))))
         checks = checks.where((F.col("check_date") > after) & (F.col("check_date") <= load_date))
     arrived = tables.with_table("ticket_sales", sales).with_table("ticket_checks", checks)
-    gains = book.load({"ticket_sales": good_sales(arrived), "ticket_checks": good_checks(arrived)})
+    sales = one_per_key(valid_sale_rows(arrived), "sale_id", "batch_id")
+    gains = book.load({"ticket_sales": sales, "ticket_checks": good_checks(arrived)})
 
     sold, checked = gains["ticket_sales"], gains["ticket_checks"]
     months = sorted({*sold, *checked})

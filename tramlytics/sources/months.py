@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import month_start
-from tramlytics.sources.store import checkpoint_folder
+from tramlytics.sources.store import checkpoint_folder, keep
 from tramlytics.streaming.state import EpochLog
 
 VERSIONS = "load bigint, table_name string, month date, path string"
@@ -52,9 +52,9 @@ class MonthlyTables:
         for name, df in rows.items():
             kind = self.kinds[name]
             month = month_start(kind.date).alias("_month")
-            df = df.select(*kind.schema.names, month).checkpoint()
+            df = keep(df.select(*kind.schema.names, month))
             reached = {r["_month"] for r in df.select("_month").distinct().collect()}
-            new = df.join(self.read(name, reached).select(kind.key), kind.key, "left_anti").checkpoint()
+            new = df if last is None else keep(df.join(self.read(name, reached).select(kind.key), kind.key, "left_anti"))
             gains[name] = {r["_month"]: r["count"] for r in new.groupBy("_month").count().collect()}
             if gains[name]:
                 whole = self.read(name, gains[name]).select("*", month).unionByName(new)
