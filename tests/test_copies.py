@@ -23,6 +23,16 @@ def test_more_rows_are_dealt_to_more_tasks(spark, monkeypatch):
     assert max(len(part) for part in kept.rdd.glom().collect()) < 200
 
 
+def test_copies_among_very_many_rows_are_removed_without_holding_them_in_memory(spark, capsys, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1)
+    rows = spark.range(1000).selectExpr("nullif(id % 900, 0) AS sale_id", "id % 900 AS other")
+    kept = cleaning.one_per_key(rows, "sale_id")
+    assert sorted(r.other for r in kept.collect()) == list(range(900))
+    assert kept.rdd.getNumPartitions() == 200
+    kept.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
+
+
 def test_sales_of_the_quality_report_are_dealt_out_before_copies_are_removed(spark, small, capsys, monkeypatch):
     monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 1000)
     jobs.batch_quality_report(spark, small).explain()

@@ -8,7 +8,7 @@ shared so that all reports agree on what a valid sale or check is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tramlytics.functions.columns import utc_date
@@ -17,24 +17,34 @@ from tramlytics.plans.roles import inspector_ids
 SALE_COLUMNS = ["sale_id", "batch_id", "ticket_id", "quantity", "line_id", "sale_date", "recorded_at"]
 CHECK_COLUMNS = ["check_id", "inspector_id", "line_id", "check_date", "number_of_fines"]
 ROWS_PER_TASK = 250_000
+# Rows dealt to more tasks than this (spark.shuffle.sort.bypassMergeThreshold) are not written
+# straight to files: each task that reads the input first sorts its whole part of it in memory.
+MOST_TASKS = 200
 
 
 def deal_out(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` with those of a ``key`` in one task, which holds about ``ROWS_PER_TASK`` rows.
 
+    Where that would take over ``MOST_TASKS`` tasks, each holds more rows instead.
+
     Grouping by the key, or by it and others, then needs no further shuffle. Where
     groups are small, grouping first would only hold whole input files in memory.
     """
-    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, key)
+    return rows.repartition(min(rows.count() // ROWS_PER_TASK + 1, MOST_TASKS), key)
 
 
 def one_per_key(rows: DataFrame, key: str, together: str | None = None) -> DataFrame:
-    """One row per ``key``, holding at most about ``ROWS_PER_TASK`` rows in a task's memory.
+    """One row per ``key``.
+
+    Copies are found next to each other in sorted rows, which take about a third of the
+    memory that a hash table of them does and can spill.
 
     ``together`` names a column that copies share: rows equal in it stay in one
     task, where they take less room when written and can be grouped.
     """
-    return deal_out(rows, together or key).dropDuplicates([key, together] if together else [key])
+    copies = Window.partitionBy(*([key, together] if together else [key])).orderBy(key)
+    numbered = deal_out(rows, together or key).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")
 
 
 def distinct_sales(tables) -> DataFrame:
